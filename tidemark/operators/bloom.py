@@ -1,0 +1,68 @@
+"""A Bloom filter over table keys, built and probed entirely with Spark aggregations.
+
+The filter is a set of 32,768-bit bitmaps, one row per bucket, built with Spark's
+`bitmap_construct_agg`. Each key sets k bits chosen by double hashing of two built-in hashes
+(xxhash64 and murmur3). Probing explodes each probe key into its k bit positions, joins them
+to the bitmap of their bucket and checks the bits: a key is "maybe present" only if all k are
+set, so there are no false negatives. The filter's size is known on the driver before it is
+used; it is broadcast only under a size limit and shuffle-joined by bucket otherwise.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BITS_PER_BUCKET = 32_768
+# Largest filter (in bytes) that is broadcast to every task instead of joined by bucket.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def filter_shape(n_keys: int, false_positive_rate: float) -> tuple[int, int]:
+    """Bits and hash count of the optimal filter for `n_keys` keys at the given error rate."""
+    n = max(n_keys, 1)
+    m = math.ceil(-n * math.log(false_positive_rate) / (math.log(2) ** 2))
+    k = max(1, round(m / n * math.log(2)))
+    return m, k
+
+
+def _positions(key, n_bits: int, n_hashes: int):
+    h1 = F.xxhash64(key)
+    h2 = F.hash(key).cast("long")
+    return F.array(*[F.pmod(h1 + F.lit(i) * h2, F.lit(n_bits)) + F.lit(1) for i in range(n_hashes)])
+
+
+def build_filter(keys: DataFrame, key: str, n_bits: int, n_hashes: int) -> DataFrame:
+    """Bitmap rows (bucket, bits) with the k bits of every non-null key set."""
+    pos = keys.where(F.col(key).isNotNull()).select(F.explode(_positions(F.col(key), n_bits, n_hashes)).alias("v"))
+    return pos.groupBy(F.bitmap_bucket_number("v").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("v")).alias("bits")
+    )
+
+
+def probe_filter(probes: DataFrame, key: str, bitmaps: DataFrame, n_bits: int, n_hashes: int) -> DataFrame:
+    """One row per probe key: `maybe_present` true when all of its k bits are set."""
+    exploded = probes.select(key, F.explode(_positions(F.col(key), n_bits, n_hashes)).alias("v")).select(
+        key, F.bitmap_bucket_number("v").alias("bucket"), F.bitmap_bit_position("v").alias("bit")
+    )
+    filter_bytes = n_bits // 8 + BITS_PER_BUCKET // 8
+    side = F.broadcast(bitmaps) if filter_bytes <= BROADCAST_LIMIT_BYTES else bitmaps
+    joined = exploded.join(side, "bucket", "left")
+    byte = F.substring(F.col("bits"), (F.floor(F.col("bit") / F.lit(8)) + F.lit(1)).cast("int"), 1)
+    byte_value = F.conv(F.hex(byte), 16, 10).cast("int")
+    is_set = F.coalesce(F.getbit(byte_value, F.pmod(F.col("bit"), F.lit(8)).cast("int")), F.lit(0))
+    return joined.groupBy(key).agg((F.min(is_set) == F.lit(1)).alias("maybe_present"))
+
+
+def probable_membership(
+    probes: DataFrame, key: str, targets: DataFrame, target_key: str, false_positive_rate: float = 0.005
+) -> DataFrame:
+    """For each distinct non-null probe key, whether it may be among the target keys."""
+    target_keys = targets.select(F.col(target_key).alias("_k")).where(F.col("_k").isNotNull())
+    n = target_keys.count()
+    n_bits, n_hashes = filter_shape(n, false_positive_rate)
+    bitmaps = build_filter(target_keys, "_k", n_bits, n_hashes)
+    distinct_probes = probes.select(key).where(F.col(key).isNotNull()).distinct()
+    return probe_filter(distinct_probes, key, bitmaps, n_bits, n_hashes)

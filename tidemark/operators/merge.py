@@ -73,8 +73,8 @@ def diff_commits(rows: DataFrame, begin: str, end: str) -> DataFrame:
     """For each key written by a commit in `(begin, end]`: its state at `begin` and at `end`.
 
     `rows` are change rows of finished commits. The state of a key at x is its row of the
-    greatest commit at or before x. One window pass over the key's rows up to `end` gives
-    both states.
+    greatest commit at or before x. One aggregation per key over its rows up to `end` gives
+    both states, with partial aggregation before the shuffle.
     """
     upto = rows.where(F.col("_commit_time") <= F.lit(end)).select("_record_key", "_commit_time", "dt")
     before = F.col("_commit_time") <= F.lit(begin)
@@ -94,3 +94,32 @@ def diff_commits(rows: DataFrame, begin: str, end: str) -> DataFrame:
         "old_commit",
         "new_commit",
     )
+
+
+def reconcile(table: DataFrame, source: DataFrame, key: str = "_id") -> DataFrame:
+    """Keys where a stored table and the source's stored form disagree.
+
+    'missing': in the source only; 'extra': in the table only; 'stale': in both with some
+    data column or `dt` different, null equal to null. Lineage columns are ignored.
+    """
+    data_cols = [c for c in source.columns if c != key]
+    t = table.select(key, *data_cols).alias("_t")
+    s = source.select(key, *data_cols).alias("_s")
+    j = t.join(s, F.col(f"_t.{key}") == F.col(f"_s.{key}"), "full_outer")
+    in_t = F.col(f"_t.{key}").isNotNull()
+    in_s = F.col(f"_s.{key}").isNotNull()
+    same = F.lit(True)
+    for c in data_cols:
+        same = same & F.col(f"_t.{c}").eqNullSafe(F.col(f"_s.{c}"))
+    status = (
+        F.when(in_s & ~in_t, F.lit("missing"))
+        .when(in_t & ~in_s, F.lit("extra"))
+        .when(~same, F.lit("stale"))
+    )
+    out = j.select(
+        F.coalesce(F.col(f"_t.{key}"), F.col(f"_s.{key}")).alias(key),
+        status.alias("status"),
+        F.col("_t.updateTime").alias("table_updateTime"),
+        F.col("_s.updateTime").alias("source_updateTime"),
+    )
+    return out.where(F.col("status").isNotNull())

@@ -79,6 +79,19 @@ def instant(text: str | datetime) -> datetime:
     raise ValueError(f"not a time: {text!r}")
 
 
+def collected_instant(value: datetime | None) -> datetime | None:
+    """An aware UTC datetime from a timestamp collected from Spark.
+
+    Spark hands timestamps to Python as naive datetimes in the Python process's local zone;
+    attaching that zone and converting gives the instant whatever the machine's zone is.
+    """
+    if value is None:
+        return None
+    if value.tzinfo is None:
+        return value.astimezone(timezone.utc)
+    return value.astimezone(timezone.utc)
+
+
 def parse_day_arg(day: str) -> date:
     """Date of a `yyyyMMdd` job argument; an impossible date raises instead of rolling over."""
     if not re.fullmatch(r"\d{8}", day or ""):
