@@ -12,10 +12,8 @@ sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +29,9 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-ckpt-"))
+        scratch = tempfile.mkdtemp(prefix="tidemark-tests-")
+        session.sparkContext.setCheckpointDir(scratch)
+        session.conf.set("spark.checkpoint.dir", scratch)
     yield session
     session.stop()
 
@@ -47,6 +47,15 @@ def medium():
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd():
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the scale folders")
+    return folder
+
+
 @pytest.fixture()
 def workdir(tmp_path):
     return str(tmp_path)

@@ -1,13 +1,17 @@
 """Ready-made replication jobs over a folder of tables, and the SQL that states their results.
 
-Each job is a function `(spark, folder, **params)` returning a DataFrame. For most jobs a
-DuckDB statement of the same result over the same tables lives in `sql/<job>.sql`; the test
-suite runs both and compares them.
+Each job is a function `(spark, folder, **params)` returning a DataFrame, where the folder
+holds the replication tables as `<folder>/<table>.parquet`. For most jobs a DuckDB statement
+of the same result over the same tables lives in `sql/<job>.sql`; the test suite runs both
+and compares them.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+from importlib import import_module, resources
+
+# Modules holding ready-made jobs, searched in this order by `job`.
+JOB_MODULES = ("documents", "history", "merges", "syncs", "mutations", "dumps", "streams")
 
 
 def reference_sql(name: str) -> str:
@@ -18,3 +22,16 @@ def reference_sql(name: str) -> str:
 def reference_sql_names() -> list[str]:
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+
+
+def job(name: str):
+    """The ready-made job called `name`, looked up across the job modules."""
+    for module in JOB_MODULES:
+        try:
+            mod = import_module(f"{__package__}.{module}")
+        except ModuleNotFoundError:
+            continue
+        fn = getattr(mod, name, None)
+        if callable(fn) and getattr(fn, "__module__", "") == mod.__name__:
+            return fn
+    raise KeyError(f"no ready-made job named {name!r}")

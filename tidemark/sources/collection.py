@@ -32,6 +32,13 @@ def key_text(df: DataFrame, key: str = "_id") -> Column:
     return F.col(key).cast("string")
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A 64-bit hash of every column, the last tie-break between distinct versions that share
+    a capture instant, so repeated runs pick the same one. Exact copies hash alike and are
+    interchangeable anyway."""
+    return F.xxhash64(*[F.col(c) for c in df.columns])
+
+
 def latest_versions(versions: DataFrame, cutoff: datetime | str | None = None, key: str = "_id") -> DataFrame:
     """The newest captured version of each non-null key at or before `cutoff`, deletes included."""
     k = key_text(versions, key)
@@ -41,6 +48,7 @@ def latest_versions(versions: DataFrame, cutoff: datetime | str | None = None, k
     order = [F.col("captured_at").desc()]
     if "updateTime" in versions.columns:
         order.append(F.col("updateTime").desc_nulls_last())
+    order.append(row_hash(versions).desc())
     w = Window.partitionBy(k).orderBy(*order)
     return v.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
