@@ -22,6 +22,7 @@ from tidemark.plans.store import (
     clear_partitions,
     collect_values,
     in_values,
+    path_exists,
     remove_own_folder,
 )
 from tidemark.sources import history as hist
@@ -80,13 +81,23 @@ def sync_full(store: KeyedStore, docs: DataFrame, cutoff, commit: str) -> RunRes
 
 
 def merge_commit(
-    store: KeyedStore, docs: DataFrame, commit: str, mode: str, begin, end, carried_mark=None
+    store: KeyedStore,
+    docs: DataFrame,
+    commit: str,
+    mode: str,
+    begin,
+    end,
+    carried_mark=None,
+    removed_keys: DataFrame | None = None,
 ) -> RunResult:
     """Apply one batch of raw documents as commit `commit`.
 
     The batch goes to the change table first. An empty batch stops there: no run records,
     no table change, the mark stays. Otherwise only the current partitions that gain, lose
     or change rows are rewritten, and partitions left without rows are emptied.
+
+    `removed_keys` (one column named like the key) lists keys to take out of the table in
+    the same commit, for sources that report hard deletes; without it keys never go.
     """
     check_commit_id(commit)
     spec = store.spec
@@ -97,25 +108,34 @@ def merge_commit(
     store.write_changes(batch)
     m = obs.get
     n = int(m.get("n") or 0)
-    if n == 0:
+    removing = removed_keys is not None and not removed_keys.isEmpty()
+    if n == 0 and not removing:
         return RunResult(commit, mode, 0, store.resume_mark(), skipped=True)
     store.append_run(commit, mode, "start", instant(begin) if begin else None, instant(end))
     written = store.changes().where(F.col("_commit_time") == commit)
-    if spec.is_partition:
-        _merge_partitioned(store, written)
+    gone = removed_keys if removing else None
+    if not path_exists(store.spark, store.current_path):
+        if n > 0:
+            store.write_current(written)
+    elif spec.is_partition:
+        _merge_partitioned(store, written, gone)
     else:
-        _merge_whole(store, written)
+        _merge_whole(store, written, gone)
     mark = carried_mark if mode == "day" else _cap(m.get("mark"), end)
     store.append_run(commit, mode, "finish", instant(begin) if begin else None, instant(end), mark, n)
-    store.register()
+    if path_exists(store.spark, store.current_path):
+        store.register()
     return RunResult(commit, mode, n, mark)
 
 
-def _merge_partitioned(store: KeyedStore, written: DataFrame) -> None:
-    """Rewrite only touched months: the batch's months and the old months of batch keys."""
+def _merge_partitioned(store: KeyedStore, written: DataFrame, removed: DataFrame | None = None) -> None:
+    """Rewrite only touched months: the batch's months and the old months of batch keys
+    (and of removed keys)."""
     key = store.spec.key_column
     current = store.current()
     batch_keys = written.select(key)
+    if removed is not None:
+        batch_keys = batch_keys.unionByName(removed.select(key))
     old_dts = collect_values(current.select(key, "dt").join(batch_keys, key, "left_semi"), "dt")
     touched = sorted(set(old_dts) | set(collect_values(written, "dt")), key=lambda v: (v is None, v))
     survivors = current.where(in_values("dt", touched)).join(batch_keys, key, "left_anti")
@@ -137,9 +157,13 @@ def _merge_partitioned(store: KeyedStore, written: DataFrame) -> None:
     clear_partitions(store.spark, store.current_path, store.current().schema, "dt", emptied)
 
 
-def _merge_whole(store: KeyedStore, written: DataFrame) -> None:
+def _merge_whole(store: KeyedStore, written: DataFrame, removed: DataFrame | None = None) -> None:
     """Unpartitioned table: stage the merged table, then replace the table from the stage."""
-    merged = upsert_by_key(store.current(), written, store.spec.key_column)
+    key = store.spec.key_column
+    current = store.current()
+    if removed is not None:
+        current = current.join(removed.select(key), key, "left_anti")
+    merged = upsert_by_key(current, written, key)
     stage = store.staging_path("current")
     merged.write.parquet(stage)
     store.spark.read.parquet(stage).write.mode("overwrite").parquet(store.current_path)
