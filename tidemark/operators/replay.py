@@ -13,8 +13,10 @@ different documents and different packages. The replay therefore:
 2. Links requests and those documents through the keys and packages they touch and labels
    the connected components by iterated min-label propagation (joins and aggregations,
    lineage cut by checkpoints until no label changes).
-3. Replays each component in `seq` order inside one `applyInPandas` group. A component's
-   size is bounded by the requests that touch it, never by the collection.
+3. Hash-partitions the rows by component, sorts each partition by component, and replays
+   the components one after another in `seq` order with `mapInPandas`; a task holds one
+   component at a time, whose size is bounded by the requests that touch it, never by the
+   collection.
 4. Unions the replayed documents with the untouched ones.
 
 One component holds every request that shares a key or package with another, so a log
@@ -94,12 +96,22 @@ def _entities_of_documents(docs: DataFrame, key: str) -> DataFrame:
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """(entity, comp): the smallest entity of each connected component of the bipartite
-    item-entity graph, by min-label propagation until a round changes nothing."""
+    item-entity graph.
+
+    Each round takes, for every entity, the smallest label among the entities it shares an
+    item with, then jumps each label to its own label's label, which halves the remaining
+    distance; rounds repeat until one changes nothing. Every round's labels are checkpointed
+    to cut the lineage."""
     edges = edges.distinct().checkpoint()
     labels = edges.select("entity").distinct().withColumn("comp", F.col("entity")).checkpoint()
     while True:
         per_item = edges.join(labels, "entity").groupBy("item").agg(F.min("comp").alias("comp"))
-        nxt = edges.join(per_item, "item").groupBy("entity").agg(F.min("comp").alias("comp")).checkpoint()
+        spread = edges.join(per_item, "item").groupBy("entity").agg(F.min("comp").alias("comp"))
+        hop = labels.select(F.col("entity").alias("_via"), F.col("comp").alias("_hop"))
+        jumped = spread.join(hop, spread["comp"] == hop["_via"], "left").select(
+            "entity", F.least(F.col("comp"), F.coalesce(F.col("_hop"), F.col("comp"))).alias("comp")
+        )
+        nxt = jumped.checkpoint()
         changed = (
             nxt.alias("n").join(labels.alias("o"), "entity").where(F.col("n.comp") != F.col("o.comp")).limit(1).count()
         )
@@ -108,10 +120,12 @@ def component_labels(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _replay_group(fields: tuple[str, ...], key: str, out_columns: list[str]):
+def _replayer(fields: tuple[str, ...], key: str, out_columns: list[str]):
+    """A `mapInPandas` function over rows sorted by component: it gathers one component at a
+    time (a component may span several Arrow batches) and replays it."""
     import pandas as pd
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
         state: dict[str, dict] = {}
         by_pkg: dict[object, set] = {}
 
@@ -169,6 +183,19 @@ def _replay_group(fields: tuple[str, ...], key: str, out_columns: list[str]):
         rows = [{key: k, **doc} for k, doc in state.items()]
         return pd.DataFrame(rows, columns=out_columns)
 
+    def run(batches):
+        pending: list[pd.DataFrame] = []
+        current = None
+        for pdf in batches:
+            for comp, piece in pdf.groupby("_comp", sort=False):
+                if current is not None and comp != current:
+                    yield replay(pd.concat(pending, ignore_index=True))
+                    pending = []
+                current = comp
+                pending.append(piece)
+        if pending:
+            yield replay(pd.concat(pending, ignore_index=True))
+
     return run
 
 
@@ -215,9 +242,8 @@ def apply_request_log(
         F.col(key),
         F.col("_class"),
     )
-    grouped = req_rows.unionByName(doc_rows).join(item_comp, "item")
+    rows = req_rows.unionByName(doc_rows).join(item_comp, "item")
+    ordered = rows.repartition("_comp").sortWithinPartitions("_comp")
     out_schema = StructType([target.schema[c] for c in target.columns])
-    replayed = grouped.groupBy("_comp").applyInPandas(
-        _replay_group(tuple(fields), key, list(target.columns)), schema=out_schema
-    )
+    replayed = ordered.mapInPandas(_replayer(tuple(fields), key, list(target.columns)), schema=out_schema)
     return untouched.unionByName(replayed)
