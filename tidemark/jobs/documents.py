@@ -25,7 +25,15 @@ from tidemark.operators import normalize as nz
 from tidemark.operators import dedup as dd
 from tidemark.operators import validate as vd
 from tidemark.sources import collection as coll
-from tidemark.spec import parse_day_arg
+from tidemark.spec import TableSpec, parse_day_arg
+
+
+def spec_fields(spec: TableSpec) -> tuple[str, ...] | None:
+    """Source fields a job in stored form of `spec` reads: its listed columns plus the
+    partition and increment columns, or every field when the spec lists none."""
+    if not spec.table_columns:
+        return None
+    return tuple(dict.fromkeys((*spec.table_columns, spec.partition_by, spec.increment_by)))
 
 CONTACT_FIELDS = (
     "_id", "createTime", "updateTime", "reportTime", "deleted", "mobile", "name", "userId",
@@ -34,8 +42,9 @@ CONTACT_FIELDS = (
 APP_FIELDS = ("_id", "appName", "createTime", "updateTime", "type", "source", "appPackageName", "_class")
 
 
-def contacts_at(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    return coll.collection_at(contact_versions(spark, folder), cutoff)
+def contacts_at(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, columns=None) -> DataFrame:
+    """Contact documents at `cutoff`, cut to `columns` (all fields when None)."""
+    return coll.collection_at(contact_versions(spark, folder), cutoff, columns=columns)
 
 
 def apps_at(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -57,7 +66,8 @@ def scan_collection(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTO
 def scan_projected(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Contact documents projected to the contact spec's columns, key always kept."""
     spec = spec_named(spark, folder, CONTACT_SPEC)
-    return coll.scan_projected(contacts_at(spark, folder, cutoff), spec.table_columns)
+    columns = spec.table_columns or None
+    return coll.scan_projected(contacts_at(spark, folder, cutoff, columns), spec.table_columns)
 
 
 def scan_increment_range(
@@ -81,7 +91,7 @@ def scan_increment_projected(
     cutoff: str = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Range-filtered contact documents, then projected to the key and `columns`."""
-    docs = contacts_at(spark, folder, cutoff)
+    docs = contacts_at(spark, folder, cutoff, columns)
     return coll.scan_increment_projected(docs, "updateTime", begin, end, columns)
 
 
@@ -123,7 +133,7 @@ def count_increment(
 ) -> DataFrame:
     """Number of contact documents changed on one day, each document once."""
     d = parse_day_arg(day)
-    docs = contacts_at(spark, folder, cutoff)
+    docs = contacts_at(spark, folder, cutoff, ())
     n = docs.where(coll.in_day("updateTime", d, zone)).agg(F.count(F.lit(1)).alias("n_docs"))
     return n.select(F.lit(day).alias("day"), "n_docs")
 
@@ -155,7 +165,7 @@ def derive_month_partition(
     spark: SparkSession, folder: str, zone: str = "Asia/Shanghai", cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Month key of each contact's creation time, in UTC and in a named zone."""
-    docs = contacts_at(spark, folder, cutoff)
+    docs = contacts_at(spark, folder, cutoff, ("createTime",))
     return docs.select(
         oid_text(),
         "createTime",
@@ -187,7 +197,8 @@ def stamp_lineage(
 ) -> DataFrame:
     """Stored contact rows prefixed with commit time, record key and partition path."""
     spec = spec_named(spark, folder, CONTACT_SPEC)
-    return nz.stamp_lineage(nz.normalize_documents(contacts_at(spark, folder, cutoff), spec), commit, spec)
+    docs = contacts_at(spark, folder, cutoff, spec_fields(spec))
+    return nz.stamp_lineage(nz.normalize_documents(docs, spec), commit, spec)
 
 
 def extract_normalized(
@@ -199,7 +210,7 @@ def extract_normalized(
 ) -> DataFrame:
     """Dry run: contacts changed in `[begin, end]`, normalized under the spec, not written."""
     spec = spec_named(spark, folder, CONTACT_SPEC)
-    docs = coll.scan_increment_range(contacts_at(spark, folder, cutoff), spec.increment_by, begin, end)
+    docs = coll.scan_increment_range(contacts_at(spark, folder, cutoff, spec_fields(spec)), spec.increment_by, begin, end)
     return nz.normalize_documents(docs, spec)
 
 
@@ -214,7 +225,7 @@ def format_timestamps(
     cutoff: str = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Contact creation and change times rendered with a caller-given pattern."""
-    docs = contacts_at(spark, folder, cutoff)
+    docs = contacts_at(spark, folder, cutoff, ("createTime", "updateTime"))
     return docs.select(
         oid_text(),
         tf.format_with_pattern("createTime", pattern, zone).alias("createTime"),
@@ -224,7 +235,7 @@ def format_timestamps(
 
 def format_iso_utc(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Contact times as ISO UTC text with an explicit `+0000`."""
-    docs = contacts_at(spark, folder, cutoff)
+    docs = contacts_at(spark, folder, cutoff, ("createTime", "updateTime"))
     return docs.select(
         oid_text(),
         tf.iso_text("createTime", "UTC").alias("createTime"),
@@ -234,7 +245,7 @@ def format_iso_utc(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOF
 
 def format_iso_zoned(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Contact change times as Kolkata and Shanghai wall-clock ISO text with true offsets."""
-    docs = contacts_at(spark, folder, cutoff)
+    docs = contacts_at(spark, folder, cutoff, ("updateTime",))
     return docs.select(
         oid_text(),
         tf.iso_text("updateTime", "Asia/Kolkata").alias("kolkata"),
@@ -245,7 +256,7 @@ def format_iso_zoned(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUT
 def day_bounds_local(spark: SparkSession, folder: str, zone: str = "UTC", cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """First and last millisecond of each local day on which contacts changed."""
     days = (
-        contacts_at(spark, folder, cutoff)
+        contacts_at(spark, folder, cutoff, ())
         .select(tf.local_date("updateTime", zone).alias("day"))
         .where(F.col("day").isNotNull())
         .distinct()
@@ -258,7 +269,7 @@ def day_bounds_utc(
 ) -> DataFrame:
     """Bounds of each local business day in `zone`, rendered as UTC ISO text."""
     days = (
-        contacts_at(spark, folder, cutoff)
+        contacts_at(spark, folder, cutoff, ())
         .select(tf.local_date("updateTime", zone).alias("day"))
         .where(F.col("day").isNotNull())
         .distinct()

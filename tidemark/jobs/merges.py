@@ -15,6 +15,7 @@ from tidemark.jobs.common import (
     history_tables,
     spec_named,
 )
+from tidemark.jobs.documents import spec_fields
 from tidemark.jobs.syncs import adopted_contacts, sync_run_series_contacts
 from tidemark.operators import merge as mg
 from tidemark.operators.bloom import probable_membership
@@ -104,7 +105,7 @@ def missed_by_increment(spark: SparkSession, folder: str, cutoff: str = DEFAULT_
         .select(F.col("range_end").alias("_end"), F.col("commit_time").alias("_c"))
     )
     bounds = mark.join(last_end, mark["commit_time"] == last_end["_c"], "inner").select("mark", "_end").first()
-    docs = collection_at(contact_versions(spark, folder), cutoff)
+    docs = collection_at(contact_versions(spark, folder), cutoff, columns=())
     if bounds is None:
         return docs.select(
             F.col("_id").getField("oid").alias("_id"), "updateTime", "captured_at", F.lit(False).alias("in_table")
@@ -124,6 +125,6 @@ def reconcile_with_source(spark: SparkSession, folder: str, as_of: str = "2024-0
     """Keys where the table left by the run series and the source collection disagree."""
     spec = spec_named(spark, folder, CONTACT_SPEC)
     table = sync_run_series_contacts(spark, folder)
-    source = normalize_documents(collection_at(contact_versions(spark, folder), as_of), spec)
+    source = normalize_documents(collection_at(contact_versions(spark, folder), as_of, columns=spec_fields(spec)), spec)
     return mg.reconcile(table, source, spec.key_column)
 

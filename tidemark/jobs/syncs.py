@@ -28,6 +28,7 @@ from tidemark.plans import sync as runs
 from tidemark.plans.store import KeyedStore, new_workspace
 from tidemark.plans.writes import write_overwrite as write_replacing
 from tidemark.plans.writes import write_overwrite_partitioned as write_replacing_partitioned
+from tidemark.jobs.documents import spec_fields
 from tidemark.operators.normalize import normalize_documents
 from tidemark.sources.collection import collection_at
 from tidemark.spec import TableSpec, commit_id_of, instant, load_specs
@@ -43,7 +44,7 @@ def _source_docs(spark: SparkSession, folder: str, spec: TableSpec, cutoff) -> D
     source = SOURCE_TABLES.get(spec.table_name)
     if source is None:
         raise KeyError(f"no source collection for table {spec.table_name!r}")
-    return collection_at(read_table(spark, folder, source), cutoff)
+    return collection_at(read_table(spark, folder, source), cutoff, spec.key_column, spec_fields(spec))
 
 
 def adopted_contacts(spark: SparkSession, folder: str, label: str) -> KeyedStore:
@@ -192,7 +193,7 @@ def sync_run_series_contacts(
     for i in range(runs_count):
         cutoff = first + timedelta(days=every_days * i)
         commit = commit_id_of(cutoff)
-        docs = collection_at(versions, cutoff)
+        docs = collection_at(versions, cutoff, spec.key_column, spec_fields(spec))
         if i == 0:
             runs.sync_full(store, docs, cutoff, commit)
         else:

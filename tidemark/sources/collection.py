@@ -53,8 +53,21 @@ def latest_versions(versions: DataFrame, cutoff: datetime | str | None = None, k
     return v.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def collection_at(versions: DataFrame, cutoff: datetime | str, key: str = "_id") -> DataFrame:
-    """Documents of the collection as it stood at `cutoff`, with capture columns kept."""
+def collection_at(
+    versions: DataFrame, cutoff: datetime | str, key: str = "_id", columns: list[str] | tuple[str, ...] | None = None
+) -> DataFrame:
+    """Documents of the collection as it stood at `cutoff`, with capture columns kept.
+
+    `columns` names the document fields a job needs; the versions are cut to those (plus the
+    key, `updateTime` and the capture columns) before the latest-per-key step, so the scan
+    reads only them. Versions tied on capture and change time are then told apart by the
+    kept fields alone, which is enough: tied versions that agree on every kept field give
+    the same rows whichever wins.
+    """
+    if columns is not None:
+        extra = [c for c in ("updateTime", *CAPTURE_COLUMNS) if c in versions.columns]
+        keep = list(dict.fromkeys([key, *columns, *extra]))
+        versions = versions.select(*keep)
     return latest_versions(versions, cutoff, key).where(F.col("op") != F.lit("d"))
 
 
