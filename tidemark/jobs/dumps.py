@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.timefmt import month_key
 from tidemark.jobs.common import read_table
+from tidemark.operators import drift
 from tidemark.plans.store import new_workspace
 from tidemark.sources import dump as dp
 
@@ -31,3 +33,64 @@ def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
 def infer_collection_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Fields and value types of the exported documents of each collection, with counts."""
     return dp.infer_fields(read_table(spark, folder, "doc_dump"), "coll")
+
+
+def reconcile_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How the monthly export batches of each collection merge into one table.
+
+    Each collection's exported documents form one batch per month of their `updateTime`
+    (documents without one form their own batch). Per field: the value categories its
+    batches give it, the resolved type under the drift rules of `tidemark.operators.drift`,
+    whether the collection's specs declare it, in how many batches it appears out of how
+    many, and the action a merge takes: 'kept', 'added' (a new column some batches lack),
+    'filled_null' (a declared column some batches lack), 'widened' or 'conflict'.
+    """
+    dump = read_table(spark, folder, "doc_dump")
+    docs = dp.parsed_lines(dump).where(dp.is_object(F.col("_doc")))
+    batch = F.coalesce(month_key(dp.instant(F.col("_doc"), "updateTime"), "UTC"), F.lit("none"))
+    as_map = F.try_variant_get(F.col("_doc"), "$", "map<string,variant>")
+    fields = docs.select("coll", batch.alias("batch"), F.explode(as_map).alias("field", "_value")).select(
+        "coll", "batch", "field", dp.value_type(F.col("_value")).alias("type")
+    )
+    per_batch = fields.groupBy("coll", "batch", "field").agg(F.collect_set("type").alias("types"))
+    seen = per_batch.groupBy("coll", "field").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("types")))).alias("types"),
+        F.count(F.lit(1)).alias("n_batches_with"),
+    )
+    batches = docs.select("coll", batch.alias("batch")).distinct().groupBy("coll").agg(
+        F.count(F.lit(1)).alias("n_batches")
+    )
+    specs = read_table(spark, folder, "sync_specs")
+    declared = (
+        specs.select(
+            F.col("table_name").alias("coll"),
+            F.explode(F.array_distinct(F.concat(F.array("key_column"), "table_columns", "time_columns"))).alias("field"),
+        )
+        .distinct()
+        .withColumn("declared", F.lit(True))
+    )
+    report = (
+        seen.join(declared, ["coll", "field"], "full_outer")
+        .join(batches, "coll", "inner")
+        .select(
+            "coll",
+            "field",
+            F.coalesce(F.col("types"), F.array().cast("array<string>")).alias("types"),
+            F.coalesce(F.col("declared"), F.lit(False)).alias("declared"),
+            F.coalesce(F.col("n_batches_with"), F.lit(0)).cast("bigint").alias("n_batches_with"),
+            "n_batches",
+        )
+    )
+    resolved = drift.resolve_categories(F.col("types"))
+    distinct_kinds = F.size(F.array_remove(F.col("types"), F.lit("null")))
+    action = (
+        F.when(resolved == "conflict", F.lit("conflict"))
+        .when(F.col("declared") & (F.col("n_batches_with") < F.col("n_batches")), F.lit("filled_null"))
+        .when(~F.col("declared") & (F.col("n_batches_with") < F.col("n_batches")), F.lit("added"))
+        .when(distinct_kinds > 1, F.lit("widened"))
+        .otherwise(F.lit("kept"))
+    )
+    return report.select(
+        "coll", "field", "types", resolved.alias("resolved_type"), "declared", "n_batches_with", "n_batches",
+        action.alias("action"),
+    )
