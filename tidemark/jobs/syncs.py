@@ -25,7 +25,7 @@ from tidemark.jobs.common import (
     spec_named,
 )
 from tidemark.plans import sync as runs
-from tidemark.plans.store import KeyedStore, new_workspace
+from tidemark.plans.store import KeyedStore, collect_values, new_workspace
 from tidemark.plans.writes import write_overwrite as write_replacing
 from tidemark.plans.writes import write_overwrite_partitioned as write_replacing_partitioned
 from tidemark.jobs.documents import spec_fields
@@ -162,11 +162,8 @@ def backfill_day_range(
 
 
 def backfill_days(store: KeyedStore, docs: DataFrame, start: datetime, days: int, first_commit: str) -> list:
-    finished = set(
-        r[0]
-        for r in store.runs().where((F.col("event") == "finish") & (F.col("table_name") == store.spec.table_name))
-        .select("commit_time").distinct().collect()
-    )
+    runs_done = store.runs().where((F.col("event") == "finish") & (F.col("table_name") == store.spec.table_name))
+    finished = set(collect_values(runs_done, "commit_time"))
     results = []
     for i in range(days):
         day = (start + timedelta(days=i)).strftime("%Y%m%d")

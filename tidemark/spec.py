@@ -55,9 +55,17 @@ def spec_from_row(row) -> TableSpec:
     )
 
 
+# Most specs a specs table may hold; it lists replicated collections, not data.
+MAX_SPECS = 10_000
+
+
 def load_specs(specs: DataFrame) -> dict[str, TableSpec]:
-    """All specs of a specs table, by spec name. The table is a handful of rows."""
-    return {r["spec_name"]: spec_from_row(r) for r in specs.collect()}
+    """All specs of a specs table, by spec name. The table lists collections, so it is
+    small; a table over `MAX_SPECS` rows is refused rather than pulled to the driver."""
+    rows = specs.limit(MAX_SPECS + 1).collect()
+    if len(rows) > MAX_SPECS:
+        raise ValueError(f"more than {MAX_SPECS} replication specs")
+    return {r["spec_name"]: spec_from_row(r) for r in rows}
 
 
 def load_spec(specs: DataFrame, spec_name: str) -> TableSpec:
