@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs.common import CONTACT_SPEC, spec_named
-from tidemark.plans.store import KeyedStore, new_workspace, path_exists
+from tidemark.plans.store import KeyedStore, new_workspace
 from tidemark.streaming.upsert import DEFAULT_BUCKETS, start_stream_upsert, versions_stream
 
 STORED_CONTACT_COLUMNS = (
@@ -25,7 +25,7 @@ def stream_upsert_into(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    if not path_exists(spark, store.current_path):
+    if not store.has_current():
         return spark.createDataFrame([], STORED_CONTACT_COLUMNS)
     return store.current()
 

@@ -86,6 +86,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds at least one data file (hidden and marker files aside).
+    Listing stops at the first data file found."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return False
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this run created itself."""
     p, fs = _hadoop_path(spark, path)
@@ -204,6 +218,8 @@ class KeyedStore:
             return None
         if last[0]["mark"] is not None:
             return collected_instant(last[0]["mark"])
+        if not has_data(self.spark, self.changes_path):
+            return None
         row = hist.high_water_mark(
             self.changes(), self.runs(), self.spec.table_name, self.spec.increment_by, self.spec.zone
         ).first()
@@ -241,8 +257,14 @@ class KeyedStore:
         else:
             rows.write.mode("overwrite").parquet(self.current_path)
 
-    def register(self) -> str:
-        """Create or re-point the catalog entry `mon_<db>.<table>` and load its partitions."""
+    def has_current(self) -> bool:
+        return has_data(self.spark, self.current_path)
+
+    def register(self) -> str | None:
+        """Create or re-point the catalog entry `mon_<db>.<table>` and load its partitions;
+        a table without rows yet is not registered."""
+        if not self.has_current():
+            return None
         return register_table(self.spark, self.spec, self.current_path, self.current().schema)
 
 

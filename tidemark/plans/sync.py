@@ -22,7 +22,6 @@ from tidemark.plans.store import (
     clear_partitions,
     collect_values,
     in_values,
-    path_exists,
     remove_own_folder,
 )
 from tidemark.sources import history as hist
@@ -73,7 +72,10 @@ def sync_full(store: KeyedStore, docs: DataFrame, cutoff, commit: str) -> RunRes
     batch = stamp_lineage(normalize_documents(observed, spec), commit, spec)
     store.write_changes(batch, replace_all=True)
     m = obs.get
-    store.write_current(store.changes().where(F.col("_commit_time") == commit))
+    if int(m.get("n") or 0) > 0:
+        store.write_current(store.changes().where(F.col("_commit_time") == commit))
+    else:
+        store.write_current(store.spark.createDataFrame([], batch.schema))
     mark = _cap(m.get("mark"), cutoff)
     store.append_run(commit, "full", "finish", None, instant(cutoff), mark, int(m.get("n") or 0))
     store.register()
@@ -112,9 +114,12 @@ def merge_commit(
     if n == 0 and not removing:
         return RunResult(commit, mode, 0, store.resume_mark(), skipped=True)
     store.append_run(commit, mode, "start", instant(begin) if begin else None, instant(end))
-    written = store.changes().where(F.col("_commit_time") == commit)
+    if n > 0:
+        written = store.changes().where(F.col("_commit_time") == commit)
+    else:
+        written = store.spark.createDataFrame([], batch.schema)
     gone = removed_keys if removing else None
-    if not path_exists(store.spark, store.current_path):
+    if not store.has_current():
         if n > 0:
             store.write_current(written)
     elif spec.is_partition:
@@ -123,8 +128,7 @@ def merge_commit(
         _merge_whole(store, written, gone)
     mark = carried_mark if mode == "day" else _cap(m.get("mark"), end)
     store.append_run(commit, mode, "finish", instant(begin) if begin else None, instant(end), mark, n)
-    if path_exists(store.spark, store.current_path):
-        store.register()
+    store.register()
     return RunResult(commit, mode, n, mark)
 
 
