@@ -47,11 +47,13 @@ def _source_docs(spark: SparkSession, folder: str, spec: TableSpec, cutoff) -> D
     return collection_at(read_table(spark, folder, source), cutoff, spec.key_column, spec_fields(spec))
 
 
-def adopted_contacts(spark: SparkSession, folder: str, label: str) -> KeyedStore:
+def adopted_contacts(spark: SparkSession, folder: str, label: str, as_found: bool = False) -> KeyedStore:
+    """A fresh contact store holding the given change table and run log (finished commits
+    only, unless `as_found`)."""
     spec = spec_named(spark, folder, CONTACT_SPEC)
     store = _store(spark, spec, label)
     history, log = history_tables(spark, folder)
-    runs.adopt(store, history, log)
+    runs.adopt(store, history, log, as_found)
     return store
 
 
@@ -136,6 +138,19 @@ def sync_day_contacts(
     return store.current()
 
 
+def skip_empty_batch(
+    spark: SparkSession, folder: str, day: str = "20230101", now: str = DEFAULT_CUTOFF, commit: str = DEFAULT_COMMIT
+) -> DataFrame:
+    """A day backfill whose day selects no document: nothing is normalized or written, no
+    run record is added, and the keyed contact table comes back as it was."""
+    store = adopted_contacts(spark, folder, "skip-empty-batch")
+    docs = _source_docs(spark, folder, store.spec, now)
+    result = runs.sync_day(store, docs, day, commit)
+    if not result.skipped:
+        raise RuntimeError(f"day {day} selected {result.rows_written} documents; expected none")
+    return store.current()
+
+
 def backfill_day_range(
     spark: SparkSession,
     folder: str,
@@ -202,7 +217,7 @@ def sync_run_series_contacts(
 
 def recover_interrupted_run(spark: SparkSession, folder: str) -> DataFrame:
     """Discard the unfinished commit and rebuild the keyed contact table from finished ones."""
-    store = adopted_contacts(spark, folder, "recover")
+    store = adopted_contacts(spark, folder, "recover", as_found=True)
     runs.recover(store)
     return store.current()
 

@@ -17,7 +17,7 @@ This is a Spark job over Parquet, not a storage engine: it assumes one writer pe
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -166,6 +166,20 @@ class KeyedStore:
     spark: SparkSession
     base: str
     spec: TableSpec
+    # Schemas of the store's tables as last read, so a read does not list and sample every
+    # partition folder again just to learn a schema; dropped whenever the table is written.
+    _schemas: dict = field(default_factory=dict, repr=False, compare=False)
+
+    def _read(self, path: str, partition_cols: tuple[str, ...]) -> DataFrame:
+        known = self._schemas.get(path)
+        if known is not None:
+            return self.spark.read.schema(known).parquet(path)
+        df = read_partitioned(self.spark, path, partition_cols)
+        self._schemas[path] = df.schema
+        return df
+
+    def forget_schema(self, path: str) -> None:
+        self._schemas.pop(path, None)
 
     @property
     def current_path(self) -> str:
@@ -197,11 +211,11 @@ class KeyedStore:
         return self.spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path)
 
     def changes(self) -> DataFrame:
-        df = read_partitioned(self.spark, self.changes_path, ("_commit_time", "dt"))
+        df = self._read(self.changes_path, ("_commit_time", "dt"))
         return _lineage_first(df)
 
     def current(self) -> DataFrame:
-        df = read_partitioned(self.spark, self.current_path, self.partition_cols)
+        df = self._read(self.current_path, self.partition_cols)
         return _lineage_first(df)
 
     def finished_changes(self) -> DataFrame:
@@ -235,7 +249,11 @@ class KeyedStore:
         self.spark.createDataFrame([row], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(self.runs_path)
 
     def replace_runs(self, runs: DataFrame) -> None:
-        """Rewrite the run log (it is small) through a staging copy."""
+        """Rewrite the run log (it is small) through a staging copy, since the new rows are
+        usually computed from the log itself; a store without a log yet is written directly."""
+        if not path_exists(self.spark, self.runs_path):
+            runs.select(*[f.name for f in RUNS_SCHEMA.fields]).coalesce(1).write.parquet(self.runs_path)
+            return
         stage = self.staging_path("runs")
         runs.select(*[f.name for f in RUNS_SCHEMA.fields]).coalesce(1).write.parquet(stage)
         self.spark.read.schema(RUNS_SCHEMA).parquet(stage).coalesce(1).write.mode("overwrite").parquet(self.runs_path)
@@ -244,6 +262,7 @@ class KeyedStore:
     def write_changes(self, rows: DataFrame, replace_all: bool = False) -> None:
         """Write commit rows under their `_commit_time` partition; `replace_all` starts a new
         change table, otherwise only the commits present in `rows` are replaced."""
+        self.forget_schema(self.changes_path)
         w = rows.write.partitionBy("_commit_time")
         if replace_all:
             w.mode("overwrite").parquet(self.changes_path)
@@ -252,6 +271,7 @@ class KeyedStore:
 
     def write_current(self, rows: DataFrame) -> None:
         """Replace the whole current table."""
+        self.forget_schema(self.current_path)
         if self.spec.is_partition:
             rows.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(self.current_path)
         else:

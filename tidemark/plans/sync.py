@@ -211,14 +211,34 @@ def _has_finished(store: KeyedStore) -> bool:
     )
 
 
-def adopt(store: KeyedStore, history: DataFrame, run_log: DataFrame) -> None:
-    """Take over an existing change table and run log, then rebuild the current table."""
-    store.write_changes(history, replace_all=True)
-    runs = run_log.where(F.col("table_name") == store.spec.table_name).select(
-        *LOG_COLUMNS, F.lit(None).cast("timestamp").alias("mark"), F.lit(None).cast("bigint").alias("n_rows")
+def adopt(store: KeyedStore, history: DataFrame, run_log: DataFrame, as_found: bool = False) -> None:
+    """Take over an existing change table and run log, then rebuild the current table.
+
+    By default only finished commits are taken, and the finish record of the latest one gets
+    its high-water mark, computed once here so later runs read it from the log. With
+    `as_found` everything is copied as it is, unfinished commits included, for `recover`.
+    """
+    table = store.spec.table_name
+    log = run_log.where(F.col("table_name") == table)
+    if as_found:
+        store.write_changes(history, replace_all=True)
+        store.replace_runs(
+            log.select(*LOG_COLUMNS, F.lit(None).cast("timestamp").alias("mark"), F.lit(None).cast("bigint").alias("n_rows"))
+        )
+        recover(store)
+        return
+    store.write_changes(hist.finished_rows(history, run_log, table), replace_all=True)
+    mark = hist.high_water_mark(store.changes(), log, table, store.spec.increment_by, store.spec.zone).select(
+        F.col("commit_time").alias("_c"), F.col("mark").alias("_mark"), F.lit("finish").alias("_e")
     )
-    store.replace_runs(runs)
-    recover(store)
+    finished = log.where(F.col("event") == "finish").select("commit_time").distinct()
+    runs = log.join(finished, "commit_time", "left_semi")
+    with_mark = runs.join(
+        F.broadcast(mark), (runs["commit_time"] == mark["_c"]) & (runs["event"] == mark["_e"]), "left"
+    ).select(*LOG_COLUMNS, F.col("_mark").alias("mark"), F.lit(None).cast("bigint").alias("n_rows"))
+    store.replace_runs(with_mark)
+    store.write_current(hist.latest_row_per_key(store.finished_changes()))
+    store.register()
 
 
 def recover(store: KeyedStore) -> list[str]:
