@@ -150,9 +150,9 @@ def _merge_partitioned(store: KeyedStore, written: DataFrame, removed: DataFrame
         F.collect_set("dt").alias("dts"),
         F.max(F.when(F.col("dt").isNull(), F.lit(1)).otherwise(F.lit(0))).alias("has_null"),
     )
-    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(
-        store.current_path
-    )
+    observed.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "dt"
+    ).parquet(store.current_path)
     m = obs.get
     present = set(m.get("dts") or [])
     if m.get("has_null"):
