@@ -169,6 +169,9 @@ class KeyedStore:
     # Schemas of the store's tables as last read, so a read does not list and sample every
     # partition folder again just to learn a schema; dropped whenever the table is written.
     _schemas: dict = field(default_factory=dict, repr=False, compare=False)
+    # Change rows taken over from an existing table and read in place (never copied): the
+    # store's change table is these rows plus the commits it writes itself.
+    inherited: DataFrame | None = field(default=None, repr=False, compare=False)
 
     def _read(self, path: str, partition_cols: tuple[str, ...]) -> DataFrame:
         known = self._schemas.get(path)
@@ -210,13 +213,39 @@ class KeyedStore:
             return self.spark.createDataFrame([], RUNS_SCHEMA)
         return self.spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path)
 
+    def own_changes(self) -> DataFrame | None:
+        """Change rows written by this store, or None before its first commit."""
+        if not has_data(self.spark, self.changes_path):
+            return None
+        return lineage_first(self._read(self.changes_path, ("_commit_time", "dt")))
+
     def changes(self) -> DataFrame:
-        df = self._read(self.changes_path, ("_commit_time", "dt"))
-        return _lineage_first(df)
+        """The whole change table: inherited rows plus the store's own commits."""
+        own = self.own_changes()
+        if self.inherited is None:
+            return own if own is not None else lineage_first(self._read(self.changes_path, ("_commit_time", "dt")))
+        return self.inherited if own is None else self.inherited.unionByName(own)
+
+    def materialize_changes(self) -> None:
+        """Write inherited rows into the store's own change table, for rewrites such as
+        retention that must replace them. Goes through a staging folder when the store
+        already has commits of its own, since those are read while being replaced."""
+        if self.inherited is None:
+            return
+        rows = self.changes()
+        if self.own_changes() is None:
+            self.write_changes(rows, replace_all=True)
+        else:
+            stage = self.staging_path("changes")
+            rows.write.partitionBy("_commit_time").parquet(stage)
+            staged = read_partitioned(self.spark, stage, ("_commit_time", "dt"))
+            self.write_changes(lineage_first(staged), replace_all=True)
+            remove_own_folder(self.spark, stage)
+        self.inherited = None
 
     def current(self) -> DataFrame:
         df = self._read(self.current_path, self.partition_cols)
-        return _lineage_first(df)
+        return lineage_first(df)
 
     def finished_changes(self) -> DataFrame:
         return hist.finished_rows(self.changes(), self.runs(), self.spec.table_name)
@@ -232,7 +261,7 @@ class KeyedStore:
             return None
         if last[0]["mark"] is not None:
             return collected_instant(last[0]["mark"])
-        if not has_data(self.spark, self.changes_path):
+        if self.inherited is None and not has_data(self.spark, self.changes_path):
             return None
         row = hist.high_water_mark(
             self.changes(), self.runs(), self.spec.table_name, self.spec.increment_by, self.spec.zone
@@ -266,6 +295,7 @@ class KeyedStore:
         w = rows.write.partitionBy("_commit_time")
         if replace_all:
             w.mode("overwrite").parquet(self.changes_path)
+            self.inherited = None
         else:
             w.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.changes_path)
 
@@ -288,7 +318,8 @@ class KeyedStore:
         return register_table(self.spark, self.spec, self.current_path, self.current().schema)
 
 
-def _lineage_first(df: DataFrame) -> DataFrame:
+def lineage_first(df: DataFrame) -> DataFrame:
+    """Columns in stored order: lineage first, then data columns, then `dt` if present."""
     lineage = [c for c in LINEAGE_COLUMNS if c in df.columns]
     rest = [c for c in df.columns if c not in LINEAGE_COLUMNS and c != "dt"]
     tail = ["dt"] if "dt" in df.columns else []

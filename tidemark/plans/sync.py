@@ -18,6 +18,7 @@ from tidemark.operators.merge import upsert_by_key
 from tidemark.operators.normalize import normalize_documents, stamp_lineage
 from tidemark.plans.store import (
     LOG_COLUMNS,
+    lineage_first,
     KeyedStore,
     clear_partitions,
     collect_values,
@@ -214,9 +215,10 @@ def _has_finished(store: KeyedStore) -> bool:
 def adopt(store: KeyedStore, history: DataFrame, run_log: DataFrame, as_found: bool = False) -> None:
     """Take over an existing change table and run log, then rebuild the current table.
 
-    By default only finished commits are taken, and the finish record of the latest one gets
-    its high-water mark, computed once here so later runs read it from the log. With
-    `as_found` everything is copied as it is, unfinished commits included, for `recover`.
+    By default only finished commits are taken, read in place rather than copied (the store
+    writes its own commits beside them), and the finish record of the latest one gets its
+    high-water mark, computed once here so later runs read it from the log. With `as_found`
+    everything is copied as it is, unfinished commits included, for `recover`.
     """
     table = store.spec.table_name
     log = run_log.where(F.col("table_name") == table)
@@ -227,7 +229,7 @@ def adopt(store: KeyedStore, history: DataFrame, run_log: DataFrame, as_found: b
         )
         recover(store)
         return
-    store.write_changes(hist.finished_rows(history, run_log, table), replace_all=True)
+    store.inherited = lineage_first(hist.finished_rows(history, run_log, table))
     mark = hist.high_water_mark(store.changes(), log, table, store.spec.increment_by, store.spec.zone).select(
         F.col("commit_time").alias("_c"), F.col("mark").alias("_mark"), F.lit("finish").alias("_e")
     )
@@ -280,6 +282,8 @@ def expire_history(store: KeyedStore, keep_commits: int = 3) -> str | None:
         collect_values(runs.where((F.col("table_name") == table) & (F.col("event") == "finish")), "commit_time"),
         reverse=True,
     )
+    if len(finished) >= keep_commits:
+        store.materialize_changes()
     in_changes = set(collect_values(store.changes(), "_commit_time"))
     unfinished = sorted(in_changes - set(finished))
     if len(finished) < keep_commits:
