@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from compare import PROJECT_TABLES, assert_same, canon
-from tidemark.jobs import job, reference_sql, reference_sql_names
+from tidemark.jobs import job, result_sql, result_sql_names
 
 # Replication runs write several tables and take tens of seconds; they are checked on the
 # smallest scale only.
@@ -21,12 +21,12 @@ SLOW = {
     "expire_history", "sync_entry_point", "register_catalog_table", "sync_incremental_apps",
     "skip_empty_batch", "write_overwrite_partitioned",
 }
-NAMES = reference_sql_names()
+NAMES = result_sql_names()
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_statement_small(spark, small, name):
-    assert_same(job(name)(spark, small), small, reference_sql(name))
+    assert_same(job(name)(spark, small), small, result_sql(name))
 
 
 def _key_columns(columns: list[str]) -> list[str]:
@@ -44,7 +44,7 @@ def test_same_keys_on_odd_rows(spark, odd, name):
     con.execute("SET TimeZone = 'UTC'")
     for t in PROJECT_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd}/{t}.parquet')")
-    sql = reference_sql(name)
+    sql = result_sql(name)
     cols = ", ".join(f'"{k}"' for k in keys)
     expected = sorted((canon(tuple(r)) for r in con.execute(f"SELECT {cols} FROM ({sql}) q").fetchall()), key=repr)
     got = sorted((canon(tuple(r)) for r in df.select(*keys).collect()), key=repr)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import duck_rows, spark_rows
-from tidemark.jobs import reference_sql
+from tidemark.jobs import result_sql
 from tidemark.jobs.common import spec_named
 from tidemark.jobs.streams import stream_upsert_into
 from tidemark.plans.store import KeyedStore
@@ -47,6 +47,6 @@ def test_stream_in_pieces_with_restart_equals_full_load(spark, small, tmp_path):
     table = stream_upsert_into(spark, flat, store, checkpoint, files_per_batch=1)
 
     _, got = spark_rows(table.drop("_commit_time"))
-    _, expected = duck_rows(small, f"SELECT * EXCLUDE (_commit_time) FROM ({reference_sql('sync_full_contacts')})")
+    _, expected = duck_rows(small, f"SELECT * EXCLUDE (_commit_time) FROM ({result_sql('sync_full_contacts')})")
     assert got == expected
     assert table.groupBy("_id").count().where("count > 1").count() == 0

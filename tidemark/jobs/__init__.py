@@ -14,12 +14,12 @@ from importlib import import_module, resources
 JOB_MODULES = ("documents", "history", "merges", "syncs", "mutations", "dumps", "streams")
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """Text of `sql/<name>.sql`, a DuckDB statement of what job `name` returns."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
