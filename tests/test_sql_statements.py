@@ -50,3 +50,17 @@ def test_same_keys_on_odd_rows(spark, odd, name):
     got = sorted((canon(tuple(r)) for r in df.select(*keys).collect()), key=repr)
     assert len(got) == len(expected)
     assert got == expected
+
+
+ZONE_SENSITIVE = ["scan_day", "format_iso_zoned", "day_bounds_utc", "normalize_documents", "parse_timestamps",
+                  "high_water_mark", "parse_document_dump"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_the_session_zone(spark, small, name):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(job(name)(spark, small), small, result_sql(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
