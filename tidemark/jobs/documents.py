@@ -24,6 +24,7 @@ from tidemark.jobs.common import (
 from tidemark.operators import normalize as nz
 from tidemark.operators import dedup as dd
 from tidemark.operators import validate as vd
+from tidemark.plans.store import new_workspace
 from tidemark.sources import collection as coll
 from tidemark.spec import TableSpec, parse_day_arg
 
@@ -144,8 +145,18 @@ def dedup_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of the raw contact versions that break a key, time or replay rule."""
-    return vd.validate_versions(contact_versions(spark, folder))
+    """Rows of the raw contact versions that break a key, time or replay rule. The report is
+    written to a quarantine table under a fresh workspace folder and returned from there."""
+    report = vd.validate_versions(contact_versions(spark, folder))
+    path = new_workspace(spark, "validate-versions") + "/quarantine"
+    report.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def clean_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean batch of the raw contact versions: one copy of each row without key or
+    change-time faults, ready for a sync."""
+    return vd.clean_batch(contact_versions(spark, folder))
 
 
 # ---- normalization -----------------------------------------------------------------------

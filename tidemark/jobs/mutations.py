@@ -30,8 +30,13 @@ def app_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bulk_insert(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """The app collection plus every insert request whose key is new and not repeated."""
-    return mu.bulk_insert(app_collection(spark, folder, cutoff), app_requests(spark, folder))
+    """The app collection plus every insert request whose key is new and not repeated. The
+    rejected requests, with `seq` and reason, are written to a report table under a fresh
+    workspace folder."""
+    target = app_collection(spark, folder, cutoff)
+    accepted, rejected = mu.insert_checked(target, app_requests(spark, folder))
+    rejected.write.parquet(new_workspace(spark, "bulk-insert") + "/rejected")
+    return target.unionByName(accepted)
 
 
 def rejected_inserts(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
