@@ -290,11 +290,14 @@ def expire_history(store: KeyedStore, keep_commits: int = 3) -> str | None:
         clear_partitions(store.spark, store.changes_path, _changes_schema(store), "_commit_time", unfinished)
         return None
     r0 = finished[keep_commits - 1]
+    older_commits = sorted(c for c in in_changes if c < r0 and c in set(finished))
+    if not older_commits:
+        clear_partitions(store.spark, store.changes_path, _changes_schema(store), "_commit_time", unfinished)
+        return r0
     rows = store.finished_changes().where(F.col("_commit_time") <= F.lit(r0))
     last = rows.groupBy("_record_key").agg(F.max("_commit_time").alias("_last"))
     older = rows.where(F.col("_commit_time") < F.lit(r0))
     survivors = older.join(last, (older["_record_key"] == last["_record_key"]) & (older["_commit_time"] == last["_last"]), "left_semi")
-    older_commits = sorted(c for c in in_changes if c < r0 and c in set(finished))
     obs = Observation(f"expire_{id(rows)}")
     observed = survivors.observe(obs, F.collect_set("_commit_time").alias("kept"))
     store.write_changes(observed)
@@ -305,8 +308,12 @@ def expire_history(store: KeyedStore, keep_commits: int = 3) -> str | None:
 
 
 def trim_runs(store: KeyedStore, keep: int = 5, above: int = 8) -> None:
-    """Cut the run log to the newest `keep` commits of each table once it holds more than `above`."""
-    store.replace_runs(trim_log(store.runs(), keep, above))
+    """Cut the run log to the newest `keep` commits of each table once it holds more than
+    `above`; a log within the limit is left as it is."""
+    runs = store.runs()
+    if len(collect_values(runs, "commit_time")) <= above:
+        return
+    store.replace_runs(trim_log(runs, keep, above))
 
 
 def trim_log(runs: DataFrame, keep: int = 5, above: int = 8) -> DataFrame:
