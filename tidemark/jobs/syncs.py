@@ -60,34 +60,40 @@ def adopted_contacts(spark: SparkSession, folder: str, label: str, as_found: boo
 # ---- full syncs --------------------------------------------------------------------------
 
 
+def sync_full(
+    spark: SparkSession,
+    folder: str,
+    spec_name: str = CONTACT_SPEC,
+    cutoff: str = DEFAULT_CUTOFF,
+    commit: str = DEFAULT_COMMIT,
+) -> DataFrame:
+    """Replace the keyed table of spec `spec_name` with every current document of its
+    collection, normalized under the spec and stamped with one commit."""
+    spec = spec_named(spark, folder, spec_name)
+    store = _store(spark, spec, f"sync-full-{spec_name}")
+    runs.sync_full(store, _source_docs(spark, folder, spec, cutoff), cutoff, commit)
+    return store.current()
+
+
 def sync_full_contacts(
     spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, commit: str = DEFAULT_COMMIT
 ) -> DataFrame:
     """Replace the keyed contact table with every current contact document, by month."""
-    spec = spec_named(spark, folder, CONTACT_SPEC)
-    store = _store(spark, spec, "sync-full-contacts")
-    runs.sync_full(store, _source_docs(spark, folder, spec, cutoff), cutoff, commit)
-    return store.current()
+    return sync_full(spark, folder, CONTACT_SPEC, cutoff, commit)
 
 
 def sync_full_apps(
     spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, commit: str = DEFAULT_COMMIT
 ) -> DataFrame:
     """Replace the unpartitioned keyed app table with every current app document."""
-    spec = spec_named(spark, folder, APP_SPEC)
-    store = _store(spark, spec, "sync-full-apps")
-    runs.sync_full(store, _source_docs(spark, folder, spec, cutoff), cutoff, commit)
-    return store.current()
+    return sync_full(spark, folder, APP_SPEC, cutoff, commit)
 
 
 def sync_full_apps_zoned(
     spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, commit: str = DEFAULT_COMMIT
 ) -> DataFrame:
     """Full sync of the app collection under the zoned spec (Shanghai text and months)."""
-    spec = spec_named(spark, folder, APP_SPEC_ZONED)
-    store = _store(spark, spec, "sync-full-apps-zoned")
-    runs.sync_full(store, _source_docs(spark, folder, spec, cutoff), cutoff, commit)
-    return store.current()
+    return sync_full(spark, folder, APP_SPEC_ZONED, cutoff, commit)
 
 
 # ---- increments and backfills ------------------------------------------------------------
@@ -118,6 +124,22 @@ def sync_incremental_apps(
     return store.current()
 
 
+def sync_incremental(
+    spark: SparkSession, folder: str, now: str = DEFAULT_CUTOFF, commit: str = DEFAULT_COMMIT
+) -> DataFrame:
+    """Continue the given contact change history: resume from its mark and upsert every
+    contact changed since, up to `now` (the same run as `sync_incremental_contacts`)."""
+    return sync_incremental_contacts(spark, folder, now, commit)
+
+
+def sync_day(
+    spark: SparkSession, folder: str, day: str = "20240315", now: str = DEFAULT_CUTOFF, commit: str = DEFAULT_COMMIT
+) -> DataFrame:
+    """Backfill one named day into the given contact table (the same run as
+    `sync_day_contacts`)."""
+    return sync_day_contacts(spark, folder, day, now, commit)
+
+
 def sync_empty_increment(
     spark: SparkSession, folder: str, now: str = "2024-01-01 00:00:00", commit: str = DEFAULT_COMMIT
 ) -> DataFrame:
