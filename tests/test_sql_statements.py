@@ -19,7 +19,7 @@ SLOW = {
     "backfill_day_range", "sync_run_series_contacts", "reconcile_with_source", "upsert_move_partition",
     "sync_incremental_contacts", "sync_day_contacts", "sync_empty_increment", "recover_interrupted_run",
     "expire_history", "sync_entry_point", "register_catalog_table", "sync_incremental_apps",
-    "skip_empty_batch", "write_overwrite_partitioned",
+    "skip_empty_batch", "write_overwrite_partitioned", "sync_incremental", "sync_day", "sync_full",
 }
 NAMES = result_sql_names()
 
