@@ -1,6 +1,6 @@
 """Laws of the keyed store: retention keeps retained reads, repeating an upsert changes no
 data, untouched partitions keep their files, an interrupted commit is recovered, and the
-replication plans run without Python."""
+replication plans run without Python and without pairwise joins."""
 
 from __future__ import annotations
 
@@ -106,7 +106,11 @@ NATIVE_JOBS = [
 ]
 
 
+PAIRWISE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
+
+
 @pytest.mark.parametrize("name", NATIVE_JOBS)
-def test_plans_run_without_python(spark, small, name):
+def test_plans_run_without_python_or_pairwise_joins(spark, small, name):
     plan = job(name)(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES)
+    assert not any(node in plan for node in PAIRWISE_NODES)
