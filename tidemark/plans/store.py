@@ -116,6 +116,18 @@ def read_partitioned(spark: SparkSession, path: str, partition_cols: tuple[str,
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
+def keyed_layout(rows: DataFrame, key: str, partition_col: str | None = None):
+    """A writer for a keyed table laid out for key lookups: rows rebalanced by partition (so
+    a month holding a third of the rows is split over many tasks), sorted by key within each
+    task so row-group statistics on the key are narrow, and a Parquet Bloom filter on the key
+    in every file. A lookup or semi-join on a few keys then skips most row groups."""
+    if partition_col:
+        rows = rows.hint("rebalance", partition_col).sortWithinPartitions(partition_col, key)
+    else:
+        rows = rows.sortWithinPartitions(key)
+    return rows.write.option(f"parquet.bloom.filter.enabled#{key}", "true")
+
+
 def collect_values(df: DataFrame, col: str) -> list:
     rows = df.select(col).distinct().limit(MAX_PARTITION_VALUES + 1).collect()
     if len(rows) > MAX_PARTITION_VALUES:
@@ -302,10 +314,11 @@ class KeyedStore:
     def write_current(self, rows: DataFrame) -> None:
         """Replace the whole current table."""
         self.forget_schema(self.current_path)
+        key = self.spec.key_column
         if self.spec.is_partition:
-            rows.hint("rebalance", "dt").write.mode("overwrite").partitionBy("dt").parquet(self.current_path)
+            keyed_layout(rows, key, "dt").mode("overwrite").partitionBy("dt").parquet(self.current_path)
         else:
-            rows.write.mode("overwrite").parquet(self.current_path)
+            keyed_layout(rows, key).mode("overwrite").parquet(self.current_path)
 
     def has_current(self) -> bool:
         return has_data(self.spark, self.current_path)

@@ -23,6 +23,7 @@ from tidemark.plans.store import (
     clear_partitions,
     collect_values,
     in_values,
+    keyed_layout,
     remove_own_folder,
 )
 from tidemark.sources import history as hist
@@ -151,7 +152,7 @@ def _merge_partitioned(store: KeyedStore, written: DataFrame, removed: DataFrame
         F.collect_set("dt").alias("dts"),
         F.max(F.when(F.col("dt").isNull(), F.lit(1)).otherwise(F.lit(0))).alias("has_null"),
     )
-    observed.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    keyed_layout(observed, key, "dt").mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "dt"
     ).parquet(store.current_path)
     m = obs.get
@@ -170,8 +171,9 @@ def _merge_whole(store: KeyedStore, written: DataFrame, removed: DataFrame | Non
         current = current.join(removed.select(key), key, "left_anti")
     merged = upsert_by_key(current, written, key)
     stage = store.staging_path("current")
-    merged.write.parquet(stage)
-    store.spark.read.parquet(stage).write.mode("overwrite").parquet(store.current_path)
+    keyed_layout(merged, key).parquet(stage)
+    store.forget_schema(store.current_path)
+    keyed_layout(store.spark.read.parquet(stage), key).mode("overwrite").parquet(store.current_path)
     remove_own_folder(store.spark, stage)
 
 
