@@ -142,7 +142,8 @@ def find_notices(docs: DataFrame, model: LogisticRegressionModel, cut: float) ->
     of the shorter of both. Null and empty texts have no paragraphs. Rows are judged by
     themselves, repeated ones too. Extra columns are ignored.
     """
-    rows = paragraphs(docs).where(F.col("text").rlike(MENTIONS)).withColumn("terms", word_pairs(F.col("text")))
+    rows = stored(paragraphs(docs).where(F.col("text").rlike(MENTIONS)), "possible-notices")
+    rows = rows.withColumn("terms", word_pairs(F.col("text")))
     scored = probabilities(rows, model).where(F.col("p")[0] < 0.5)
     best = F.array_max(F.slice("p", 2, len(CLASSES) - 1))
     named = scored.select("doc_id", "paragraph", "text", "terms", best.alias("probability"), (F.array_position(F.slice("p", 2, len(CLASSES) - 1), best)).alias("class"))
