@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import plain_words, read_table, stored
 
 # Labelled documents that the models are fitted on, and inputs chosen for each category.
-SAMPLE = 10_000
-INPUTS = 400
+SAMPLE = 6_000
+INPUTS = 250
 FOLDS = 5
 # Most clean documents of the sample, as a share, that out-of-fold predictions may reject.
 FALSE_ALARMS = 0.001
 
 _BEGINNINGS = range(4, 9)
-_REMEMBERED = 500_000
+_REMEMBERED = 200_000
 
 
 def _inputs_of(word: bytes) -> list[bytes]:
@@ -61,7 +61,7 @@ class Inputs:
         return np.minimum(2.0, np.sqrt(60 * counts / max(len(words), 1)))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 300) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 150) -> np.ndarray:
     """Weights, the constant last, of a ridge-penalised logistic regression, by accelerated
     gradient steps."""
     x = np.column_stack([x, np.ones(len(x))])
@@ -158,8 +158,10 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[Column], sample:
             yield pa.RecordBatch.from_arrays([pa.array(values, pa.list_(pa.float32())), batch.column("labels")], ["x", "labels"])
 
     rows = texts.mapInArrow(table, "x array<float>, labels array<double>").toArrow()
-    x = np.array(rows.column("x").to_pylist(), float).reshape(rows.num_rows, len(chosen))
-    y = np.array(rows.column("labels").to_pylist(), float).reshape(rows.num_rows, len(categories))
+    x, y = (
+        rows.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(rows.num_rows, n)
+        for c, n in (("x", len(chosen)), ("labels", len(categories)))
+    )
     order = np.lexsort([*x.T[:8], *y.T]) if len(x) else []
     return fit_chain(chosen, x[order], y[order])
 
