@@ -8,8 +8,9 @@ agree in a register with the probability Jaccard similarity of the texts.
 
 Texts whose signatures agree in a whole band are candidates. In each bucket of a band the
 members are compared with one leader, never with each other: what matches the leader is in
-its class, and the rest is split by further registers and compared again. Exact similarity
-decides every comparison. Classes are the connected components of the matches. Copies of a
+its class, and the rest is split by further registers and compared again, three times. Exact
+similarity decides every comparison. Similar texts share eight buckets or more on average, so
+a pair that one bucket's leader keeps apart meets again in others. Classes are the connected components of the matches. Copies of a
 text count as one text throughout.
 """
 
@@ -28,9 +29,9 @@ from tidemark.llm.common import plain_words, read_table, stored
 SHINGLE = 5
 SIMILAR = 0.8
 # 25 bands of 5 registers miss one pair in 20,000 at similarity 0.8. The spare registers split
-# what remains of a bucket.
-BANDS, ROWS, SPARE = 25, 5, 8
-REGISTERS = BANDS * ROWS + SPARE
+# what remains of a bucket, two in each further comparison.
+BANDS, ROWS, TURNS = 25, 5, 4
+REGISTERS = BANDS * ROWS + 2 * (TURNS - 1)
 _GROUP = 256
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -101,23 +102,12 @@ def _signed(texts: list[tuple[bytes, tuple[np.ndarray, np.ndarray]]]) -> pa.Reco
             pa.array([node for node, _ in texts], pa.binary()),
             pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
             pa.array(list(registers[:, BANDS * ROWS :].astype(np.int64)), pa.list_(pa.int64())),
-            pa.array([s.astype(np.uint32).tobytes() for _, (s, _) in texts], pa.binary()),
+            pa.array([s.astype(np.uint32).view(np.int32) for _, (s, _) in texts], pa.list_(pa.int32())),
         ],
         ["node", "bands", "spare", "shingles"],
     )
 
 
-def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whether the shingles of each pair are similar enough."""
-    for batch in batches:
-        similar = []
-        for a, b in zip(batch.column("a"), batch.column("b"), strict=True):
-            a, b = np.frombuffer(a.as_py(), np.uint32), np.frombuffer(b.as_py(), np.uint32)
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            similar.append(both >= SIMILAR * (len(a) + len(b) - both))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(similar, pa.bool_())], ["leader", "node", "similar"])
-
-
 def text_key(text: Column) -> Column:
     """Digest that only copies of a text share; null counts as an empty text."""
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
@@ -127,30 +117,25 @@ def matches(signed: DataFrame) -> DataFrame:
     """Similar pairs (leader, node) that connect all similar texts."""
     texts = signed.select("node", "shingles")
     buckets = signed.select("node", "spare", F.explode("bands").alias("bucket")).dropDuplicates(["bucket", "node"])
-    found, turn = [], 0
-    while True:
+    both = F.size(F.array_intersect("a", "b"))
+    similar = both >= SIMILAR * (F.size("a") + F.size("b") - both)
+    links = signed.select(F.col("node").alias("leader"), "node").limit(0)
+    for turn in range(TURNS):
         leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
         members = stored(buckets.join(leaders.drop("n"), "bucket").where("node <> leader"), "bucket-members")
-        if members.isEmpty():
-            break
         pairs = members.select("leader", "node").distinct()
         needed = pairs.select("node").union(pairs.select("leader")).distinct()
         sides = stored(texts.join(needed, "node", "left_semi").dropDuplicates(["node"]), "compared-texts")
-        both = pairs.join(sides.withColumnRenamed("shingles", "b"), "node").join(
+        shown = pairs.join(sides.select("node", F.col("shingles").alias("b")), "node").join(
             sides.select(F.col("node").alias("leader"), F.col("shingles").alias("a")), "leader"
         )
-        judged = both.select("leader", "node", "a", "b").mapInArrow(_verify, "leader binary, node binary, similar boolean")
-        judged = stored(judged, "compared-pairs")
-        found.append(judged.where("similar").select("leader", "node"))
+        judged = stored(shown.select("leader", "node", similar.alias("similar")), "compared-pairs")
+        links = links.union(judged.where("similar").select("leader", "node"))
         apart = members.join(judged.where("NOT similar"), ["leader", "node"], "left_semi")
-        part = F.xxhash64("bucket", F.col("spare")[turn % SPARE])
+        if turn + 1 == TURNS or apart.isEmpty():
+            break
+        part = F.xxhash64("bucket", *[F.col("spare")[i] for i in (2 * turn, 2 * turn + 1)])
         buckets = apart.select("node", "spare", part.alias("bucket"))
-        turn += 1
-    if not found:
-        return members.select("leader", "node")
-    links = found[0]
-    for more in found[1:]:
-        links = links.union(more)
     return links.distinct()
 
 
@@ -181,7 +166,7 @@ def classify(docs: DataFrame) -> DataFrame:
     their own text. Extra columns are ignored.
     """
     texts = docs.select("doc_id", "text", text_key(F.col("text")).alias("node"))
-    signed = texts.select("node", "text").mapInArrow(_sign, "node binary, bands array<long>, spare array<long>, shingles binary")
+    signed = texts.select("node", "text").mapInArrow(_sign, "node binary, bands array<long>, spare array<long>, shingles array<int>")
     roots = components(matches(stored(signed, "signatures")))
     members = texts.select("doc_id", "node").join(roots, "node", "left")
     members = stored(members.select("doc_id", "node", F.coalesce("root", "node").alias("root")), "classed")
