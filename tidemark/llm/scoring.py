@@ -89,10 +89,10 @@ class SuffixTree:
 
     def numbers(self, texts: list[list[bytes]], place: dict[bytes, int]) -> np.ndarray:
         """Word numbers of all texts in a row, -1 for words that are not frequent. Each text
-        starts after a break (-2) and an end, the context of its first word."""
+        starts after a break (-1) and an end, the context of its first word."""
         get = place.get
         parts = [np.fromiter(map(get, t, repeat(-1)), np.int64, len(t)) for t in texts]
-        start = np.array([-2, get(b"", -1)])
+        start = np.array([-1, get(b"", -1)])
         return np.concatenate([x for p in parts for x in (start, p)])
 
     def runs(self, word: np.ndarray, length: int) -> np.ndarray:
@@ -130,7 +130,7 @@ class SuffixTree:
     def log10(self, word: np.ndarray) -> np.ndarray:
         """Log10 probability of each word number in its context. For a word that is not
         frequent it is the part that multiplies the word's add-one frequency."""
-        p = np.where(word >= 0, self.base[word], 1.0)
+        p = np.append(self.base, 1.0)[word]
         run = word
         for keys, counts, kept, escape in zip(self.keys, self.counts[1:], self.kept, self.escape, strict=True):
             before = np.concatenate([[-1], run[:-1]])
