@@ -15,7 +15,7 @@ MILLIS_PER_DAY = 86_400_000
 
 # Layout of stored time text: date, a space, 24-hour time and three fraction digits.
 STORED_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
-STORED_TEXT_REGEX = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\.(\d{3})$"
+STORED_TEXT_REGEX = r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\.(\d{3})\z"
 
 UTC_NAMES = frozenset({"UTC", "Z", "Etc/UTC", "GMT", "+00:00"})
 
@@ -208,7 +208,7 @@ def day_end(day: Column | str, zone: str = "UTC") -> Column:
 def parse_day_key(key: Column | str) -> Column:
     """Date of a `yyyyMMdd` key; null for text that names no real date."""
     key = as_column(key)
-    ok = key.rlike(r"^\d{8}$")
+    ok = key.rlike(r"\A\d{8}\z")
     y = F.substring(key, 1, 4).cast("int")
     m = F.substring(key, 5, 2).cast("int")
     d = F.substring(key, 7, 2).cast("int")

@@ -1,5 +1,8 @@
-"""Ready-made replication runs. Each writes a keyed store into a fresh workspace folder under
-the session's shared scratch root and returns the resulting table read back from disk.
+"""Ready-made replication runs. Each returns the resulting table read back from disk.
+
+Runs with a `table` argument (`tables`, where there are several) keep their keyed store at
+that location and continue it the next time. Without one, and in all other jobs, the store
+goes to a fresh workspace folder under the session's shared scratch root.
 
 Jobs that continue an existing table first adopt the given change table and run log into
 the workspace (`tidemark.plans.sync.adopt`), which also rebuilds the current table from the
@@ -8,6 +11,7 @@ finished commits, then run on top of it.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +40,8 @@ from tidemark.spec import TableSpec, commit_id_of, instant, load_specs
 SOURCE_TABLES = {"user_contact": "contact_versions", "app_summary": "app_versions"}
 
 
-def _store(spark: SparkSession, spec: TableSpec, label: str) -> KeyedStore:
-    return KeyedStore(spark, new_workspace(spark, label), spec)
+def _store(spark: SparkSession, spec: TableSpec, label: str, table: str | None = None) -> KeyedStore:
+    return KeyedStore(spark, table.rstrip("/") if table else new_workspace(spark, label), spec)
 
 
 def _source_docs(spark: SparkSession, folder: str, spec: TableSpec, cutoff) -> DataFrame:
@@ -47,11 +51,15 @@ def _source_docs(spark: SparkSession, folder: str, spec: TableSpec, cutoff) -> D
     return collection_at(read_table(spark, folder, source), cutoff, spec.key_column, spec_fields(spec))
 
 
-def adopted_contacts(spark: SparkSession, folder: str, label: str, as_found: bool = False) -> KeyedStore:
-    """A fresh contact store holding the given change table and run log (finished commits
-    only, unless `as_found`)."""
+def adopted_contacts(
+    spark: SparkSession, folder: str, label: str, as_found: bool = False, table: str | None = None
+) -> KeyedStore:
+    """A contact store holding the given change table and run log (finished commits only,
+    unless `as_found`). A store that `table` already holds is continued as it is."""
     spec = spec_named(spark, folder, CONTACT_SPEC)
-    store = _store(spark, spec, label)
+    store = _store(spark, spec, label, table)
+    if table and store.exists():
+        return store
     history, log = history_tables(spark, folder)
     runs.adopt(store, history, log, as_found)
     return store
@@ -66,11 +74,12 @@ def sync_full(
     spec_name: str = CONTACT_SPEC,
     cutoff: str = DEFAULT_CUTOFF,
     commit: str = DEFAULT_COMMIT,
+    table: str | None = None,
 ) -> DataFrame:
     """Replace the keyed table of spec `spec_name` with every current document of its
     collection, normalized under the spec and stamped with one commit."""
     spec = spec_named(spark, folder, spec_name)
-    store = _store(spark, spec, f"sync-full-{spec_name}")
+    store = _store(spark, spec, f"sync-full-{spec_name}", table)
     runs.sync_full(store, _source_docs(spark, folder, spec, cutoff), cutoff, commit)
     return store.current()
 
@@ -100,10 +109,10 @@ def sync_full_apps_zoned(
 
 
 def sync_incremental_contacts(
-    spark: SparkSession, folder: str, now: str = DEFAULT_CUTOFF, commit: str = DEFAULT_COMMIT
+    spark: SparkSession, folder: str, now: str = DEFAULT_CUTOFF, commit: str = DEFAULT_COMMIT, table: str | None = None
 ) -> DataFrame:
     """Resume from the stored mark and upsert every contact changed since, up to `now`."""
-    store = adopted_contacts(spark, folder, "sync-incremental-contacts")
+    store = adopted_contacts(spark, folder, "sync-incremental-contacts", table=table)
     docs = _source_docs(spark, folder, store.spec, now)
     runs.sync_incremental(store, docs, now, commit)
     return store.current()
@@ -115,15 +124,37 @@ def sync_incremental_apps(
     first_cutoff: str = "2024-04-01 00:00:00",
     now: str = DEFAULT_CUTOFF,
     commit: str = DEFAULT_COMMIT,
+    spec_name: str = APP_SPEC,
 ) -> DataFrame:
     """Full-load the app table at `first_cutoff`, then upsert changes up to `now`."""
-    spec = spec_named(spark, folder, APP_SPEC)
+    spec = spec_named(spark, folder, spec_name)
     store = _store(spark, spec, "sync-incremental-apps")
     runs.sync_full(store, _source_docs(spark, folder, spec, first_cutoff), first_cutoff, commit_id_of(instant(first_cutoff)))
     runs.sync_incremental(store, _source_docs(spark, folder, spec, now), now, commit)
     return store.current()
 
 
+def sync_incremental_apps_zoned(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for the app table that keeps months and time text in its own zone."""
+    return sync_incremental_apps(spark, folder, spec_name=APP_SPEC_ZONED)
+
+
+def sync_new_fields_contacts(
+    spark: SparkSession,
+    folder: str,
+    fields: tuple[str, ...] = ("device", "tags"),
+    now: str = DEFAULT_CUTOFF,
+    commit: str = DEFAULT_COMMIT,
+) -> DataFrame:
+    """An increment from which on the table also keeps the given fields; rows not written
+    again hold null there."""
+    store = adopted_contacts(spark, folder, "sync-new-fields")
+    store.spec = replace(store.spec, table_columns=(*store.spec.table_columns, *fields))
+    runs.sync_incremental(store, _source_docs(spark, folder, store.spec, now), now, commit)
+    table = store.current()
+    return table.select(*[c for c in table.columns if c not in fields], *fields)
+
+
 def sync_incremental(
     spark: SparkSession, folder: str, now: str = DEFAULT_CUTOFF, commit: str = DEFAULT_COMMIT
 ) -> DataFrame:
@@ -180,6 +211,7 @@ def backfill_day_range(
     days: int = 10,
     now: str = DEFAULT_CUTOFF,
     first_commit: str = "20240701000001",
+    table: str | None = None,
 ) -> DataFrame:
     """Backfill consecutive days, one commit per day in day order.
 
@@ -187,7 +219,7 @@ def backfill_day_range(
     once and checkpointed to the shared checkpoint folder; each day filters that copy. A
     day whose commit already finished is skipped, so a rerun resumes where a stop left off.
     """
-    store = adopted_contacts(spark, folder, "backfill-day-range")
+    store = adopted_contacts(spark, folder, "backfill-day-range", table=table)
     spec = store.spec
     start = datetime.strptime(first_day, "%Y%m%d").replace(tzinfo=timezone.utc)
     span_end = start + timedelta(days=days)
@@ -199,7 +231,7 @@ def backfill_day_range(
 
 
 def backfill_days(store: KeyedStore, docs: DataFrame, start: datetime, days: int, first_commit: str) -> list:
-    runs_done = store.runs().where((F.col("event") == "finish") & (F.col("table_name") == store.spec.table_name))
+    runs_done = store.all_runs().where((F.col("event") == "finish") & (F.col("table_name") == store.spec.table_name))
     finished = set(collect_values(runs_done, "commit_time"))
     results = []
     for i in range(days):
@@ -254,8 +286,7 @@ def run_spec(spark: SparkSession, folder: str, spec: TableSpec, mode: str, now,
     if mode == "1":
         return runs.sync_incremental(store, _source_docs(spark, folder, spec, now), now, commit)
     if mode == "2":
-        fin = store.runs().where((F.col("event") == "finish") & (F.col("table_name") == spec.table_name))
-        return fin.agg(F.max("commit_time")).first()[0]
+        return store.last_finished()
     raise ValueError(f"unknown mode {mode!r}; expected '0', '1' or '2'")
 
 
@@ -266,9 +297,11 @@ def sync_entry_point(
     spec_names: tuple[str, ...] | None = None,
     now: str = DEFAULT_CUTOFF,
     commit: str = DEFAULT_COMMIT,
+    tables: str | None = None,
 ) -> DataFrame:
     """Dispatch a run for every spec of the specs table (or the named ones) and report, per
-    spec, the commit, rows written and recorded mark, read back from each run log."""
+    spec, the commit, rows written and recorded mark, read back from each run log. In mode
+    '2' this is the latest commit. Each spec's table lies in its own folder of `tables`."""
     if mode not in ("0", "1", "2"):
         raise ValueError(f"unknown mode {mode!r}; expected '0', '1' or '2'")
     specs = load_specs(read_table(spark, folder, "sync_specs"))
@@ -279,9 +312,11 @@ def sync_entry_point(
     reports = []
     for name in names:
         spec = specs[name]
-        store = _store(spark, spec, f"entry-{name}")
-        run_spec(spark, folder, spec, mode, now, commit, store)
-        fin = store.runs().where((F.col("event") == "finish") & (F.col("commit_time") == commit))
+        store = _store(spark, spec, f"entry-{name}", tables and f"{tables.rstrip('/')}/{name}")
+        latest = run_spec(spark, folder, spec, mode, now, commit, store) if mode == "2" else None
+        if mode != "2":
+            run_spec(spark, folder, spec, mode, now, commit, store)
+        fin = store.all_runs().where((F.col("event") == "finish") & (F.col("commit_time") == (latest or commit)))
         reports.append(
             fin.select(
                 F.lit(name).alias("spec_name"),
@@ -296,6 +331,29 @@ def sync_entry_point(
     return out
 
 
+NIGHTS = (("0", "2024-05-01 00:00:00"), ("1", "2024-06-01 00:00:00"), ("1", "2024-07-01 00:00:00"), ("2", "2024-07-01 00:00:00"))
+
+
+def run_nightly_syncs(
+    spark: SparkSession, folder: str, nights: tuple[tuple[str, str], ...] = NIGHTS, tables: str | None = None
+) -> DataFrame:
+    """Replicate every spec once per night, each a (mode, cutoff), into tables that persist:
+    every run knows only the location and continues what the last one left there. Reports per
+    spec and run what was written, and the table's commit, size and mark afterwards."""
+    at = (tables or new_workspace(spark, "nightly")).rstrip("/")
+    specs = load_specs(read_table(spark, folder, "sync_specs"))
+    reports = []
+    for run, (mode, cutoff) in enumerate(nights, 1):
+        for name in sorted(specs):
+            store = _store(spark, specs[name], name, f"{at}/{name}")
+            result = run_spec(spark, folder, specs[name], mode, cutoff, commit_id_of(instant(cutoff)), store)
+            written = 0 if mode == "2" else result.rows_written
+            total = store.current().count() if store.has_current() else 0
+            reports.append((name, run, mode, store.last_finished(), written, total, store.resume_mark()))
+    columns = "spec_name string, run int, mode string, commit_time string, rows_written long, rows_total long, mark timestamp"
+    return spark.createDataFrame(reports, columns)
+
+
 # ---- plain table writes ------------------------------------------------------------------
 
 

@@ -29,8 +29,9 @@ def filter_shape(n_keys: int, false_positive_rate: float) -> tuple[int, int]:
 
 
 def _positions(key, n_bits: int, n_hashes: int):
-    h1 = F.xxhash64(key)
-    h2 = F.hash(key).cast("long")
+    # Both hashes are reduced before they are added, so no sum can overflow.
+    h1 = F.pmod(F.xxhash64(key), F.lit(n_bits))
+    h2 = F.pmod(F.hash(key).cast("long"), F.lit(n_bits))
     return F.array(*[F.pmod(h1 + F.lit(i) * h2, F.lit(n_bits)) + F.lit(1) for i in range(n_hashes)])
 
 

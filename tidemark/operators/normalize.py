@@ -61,17 +61,20 @@ def format_time_columns(df: DataFrame, columns, zone: str = "UTC") -> DataFrame:
 
 
 def normalize_documents(df: DataFrame, spec: TableSpec, project: bool = True) -> DataFrame:
-    """Stored form of raw documents under `spec`: project, drop the tag, flatten, add dt, format."""
+    """Stored form of raw documents under `spec`: add dt, project, drop the tag, flatten, format.
+
+    The month is taken before the projection, so the partition column need not be kept."""
     docs = df.drop(*[c for c in CAPTURE_COLUMNS if c in df.columns])
-    if project:
-        docs = scan_projected(docs, spec.table_columns, spec.key_column)
-    docs = drop_class_column(docs)
-    docs = flatten_object_id(docs, spec.key_column)
     if spec.is_partition:
         src = spec.partition_by
         if src in docs.columns and isinstance(docs.schema[src].dataType, StringType):
             raise TypeError(f"partition column {src} must be an instant, not text")
         docs = derive_month_partition(docs, src, spec.zone)
+    if project:
+        listed = [*spec.table_columns, *["dt"] * (spec.is_partition and bool(spec.table_columns))]
+        docs = scan_projected(docs, listed, spec.key_column)
+    docs = drop_class_column(docs)
+    docs = flatten_object_id(docs, spec.key_column)
     return format_time_columns(docs, spec.time_columns, spec.zone)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-OID_RE = r"^[0-9a-f]{24}$"
+OID_RE = r"\A[0-9a-f]{24}\z"
 RULES = ("null_key", "bad_key", "null_update_time", "future_update_time", "replayed")
 
 

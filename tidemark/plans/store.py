@@ -5,6 +5,8 @@
 - `changes`: the rows each commit applied, partitioned by `_commit_time`, so reads of a
   commit range prune whole folders.
 - `runs`: the run log, one `start` and one `finish` row per commit, with the recorded mark.
+  It is only ever appended to. Trimming it, discarding an unfinished commit and expiring
+  history are records too, so no stop can lose it.
 
 A commit writes its batch to `changes` first (a dynamic overwrite of its own partition, so a
 retried commit replaces rather than duplicates), then rewrites only the `current` partitions
@@ -57,14 +59,16 @@ MAX_PARTITION_VALUES = 100_000
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for staging and checkpoints: the session's `spark.checkpoint.dir`.
 
-    When the session names none, a folder under the warehouse directory is set as the
-    checkpoint directory, so staging never lands on a machine-local temporary folder.
+    A local session that names none gets a folder under its warehouse directory; on a cluster
+    the setting is required, since only the user knows which folders are shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tidemark_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -181,17 +185,15 @@ class KeyedStore:
     # Schemas of the store's tables as last read, so a read does not list and sample every
     # partition folder again just to learn a schema; dropped whenever the table is written.
     _schemas: dict = field(default_factory=dict, repr=False, compare=False)
-    # Change rows taken over from an existing table and read in place (never copied): the
-    # store's change table is these rows plus the commits it writes itself.
-    inherited: DataFrame | None = field(default=None, repr=False, compare=False)
 
     def _read(self, path: str, partition_cols: tuple[str, ...]) -> DataFrame:
         known = self._schemas.get(path)
         if known is not None:
             return self.spark.read.schema(known).parquet(path)
-        df = read_partitioned(self.spark, path, partition_cols)
-        self._schemas[path] = df.schema
-        return df
+        found = self.spark.read.option("mergeSchema", "true").parquet(path).schema
+        text = [StructField(f.name, StringType()) if f.name in partition_cols else f for f in found.fields]
+        self._schemas[path] = StructType(text)
+        return self.spark.read.schema(self._schemas[path]).parquet(path)
 
     def forget_schema(self, path: str) -> None:
         self._schemas.pop(path, None)
@@ -220,47 +222,57 @@ class KeyedStore:
     def exists(self) -> bool:
         return path_exists(self.spark, self.runs_path)
 
-    def runs(self) -> DataFrame:
+    def _log(self) -> DataFrame:
         if not path_exists(self.spark, self.runs_path):
             return self.spark.createDataFrame([], RUNS_SCHEMA)
         return self.spark.read.schema(RUNS_SCHEMA).parquet(self.runs_path)
 
-    def own_changes(self) -> DataFrame | None:
-        """Change rows written by this store, or None before its first commit."""
-        if not has_data(self.spark, self.changes_path):
-            return None
-        return lineage_first(self._read(self.changes_path, ("_commit_time", "dt")))
+    def all_runs(self) -> DataFrame:
+        """Start and finish records of every commit not discarded, trimmed ones included."""
+        log = self._log()
+        gone = log.where(F.col("event") == "discard").groupBy("commit_time").agg(F.max("logged_at").alias("gone_at"))
+        records = log.where(F.col("event").isin("start", "finish")).join(gone, "commit_time", "left")
+        live = records.where(F.col("gone_at").isNull() | (F.col("logged_at") > F.col("gone_at")))
+        return live.select(*[f.name for f in RUNS_SCHEMA.fields])
+
+    def _last_of(self, event: str) -> str | None:
+        return self._log().where(F.col("event") == event).agg(F.max("commit_time")).first()[0]
+
+    def runs(self) -> DataFrame:
+        """The run log since it was last trimmed."""
+        oldest = self._last_of("trim")
+        return self.all_runs().where(F.col("commit_time") >= oldest) if oldest else self.all_runs()
+
+    def oldest_readable(self) -> str | None:
+        """The oldest commit at which retention left the table readable; None before any."""
+        return self._last_of("expire")
+
+    def last_finished(self, mode: str | None = None) -> str | None:
+        """Greatest finished commit id, of runs of one mode if given."""
+        done = self.all_runs().where((F.col("event") == "finish") & (F.col("table_name") == self.spec.table_name))
+        return done.where(F.col("mode") == mode if mode else F.lit(True)).agg(F.max("commit_time")).first()[0]
 
     def changes(self) -> DataFrame:
-        """The whole change table: inherited rows plus the store's own commits."""
-        own = self.own_changes()
-        if self.inherited is None:
-            return own if own is not None else lineage_first(self._read(self.changes_path, ("_commit_time", "dt")))
-        return self.inherited if own is None else self.inherited.unionByName(own)
-
-    def materialize_changes(self) -> None:
-        """Write inherited rows into the store's own change table, for rewrites such as
-        retention that must replace them. Goes through a staging folder when the store
-        already has commits of its own, since those are read while being replaced."""
-        if self.inherited is None:
-            return
-        rows = self.changes()
-        if self.own_changes() is None:
-            self.write_changes(rows, replace_all=True)
-        else:
-            stage = self.staging_path("changes")
-            rows.write.partitionBy("_commit_time").parquet(stage)
-            staged = read_partitioned(self.spark, stage, ("_commit_time", "dt"))
-            self.write_changes(lineage_first(staged), replace_all=True)
-            remove_own_folder(self.spark, stage)
-        self.inherited = None
+        """The whole change table, unfinished commits included."""
+        return lineage_first(self._read(self.changes_path, ("_commit_time", "dt")))
 
     def current(self) -> DataFrame:
         df = self._read(self.current_path, self.partition_cols)
         return lineage_first(df)
 
     def finished_changes(self) -> DataFrame:
-        return hist.finished_rows(self.changes(), self.runs(), self.spec.table_name)
+        """Rows of finished commits since the latest finished full load, which replaces all
+        that came before it."""
+        rows = hist.finished_rows(self.changes(), self.all_runs(), self.spec.table_name)
+        full = self.last_finished("full")
+        return rows.where(F.col("_commit_time") >= full) if full else rows
+
+    def read_as_of(self, commit: str) -> DataFrame:
+        """The table as it stood at a commit; raises for one that retention no longer keeps."""
+        oldest = self.oldest_readable()
+        if oldest and commit < oldest:
+            raise ValueError(f"commit {commit} is older than the oldest retained commit {oldest}")
+        return hist.latest_row_per_key(self.finished_changes().where(F.col("_commit_time") <= commit))
 
     def resume_mark(self) -> datetime | None:
         """Mark in force: the recorded mark of the latest finished run, or, for a run log
@@ -273,7 +285,7 @@ class KeyedStore:
             return None
         if last[0]["mark"] is not None:
             return collected_instant(last[0]["mark"])
-        if self.inherited is None and not has_data(self.spark, self.changes_path):
+        if not has_data(self.spark, self.changes_path):
             return None
         row = hist.high_water_mark(
             self.changes(), self.runs(), self.spec.table_name, self.spec.increment_by, self.spec.zone
@@ -289,16 +301,9 @@ class KeyedStore:
         )
         self.spark.createDataFrame([row], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(self.runs_path)
 
-    def replace_runs(self, runs: DataFrame) -> None:
-        """Rewrite the run log (it is small) through a staging copy, since the new rows are
-        usually computed from the log itself; a store without a log yet is written directly."""
-        if not path_exists(self.spark, self.runs_path):
-            runs.select(*[f.name for f in RUNS_SCHEMA.fields]).coalesce(1).write.parquet(self.runs_path)
-            return
-        stage = self.staging_path("runs")
-        runs.select(*[f.name for f in RUNS_SCHEMA.fields]).coalesce(1).write.parquet(stage)
-        self.spark.read.schema(RUNS_SCHEMA).parquet(stage).coalesce(1).write.mode("overwrite").parquet(self.runs_path)
-        remove_own_folder(self.spark, stage)
+    def import_runs(self, runs: DataFrame) -> None:
+        """Add records of another run log."""
+        runs.select(*[f.name for f in RUNS_SCHEMA.fields]).coalesce(1).write.mode("append").parquet(self.runs_path)
 
     def write_changes(self, rows: DataFrame, replace_all: bool = False) -> None:
         """Write commit rows under their `_commit_time` partition; `replace_all` starts a new
@@ -307,7 +312,6 @@ class KeyedStore:
         w = rows.write.partitionBy("_commit_time")
         if replace_all:
             w.mode("overwrite").parquet(self.changes_path)
-            self.inherited = None
         else:
             w.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.changes_path)
 
@@ -357,6 +361,13 @@ def register_table(spark: SparkSession, spec: TableSpec, path: str, schema: Stru
             f"CREATE TABLE {name} ({cols}, `dt` string) USING parquet PARTITIONED BY (`dt`) LOCATION '{path}'"
         )
         spark.catalog.recoverPartitions(name)
+        # Folders of emptied months stay behind and would be listed as partitions.
+        filled = {"__HIVE_DEFAULT_PARTITION__" if v is None else v for v in collect_values(spark.table(name), "dt")}
+        for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
+            value = row[0].removeprefix("dt=")
+            if value not in filled:
+                month = "NULL" if value == "__HIVE_DEFAULT_PARTITION__" else f"'{value}'"
+                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (dt = {month})")
     else:
         spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{path}'")
     spark.catalog.refreshTable(name)

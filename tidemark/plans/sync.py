@@ -22,6 +22,7 @@ from tidemark.plans.store import (
     KeyedStore,
     clear_partitions,
     collect_values,
+    has_data,
     in_values,
     keyed_layout,
     remove_own_folder,
@@ -59,20 +60,38 @@ def _is_empty_extract(docs: DataFrame) -> bool:
     return len(docs.columns) == 0
 
 
+def check_next_commit(store: KeyedStore, commit: str) -> None:
+    """Commit ids order the history, so each must exceed the last finished one."""
+    check_commit_id(commit)
+    last = store.last_finished() if store.exists() else None
+    if last is not None and commit <= last:
+        raise ValueError(f"commit {commit} does not exceed the last finished commit {last}")
+
+
+def check_types(stored: DataFrame, batch: DataFrame) -> None:
+    """Raises if a field of the batch has another type than in the table."""
+    known = {f.name: f.dataType for f in stored.schema.fields}
+    for f in batch.schema.fields:
+        if f.name in known and known[f.name] != f.dataType:
+            raise TypeError(f"{f.name} is {f.dataType.simpleString()}, in the table {known[f.name].simpleString()}")
+
+
 def sync_full(store: KeyedStore, docs: DataFrame, cutoff, commit: str) -> RunResult:
-    """Replace the table, its change history and start a new commit from every document.
+    """Replace the table and its change history with one commit of every document.
 
-    The batch is normalized once and written as the new change table; the current table is
-    then written from that commit's rows, so the source is read a single time.
+    The batch is normalized once and written to the change table; the current table is then
+    written from that commit's rows, so the source is read a single time. Earlier commits are
+    dropped only after the finish record: until then `recover` brings the old table back, and
+    from then on the new commit counts as the start of the history.
     """
-    check_commit_id(commit)
+    check_next_commit(store, commit)
     spec = store.spec
     store.append_run(commit, "full", "start", None, instant(cutoff))
     if _is_empty_extract(docs):
         docs = store.spark.createDataFrame([], f"{spec.key_column} string")
     observed, obs = _observed(docs, spec, f"full_{commit}_{id(store)}")
     batch = stamp_lineage(normalize_documents(observed, spec), commit, spec)
-    store.write_changes(batch, replace_all=True)
+    store.write_changes(batch)
     m = obs.get
     if int(m.get("n") or 0) > 0:
         store.write_current(store.changes().where(F.col("_commit_time") == commit))
@@ -80,6 +99,9 @@ def sync_full(store: KeyedStore, docs: DataFrame, cutoff, commit: str) -> RunRes
         store.write_current(store.spark.createDataFrame([], batch.schema))
     mark = _cap(m.get("mark"), cutoff)
     store.append_run(commit, "full", "finish", None, instant(cutoff), mark, int(m.get("n") or 0))
+    if int(m.get("n") or 0) > 0:
+        older = [c for c in collect_values(store.changes(), "_commit_time") if c != commit]
+        clear_partitions(store.spark, store.changes_path, _changes_schema(store), "_commit_time", older)
     store.register()
     return RunResult(commit, "full", int(m.get("n") or 0), mark)
 
@@ -98,17 +120,21 @@ def merge_commit(
 
     The batch goes to the change table first. An empty batch stops there: no run records,
     no table change, the mark stays. Otherwise only the current partitions that gain, lose
-    or change rows are rewritten, and partitions left without rows are emptied.
+    or change rows are rewritten, and partitions left without rows are emptied. Fields that the
+    table lacks are added to it, null in earlier rows; a field of another type raises an error
+    before anything is written.
 
     `removed_keys` (one column named like the key) lists keys to take out of the table in
     the same commit, for sources that report hard deletes; without it keys never go.
     """
-    check_commit_id(commit)
+    check_next_commit(store, commit)
     spec = store.spec
     if _is_empty_extract(docs):
         return RunResult(commit, mode, 0, store.resume_mark(), skipped=True)
     observed, obs = _observed(docs, spec, f"{mode}_{commit}_{id(store)}")
     batch = stamp_lineage(normalize_documents(observed, spec), commit, spec)
+    if store.has_current():
+        check_types(store.current(), batch)
     store.write_changes(batch)
     m = obs.get
     n = int(m.get("n") or 0)
@@ -145,7 +171,7 @@ def _merge_partitioned(store: KeyedStore, written: DataFrame, removed: DataFrame
     old_dts = collect_values(current.select(key, "dt").join(batch_keys, key, "left_semi"), "dt")
     touched = sorted(set(old_dts) | set(collect_values(written, "dt")), key=lambda v: (v is None, v))
     survivors = current.where(in_values("dt", touched)).join(batch_keys, key, "left_anti")
-    new_rows = survivors.unionByName(written)
+    new_rows = lineage_first(survivors.unionByName(written, allowMissingColumns=True))
     obs = Observation(f"touched_{id(new_rows)}")
     observed = new_rows.observe(
         obs,
@@ -155,6 +181,7 @@ def _merge_partitioned(store: KeyedStore, written: DataFrame, removed: DataFrame
     keyed_layout(observed, key, "dt").mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "dt"
     ).parquet(store.current_path)
+    store.forget_schema(store.current_path)
     m = obs.get
     present = set(m.get("dts") or [])
     if m.get("has_null"):
@@ -169,6 +196,8 @@ def _merge_whole(store: KeyedStore, written: DataFrame, removed: DataFrame | Non
     current = store.current()
     if removed is not None:
         current = current.join(removed.select(key), key, "left_anti")
+    added = [f for f in written.schema.fields if f.name not in current.columns]
+    current = current.withColumns({f.name: F.lit(None).cast(f.dataType) for f in added}) if added else current
     merged = upsert_by_key(current, written, key)
     stage = store.staging_path("current")
     keyed_layout(merged, key).parquet(stage)
@@ -217,21 +246,20 @@ def _has_finished(store: KeyedStore) -> bool:
 def adopt(store: KeyedStore, history: DataFrame, run_log: DataFrame, as_found: bool = False) -> None:
     """Take over an existing change table and run log, then rebuild the current table.
 
-    By default only finished commits are taken, read in place rather than copied (the store
-    writes its own commits beside them), and the finish record of the latest one gets its
-    high-water mark, computed once here so later runs read it from the log. With `as_found`
-    everything is copied as it is, unfinished commits included, for `recover`.
+    By default only finished commits are copied, and the finish record of the latest one gets
+    its high-water mark, computed once here so later runs read it from the log. With
+    `as_found` everything is copied as it is, unfinished commits included, for `recover`.
     """
     table = store.spec.table_name
     log = run_log.where(F.col("table_name") == table)
     if as_found:
         store.write_changes(history, replace_all=True)
-        store.replace_runs(
+        store.import_runs(
             log.select(*LOG_COLUMNS, F.lit(None).cast("timestamp").alias("mark"), F.lit(None).cast("bigint").alias("n_rows"))
         )
         recover(store)
         return
-    store.inherited = lineage_first(hist.finished_rows(history, run_log, table))
+    store.write_changes(lineage_first(hist.finished_rows(history, run_log, table)), replace_all=True)
     mark = hist.high_water_mark(store.changes(), log, table, store.spec.increment_by, store.spec.zone).select(
         F.col("commit_time").alias("_c"), F.col("mark").alias("_mark"), F.lit("finish").alias("_e")
     )
@@ -240,7 +268,7 @@ def adopt(store: KeyedStore, history: DataFrame, run_log: DataFrame, as_found: b
     with_mark = runs.join(
         F.broadcast(mark), (runs["commit_time"] == mark["_c"]) & (runs["event"] == mark["_e"]), "left"
     ).select(*LOG_COLUMNS, F.col("_mark").alias("mark"), F.lit(None).cast("bigint").alias("n_rows"))
-    store.replace_runs(with_mark)
+    store.import_runs(with_mark)
     store.write_current(hist.latest_row_per_key(store.finished_changes()))
     store.register()
 
@@ -250,17 +278,15 @@ def recover(store: KeyedStore) -> list[str]:
 
     Returns the discarded commit ids. Running it again changes nothing.
     """
-    table = store.spec.table_name
-    runs = store.runs()
-    finished = set(
-        collect_values(runs.where((F.col("table_name") == table) & (F.col("event") == "finish")), "commit_time")
-    )
-    in_changes = collect_values(store.changes(), "_commit_time")
-    logged = set(collect_values(runs.where(F.col("table_name") == table), "commit_time"))
-    unfinished = sorted((set(in_changes) | logged) - finished)
-    if unfinished:
-        clear_partitions(store.spark, store.changes_path, _changes_schema(store), "_commit_time", unfinished)
-        store.replace_runs(runs.where(~F.col("commit_time").isin(unfinished) | (F.col("table_name") != table)))
+    runs = store.all_runs().where(F.col("table_name") == store.spec.table_name)
+    finished = set(collect_values(runs.where(F.col("event") == "finish"), "commit_time"))
+    in_changes = set(collect_values(store.changes(), "_commit_time")) if has_data(store.spark, store.changes_path) else set()
+    unfinished = sorted((in_changes | set(collect_values(runs, "commit_time"))) - finished)
+    clear_partitions(store.spark, store.changes_path, _changes_schema(store) if in_changes else None, "_commit_time", sorted(in_changes - finished))
+    for commit in unfinished:
+        store.append_run(commit, "recover", "discard")
+    if not in_changes & finished:
+        return unfinished
     current = hist.latest_row_per_key(store.finished_changes())
     store.write_current(current)
     store.register()
@@ -278,20 +304,15 @@ def expire_history(store: KeyedStore, keep_commits: int = 3) -> str | None:
     A row at commit c survives if c >= r0, or if c is its key's greatest finished commit at
     or before r0. Only partitions older than r0 are rewritten; unfinished commits go.
     """
-    table = store.spec.table_name
-    runs = store.runs()
-    finished = sorted(
-        collect_values(runs.where((F.col("table_name") == table) & (F.col("event") == "finish")), "commit_time"),
-        reverse=True,
-    )
-    if len(finished) >= keep_commits:
-        store.materialize_changes()
+    runs = store.all_runs().where((F.col("table_name") == store.spec.table_name) & (F.col("event") == "finish"))
+    finished = sorted(collect_values(runs, "commit_time"), reverse=True)
     in_changes = set(collect_values(store.changes(), "_commit_time"))
     unfinished = sorted(in_changes - set(finished))
     if len(finished) < keep_commits:
         clear_partitions(store.spark, store.changes_path, _changes_schema(store), "_commit_time", unfinished)
         return None
     r0 = finished[keep_commits - 1]
+    store.append_run(r0, "retention", "expire")
     older_commits = sorted(c for c in in_changes if c < r0 and c in set(finished))
     if not older_commits:
         clear_partitions(store.spark, store.changes_path, _changes_schema(store), "_commit_time", unfinished)
@@ -310,12 +331,11 @@ def expire_history(store: KeyedStore, keep_commits: int = 3) -> str | None:
 
 
 def trim_runs(store: KeyedStore, keep: int = 5, above: int = 8) -> None:
-    """Cut the run log to the newest `keep` commits of each table once it holds more than
-    `above`; a log within the limit is left as it is."""
-    runs = store.runs()
-    if len(collect_values(runs, "commit_time")) <= above:
-        return
-    store.replace_runs(trim_log(runs, keep, above))
+    """Cut the run log to the newest `keep` commits once it holds more than `above`; a log
+    within the limit is left as it is. The store still knows which older commits finished."""
+    commits = sorted(collect_values(store.runs(), "commit_time"), reverse=True)
+    if len(commits) > above:
+        store.append_run(commits[keep - 1], "retention", "trim")
 
 
 def trim_log(runs: DataFrame, keep: int = 5, above: int = 8) -> DataFrame:

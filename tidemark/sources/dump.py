@@ -44,7 +44,15 @@ def _kind(v: Column, field: str, *inner: str) -> Column:
 def parsed_lines(dump: DataFrame, body: str = "body") -> DataFrame:
     """The dump with `_doc`, the trimmed line parsed as a VARIANT (null if not valid JSON)."""
     text = F.regexp_replace(F.col(body), EDGE_SPACE, "")
-    return dump.withColumn("_text", text).withColumn("_doc", F.try_parse_json(F.col("_text")))
+    return dump.withColumn("_text", text).withColumn("_doc", single_document(F.col("_text")))
+
+
+def single_document(text: Column) -> Column:
+    """The text as a VARIANT, null unless it is exactly one JSON value. The parser alone stops
+    after the first value; only one complete value fits both into a list and into a field."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    return F.when(listed.isNotNull(), F.try_variant_get(field, "$.d", "variant"))
 
 
 def is_object(v: Column) -> Column:
@@ -124,8 +132,9 @@ def quarantine(dump: DataFrame) -> DataFrame:
     return lines.select("line_id", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def value_type(v: Column) -> Column:
-    """Category of a JSON value, reading extended-JSON wrappers as the type they stand for."""
+def value_type(v: Column, text: Column) -> Column:
+    """Category of a JSON value, reading extended-JSON wrappers as the type they stand for.
+    `text` is the value as written, which alone tells `1.0` from `1`."""
     kind = F.schema_of_variant(v)
     wrapper = (
         F.when(kind.startswith("OBJECT<`$oid`"), F.lit("objectid"))
@@ -137,6 +146,8 @@ def value_type(v: Column) -> Column:
     return (
         F.when(kind.startswith("OBJECT"), F.coalesce(wrapper, F.lit("struct")))
         .when(kind.startswith("ARRAY"), F.lit("array"))
+        .when(kind.isin(*INTEGER_TYPES, "DOUBLE", "FLOAT") & text.rlike("[.eE]"), F.lit("double"))
+        .when(kind.startswith("DECIMAL") & text.rlike("[.eE]"), F.lit("double"))
         .when(kind.isin(*INTEGER_TYPES), F.lit("bigint"))
         .when(kind.startswith("DECIMAL") & kind.endswith(",0)"), F.lit("bigint"))
         .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.lit("double"))
@@ -156,8 +167,10 @@ def infer_fields(dump: DataFrame, group: str = "coll") -> DataFrame:
     as small as the set of document shapes."""
     docs = parsed_lines(dump).where(is_object(F.col("_doc")))
     as_map = F.try_variant_get(F.col("_doc"), "$", "map<string,variant>")
-    fields = docs.select(group, F.explode(as_map).alias("field", "_value"))
+    as_text = F.from_json("_text", "map<string,string>").alias("_texts")
+    fields = docs.select(group, as_text, F.explode(as_map).alias("field", "_value"))
+    kind = value_type(F.col("_value"), F.coalesce(F.try_element_at("_texts", F.col("field")), F.lit("")))
     return (
-        fields.groupBy(group, "field", value_type(F.col("_value")).alias("type"))
+        fields.groupBy(group, "field", kind.alias("type"))
         .agg(F.count(F.lit(1)).alias("n_docs"))
     )

@@ -13,7 +13,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 
-COMMIT_ID_RE = re.compile(r"^\d{14}$")
+COMMIT_ID_RE = re.compile(r"\d{14}")
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ def next_day(d: date) -> date:
 
 
 def check_commit_id(commit: str) -> str:
-    if not COMMIT_ID_RE.match(commit or ""):
+    if not COMMIT_ID_RE.fullmatch(commit or ""):
         raise ValueError(f"commit id must be 14 digits yyyyMMddHHmmss: {commit!r}")
     return commit
 
