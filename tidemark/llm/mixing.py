@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import read_table, stored, word_count
 
 # Documents per bin of keys; a source has as many bins as its documents need.
-BIN_ROWS = 50_000
+BIN_ROWS = 2_000
 
 
 def letter_share(text: Column) -> Column:
