@@ -116,16 +116,19 @@ def text_key(text: Column) -> Column:
 def matches(signed: DataFrame) -> DataFrame:
     """Similar pairs (leader, node) that connect all similar texts."""
     texts = signed.select("node", "shingles")
-    buckets = signed.select("node", "spare", F.explode("bands").alias("bucket")).dropDuplicates(["bucket", "node"])
+    buckets = signed.select("node", "spare", F.explode("bands").alias("bucket"))
     both = F.size(F.array_intersect("a", "b"))
     similar = both >= SIMILAR * (F.size("a") + F.size("b") - both)
     links = signed.select(F.col("node").alias("leader"), "node").limit(0)
     for turn in range(TURNS):
-        leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-        members = stored(buckets.join(leaders.drop("n"), "bucket").where("node <> leader"), "bucket-members")
+        leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
+        leaders = leaders.where("leader <> last").drop("last")
+        members = stored(buckets.join(leaders, "bucket").where("node <> leader"), "bucket-members")
         pairs = members.select("leader", "node").distinct()
-        needed = pairs.select("node").union(pairs.select("leader")).distinct()
-        sides = stored(texts.join(needed, "node", "left_semi").dropDuplicates(["node"]), "compared-texts")
+        if turn == 0:
+            # Later comparisons are among the same texts.
+            needed = pairs.select("node").union(pairs.select("leader")).distinct()
+            sides = stored(texts.join(needed, "node", "left_semi").dropDuplicates(["node"]), "compared-texts")
         shown = pairs.join(sides.select("node", F.col("shingles").alias("b")), "node").join(
             sides.select(F.col("node").alias("leader"), F.col("shingles").alias("a")), "leader"
         )
