@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import timefmt as tf
@@ -24,6 +24,7 @@ from tidemark.jobs.common import (
 from tidemark.operators import normalize as nz
 from tidemark.operators import dedup as dd
 from tidemark.operators import validate as vd
+from tidemark.plans.increments import changed_documents
 from tidemark.plans.store import new_workspace
 from tidemark.sources import collection as coll
 from tidemark.spec import TableSpec, parse_day_arg
@@ -48,6 +49,11 @@ def contacts_at(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF,
     return coll.collection_at(contact_versions(spark, folder), cutoff, columns=columns)
 
 
+def contacts_changed(spark: SparkSession, folder: str, changed: Column, cutoff: str, columns=None) -> DataFrame:
+    """Contact documents at `cutoff` that meet the condition `changed` on their change time."""
+    return changed_documents(contact_versions(spark, folder), cutoff, changed, columns=columns)
+
+
 def apps_at(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     return coll.collection_at(app_versions(spark, folder), cutoff)
 
@@ -79,8 +85,8 @@ def scan_increment_range(
     cutoff: str = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Contact documents whose change time lies in the closed range `[begin, end]`."""
-    docs = contacts_at(spark, folder, cutoff)
-    return coll.scan_increment_range(docs, "updateTime", begin, end).select(*CONTACT_FIELDS)
+    changed = coll.in_closed_range("updateTime", begin, end)
+    return contacts_changed(spark, folder, changed, cutoff).select(*CONTACT_FIELDS)
 
 
 def scan_increment_projected(
@@ -92,8 +98,8 @@ def scan_increment_projected(
     cutoff: str = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Range-filtered contact documents, then projected to the key and `columns`."""
-    docs = contacts_at(spark, folder, cutoff, columns)
-    return coll.scan_increment_projected(docs, "updateTime", begin, end, columns)
+    changed = coll.in_closed_range("updateTime", begin, end)
+    return coll.scan_projected(contacts_changed(spark, folder, changed, cutoff, columns), columns)
 
 
 def scan_day(
@@ -101,8 +107,7 @@ def scan_day(
 ) -> DataFrame:
     """Contact documents changed during one calendar day (half-open bounds)."""
     d = parse_day_arg(day)
-    docs = contacts_at(spark, folder, cutoff)
-    return docs.where(coll.in_day("updateTime", d, zone)).select(*CONTACT_FIELDS)
+    return contacts_changed(spark, folder, coll.in_day("updateTime", d, zone), cutoff).select(*CONTACT_FIELDS)
 
 
 def scan_day_slice(
@@ -116,8 +121,7 @@ def scan_day_slice(
 ) -> DataFrame:
     """Contact documents changed within an inclusive time-of-day slice of one day."""
     d = parse_day_arg(day)
-    docs = contacts_at(spark, folder, cutoff)
-    return docs.where(coll.in_day_slice("updateTime", d, start, end, zone)).select(*CONTACT_FIELDS)
+    return contacts_changed(spark, folder, coll.in_day_slice("updateTime", d, start, end, zone), cutoff).select(*CONTACT_FIELDS)
 
 
 def scan_previous_day(
@@ -125,8 +129,7 @@ def scan_previous_day(
 ) -> DataFrame:
     """Contact documents changed on the calendar day before `run_date`."""
     prev = date.fromisoformat(run_date) - timedelta(days=1)
-    docs = contacts_at(spark, folder, cutoff)
-    return docs.where(coll.in_day("updateTime", prev, zone)).select(*CONTACT_FIELDS)
+    return contacts_changed(spark, folder, coll.in_day("updateTime", prev, zone), cutoff).select(*CONTACT_FIELDS)
 
 
 def count_increment(
@@ -134,8 +137,8 @@ def count_increment(
 ) -> DataFrame:
     """Number of contact documents changed on one day, each document once."""
     d = parse_day_arg(day)
-    docs = contacts_at(spark, folder, cutoff, ())
-    n = docs.where(coll.in_day("updateTime", d, zone)).agg(F.count(F.lit(1)).alias("n_docs"))
+    docs = contacts_changed(spark, folder, coll.in_day("updateTime", d, zone), cutoff, ())
+    n = docs.agg(F.count(F.lit(1)).alias("n_docs"))
     return n.select(F.lit(day).alias("day"), "n_docs")
 
 
@@ -221,7 +224,8 @@ def extract_normalized(
 ) -> DataFrame:
     """Dry run: contacts changed in `[begin, end]`, normalized under the spec, not written."""
     spec = spec_named(spark, folder, CONTACT_SPEC)
-    docs = coll.scan_increment_range(contacts_at(spark, folder, cutoff, spec_fields(spec)), spec.increment_by, begin, end)
+    changed = coll.in_closed_range(spec.increment_by, begin, end)
+    docs = contacts_changed(spark, folder, changed, cutoff, spec_fields(spec))
     return nz.normalize_documents(docs, spec)
 
 

@@ -105,16 +105,17 @@ def missed_by_increment(spark: SparkSession, folder: str, cutoff: str = DEFAULT_
         .select(F.col("range_end").alias("_end"), F.col("commit_time").alias("_c"))
     )
     bounds = mark.join(last_end, mark["commit_time"] == last_end["_c"], "inner").select("mark", "_end").first()
-    docs = collection_at(contact_versions(spark, folder), cutoff, columns=())
+    versions = contact_versions(spark, folder)
     if bounds is None:
-        return docs.select(
+        return versions.select(
             F.col("_id").getField("oid").alias("_id"), "updateTime", "captured_at", F.lit(False).alias("in_table")
         ).limit(0)
     m, end = collected_instant(bounds["mark"]), collected_instant(bounds["_end"])
     below = F.col("updateTime").isNull()
     if m is not None:
         below = below | (F.col("updateTime") < F.lit(m))
-    late = docs.where((F.col("captured_at") > F.lit(end)) & below)
+    # A document captured late has its newest version there, so earlier ones need no comparison.
+    late = collection_at(versions.where(F.col("captured_at") > F.lit(end)), cutoff, columns=()).where(below)
     stored = hist.current_table(history, log, CONTACT_SPEC).select(F.col("_record_key").alias("_k"), F.lit(True).alias("_in"))
     out = late.select(F.col("_id").getField("oid").alias("_id"), "updateTime", "captured_at")
     joined = out.join(stored, out["_id"] == stored["_k"], "left")

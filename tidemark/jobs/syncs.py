@@ -14,9 +14,10 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.timefmt import day_begin
 from tidemark.jobs.common import (
     APP_SPEC,
     APP_SPEC_ZONED,
@@ -29,13 +30,14 @@ from tidemark.jobs.common import (
     spec_named,
 )
 from tidemark.plans import sync as runs
+from tidemark.plans.increments import candidate_versions
 from tidemark.plans.store import KeyedStore, collect_values, new_workspace
 from tidemark.plans.writes import write_overwrite as write_replacing
 from tidemark.plans.writes import write_overwrite_partitioned as write_replacing_partitioned
 from tidemark.jobs.documents import spec_fields
 from tidemark.operators.normalize import normalize_documents
-from tidemark.sources.collection import collection_at
-from tidemark.spec import TableSpec, commit_id_of, instant, load_specs
+from tidemark.sources.collection import collection_at, in_day
+from tidemark.spec import TableSpec, commit_id_of, instant, load_specs, parse_day_arg
 
 SOURCE_TABLES = {"user_contact": "contact_versions", "app_summary": "app_versions"}
 
@@ -44,11 +46,23 @@ def _store(spark: SparkSession, spec: TableSpec, label: str, table: str | None =
     return KeyedStore(spark, table.rstrip("/") if table else new_workspace(spark, label), spec)
 
 
-def _source_docs(spark: SparkSession, folder: str, spec: TableSpec, cutoff) -> DataFrame:
+def _source_docs(spark: SparkSession, folder: str, spec: TableSpec, cutoff, changed: Column | None = None) -> DataFrame:
+    """The source collection of `spec` at `cutoff`; given a condition on the change time, at
+    least the documents that meet it."""
     source = SOURCE_TABLES.get(spec.table_name)
     if source is None:
         raise KeyError(f"no source collection for table {spec.table_name!r}")
-    return collection_at(read_table(spark, folder, source), cutoff, spec.key_column, spec_fields(spec))
+    versions = read_table(spark, folder, source)
+    if changed is not None:
+        versions = candidate_versions(versions, cutoff, changed, spec.key_column)
+    return collection_at(versions, cutoff, spec.key_column, spec_fields(spec))
+
+
+def _docs_since_mark(spark: SparkSession, folder: str, store: KeyedStore, now) -> DataFrame:
+    """The documents that the next increment of `store` can need: all for a table without a mark."""
+    mark = store.resume_mark() if store.exists() else None
+    changed = None if mark is None else F.col(store.spec.increment_by) >= F.lit(instant(mark))
+    return _source_docs(spark, folder, store.spec, now, changed)
 
 
 def adopted_contacts(
@@ -113,8 +127,7 @@ def sync_incremental_contacts(
 ) -> DataFrame:
     """Resume from the stored mark and upsert every contact changed since, up to `now`."""
     store = adopted_contacts(spark, folder, "sync-incremental-contacts", table=table)
-    docs = _source_docs(spark, folder, store.spec, now)
-    runs.sync_incremental(store, docs, now, commit)
+    runs.sync_incremental(store, _docs_since_mark(spark, folder, store, now), now, commit)
     return store.current()
 
 
@@ -130,7 +143,7 @@ def sync_incremental_apps(
     spec = spec_named(spark, folder, spec_name)
     store = _store(spark, spec, "sync-incremental-apps")
     runs.sync_full(store, _source_docs(spark, folder, spec, first_cutoff), first_cutoff, commit_id_of(instant(first_cutoff)))
-    runs.sync_incremental(store, _source_docs(spark, folder, spec, now), now, commit)
+    runs.sync_incremental(store, _docs_since_mark(spark, folder, store, now), now, commit)
     return store.current()
 
 
@@ -150,7 +163,7 @@ def sync_new_fields_contacts(
     again hold null there."""
     store = adopted_contacts(spark, folder, "sync-new-fields")
     store.spec = replace(store.spec, table_columns=(*store.spec.table_columns, *fields))
-    runs.sync_incremental(store, _source_docs(spark, folder, store.spec, now), now, commit)
+    runs.sync_incremental(store, _docs_since_mark(spark, folder, store, now), now, commit)
     table = store.current()
     return table.select(*[c for c in table.columns if c not in fields], *fields)
 
@@ -176,8 +189,7 @@ def sync_empty_increment(
 ) -> DataFrame:
     """An increment whose range selects nothing: table, history and mark stay as they were."""
     store = adopted_contacts(spark, folder, "sync-empty-increment")
-    docs = _source_docs(spark, folder, store.spec, now)
-    runs.sync_incremental(store, docs, now, commit)
+    runs.sync_incremental(store, _docs_since_mark(spark, folder, store, now), now, commit)
     return store.current()
 
 
@@ -186,7 +198,8 @@ def sync_day_contacts(
 ) -> DataFrame:
     """Backfill one day's contact changes into the keyed table, leaving the mark alone."""
     store = adopted_contacts(spark, folder, "sync-day-contacts")
-    docs = _source_docs(spark, folder, store.spec, now)
+    changed = in_day(store.spec.increment_by, parse_day_arg(day), store.spec.zone)
+    docs = _source_docs(spark, folder, store.spec, now, changed)
     runs.sync_day(store, docs, day, commit)
     return store.current()
 
@@ -197,7 +210,8 @@ def skip_empty_batch(
     """A day backfill whose day selects no document: nothing is normalized or written, no
     run record is added, and the keyed contact table comes back as it was."""
     store = adopted_contacts(spark, folder, "skip-empty-batch")
-    docs = _source_docs(spark, folder, store.spec, now)
+    changed = in_day(store.spec.increment_by, parse_day_arg(day), store.spec.zone)
+    docs = _source_docs(spark, folder, store.spec, now, changed)
     result = runs.sync_day(store, docs, day, commit)
     if not result.skipped:
         raise RuntimeError(f"day {day} selected {result.rows_written} documents; expected none")
@@ -222,10 +236,9 @@ def backfill_day_range(
     store = adopted_contacts(spark, folder, "backfill-day-range", table=table)
     spec = store.spec
     start = datetime.strptime(first_day, "%Y%m%d").replace(tzinfo=timezone.utc)
-    span_end = start + timedelta(days=days)
-    docs = _source_docs(spark, folder, spec, now)
-    span = docs.where((F.col(spec.increment_by) >= F.lit(start)) & (F.col(spec.increment_by) < F.lit(span_end)))
-    span = span.checkpoint(eager=True)
+    first, changed_at = F.lit(start.date()), F.col(spec.increment_by)
+    changed = (changed_at >= day_begin(first, spec.zone)) & (changed_at < day_begin(F.date_add(first, days), spec.zone))
+    span = _source_docs(spark, folder, spec, now, changed).where(changed).checkpoint(eager=True)
     backfill_days(store, span, start, days, first_commit)
     return store.current()
 
@@ -284,7 +297,7 @@ def run_spec(spark: SparkSession, folder: str, spec: TableSpec, mode: str, now,
     if mode == "0":
         return runs.sync_full(store, _source_docs(spark, folder, spec, now), now, commit)
     if mode == "1":
-        return runs.sync_incremental(store, _source_docs(spark, folder, spec, now), now, commit)
+        return runs.sync_incremental(store, _docs_since_mark(spark, folder, store, now), now, commit)
     if mode == "2":
         return store.last_finished()
     raise ValueError(f"unknown mode {mode!r}; expected '0', '1' or '2'")

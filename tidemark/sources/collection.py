@@ -105,12 +105,3 @@ def in_day_slice(col: str, day: date, start: str, end: str, zone: str = "UTC") -
     lo = F.lit(f"{day.isoformat()} {start}")
     hi = F.lit(f"{day.isoformat()} {end}")
     return F.col(col).between(parse_stored_text(lo, zone), parse_stored_text(hi, zone))
-
-
-def scan_increment_range(docs: DataFrame, col: str, begin, end) -> DataFrame:
-    return docs.where(in_closed_range(col, begin, end))
-
-
-def scan_increment_projected(docs: DataFrame, col: str, begin, end, columns, key: str = "_id") -> DataFrame:
-    """Range filter first, projection second, so the filter column need not be kept."""
-    return scan_projected(docs.where(in_closed_range(col, begin, end)), columns, key)
