@@ -244,15 +244,16 @@ def backfill_day_range(
 
 
 def backfill_days(store: KeyedStore, docs: DataFrame, start: datetime, days: int, first_commit: str) -> list:
+    """One commit per day, after the last one that finished: days are taken in order, and one
+    before it without a commit had no documents."""
     runs_done = store.all_runs().where((F.col("event") == "finish") & (F.col("table_name") == store.spec.table_name))
     finished = set(collect_values(runs_done, "commit_time"))
+    commits = [f"{int(first_commit) + i:014d}" for i in range(days)]
+    begin = max((i + 1 for i, commit in enumerate(commits) if commit in finished), default=0)
     results = []
-    for i in range(days):
+    for i in range(begin, days):
         day = (start + timedelta(days=i)).strftime("%Y%m%d")
-        commit = f"{int(first_commit) + i:014d}"
-        if commit in finished:
-            continue
-        results.append(runs.sync_day(store, docs, day, commit))
+        results.append(runs.sync_day(store, docs, day, commits[i]))
     return results
 
 
