@@ -53,3 +53,14 @@ def test_hot_package_delete_one_ranks_before_the_shuffle(spark):
     plan = executed(picks)
     assert "WindowGroupLimit" in plan
     assert sorted(r["_id"] for r in picks.collect()) == ["d00000", "d00001", "d00003", "d00006", "d00009", "d00012"]
+
+
+def test_many_deletes_of_one_package_are_ranked_in_parts(spark):
+    # Made-up collection: every document has the same package.
+    docs = spark.range(6000).select(F.format_string("d%05d", "id").alias("_id"), F.lit("com.hot").alias("appPackageName")).repartition(8)
+    reqs = spark.range(1500).select(
+        F.col("id").alias("seq"), F.lit("delete_one").alias("op"), F.lit(None).cast("string").alias("match_id"), F.lit("com.hot").alias("match_package")
+    )
+    picks = mu.delete_one_picks(docs, reqs)
+    assert "_part" in executed(picks)
+    assert sorted(r["_id"] for r in picks.collect()) == [f"d{i:05d}" for i in range(1500)]

@@ -24,6 +24,7 @@ from tidemark.jobs.common import (
 from tidemark.operators import normalize as nz
 from tidemark.operators import dedup as dd
 from tidemark.operators import validate as vd
+from tidemark.operators.timeline import document_states
 from tidemark.plans.increments import changed_documents
 from tidemark.plans.store import new_workspace
 from tidemark.sources import collection as coll
@@ -312,3 +313,13 @@ def parse_timestamps(spark: SparkSession, folder: str, zone: str = "UTC") -> Dat
         *[tf.parse_stored_text(c, zone).alias(c) for c in ("createTime", "updateTime", "reportTime")],
     )
 
+
+# ---- states over time --------------------------------------------------------------------
+
+
+def build_contact_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of every contact with the time span in which it held, for questions about
+    any past instant."""
+    spec = spec_named(spark, folder, CONTACT_SPEC)
+    versions = contact_versions(spark, folder).select(*dict.fromkeys(["_id", *spec_fields(spec), "op", "captured_at"]))
+    return document_states(versions, spec)

@@ -290,6 +290,28 @@ def recover_interrupted_run(spark: SparkSession, folder: str) -> DataFrame:
     return store.current()
 
 
+def repair_contacts(
+    spark: SparkSession, folder: str, first_cutoff: str = "2024-04-01 00:00:00", now: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Load the contact table at `first_cutoff`, then repair what has drifted from the source
+    by `now` in one commit. Unlike an increment this also finds late, backdated and deleted
+    documents."""
+    spec = spec_named(spark, folder, CONTACT_SPEC)
+    store = _store(spark, spec, "repair-contacts")
+    runs.sync_full(store, _source_docs(spark, folder, spec, first_cutoff), first_cutoff, commit_id_of(instant(first_cutoff)))
+    runs.repair(store, _source_docs(spark, folder, spec, now), now, commit_id_of(instant(now)))
+    return store.current()
+
+
+def erase_owner_contacts(spark: SparkSession, folder: str, owner: int = 1) -> DataFrame:
+    """Erase every contact that ever belonged to `owner` from the contact table and its whole
+    history; returns the change table that is left."""
+    store = _store(spark, spec_named(spark, folder, CONTACT_SPEC), "erase-owner")
+    runs.adopt(store, *history_tables(spark, folder), unfinished=True)
+    runs.erase_keys(store, store.changes().where(F.col("userId") == owner))
+    return store.changes()
+
+
 # ---- dispatch ----------------------------------------------------------------------------
 
 

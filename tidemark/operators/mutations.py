@@ -150,14 +150,27 @@ def bulk_replace_one(target: DataFrame, requests: DataFrame, key: str = "_id", f
     return target.join(docs.select(key), key, "left_anti").unionByName(docs)
 
 
+def smallest_of_packages(docs: DataFrame, counts: DataFrame, key: str = "_id") -> DataFrame:
+    """For each package of `counts` (the package and a number `_r`), its `_r` documents with
+    the smallest keys.
+
+    Parts of a package are ranked first and what they leave is ranked again, so no task ranks
+    all documents of a package that a third of them share. The largest `_r` is a literal bound
+    of the ranks; up to 1,000 Spark applies it before the shuffle too.
+    """
+    most = counts.agg(F.max("_r")).first()[0] or 0
+    left = docs.join(counts, PACKAGE).withColumn("_part", F.pmod(F.xxhash64(key), F.lit(64)))
+    for groups in ([PACKAGE, "_part"], [PACKAGE]):
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(key))
+        left = left.withColumn("_rank", rank).where((F.col("_rank") <= int(most)) & (F.col("_rank") <= F.col("_r"))).drop("_rank")
+    return left.select(*docs.columns)
+
+
 def delete_one_picks(target: DataFrame, requests: DataFrame, key: str = "_id") -> DataFrame:
     """Keys removed by delete-one requests, judged on the collection before the call.
 
     For each match value used by r distinct requests, the r matching documents with the
-    smallest keys go. A key match has at most one document. For a package, the ranks come
-    from a window whose rank filter carries the largest r as a literal bound, which Spark
-    turns into a group limit applied before the shuffle: a package held by a third of all
-    documents sends at most that many rows per input partition across the network.
+    smallest keys go. A key match has at most one document.
     """
     reqs = distinct_requests(requests, "delete_one")
     by_id = _keys_present(target, key, reqs, "match_id").select(F.col("match_id").alias(key))
@@ -166,17 +179,7 @@ def delete_one_picks(target: DataFrame, requests: DataFrame, key: str = "_id") -
         .groupBy(F.col("match_package").alias(PACKAGE))
         .agg(F.count(F.lit(1)).alias("_r"))
     )
-    most = counts.agg(F.max("_r")).first()[0]
-    if not most:
-        return by_id
-    w = Window.partitionBy(PACKAGE).orderBy(F.col(key))
-    ranked = (
-        target.select(key, PACKAGE)
-        .join(counts, PACKAGE, "inner")
-        .withColumn("_rank", F.row_number().over(w))
-        .where((F.col("_rank") <= F.lit(int(most))) & (F.col("_rank") <= F.col("_r")))
-    )
-    return by_id.unionByName(ranked.select(key)).distinct()
+    return by_id.unionByName(smallest_of_packages(target.select(key, PACKAGE), counts, key).select(key)).distinct()
 
 
 def bulk_delete_one(target: DataFrame, requests: DataFrame, key: str = "_id") -> DataFrame:

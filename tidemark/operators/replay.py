@@ -27,11 +27,11 @@ from __future__ import annotations
 
 import sys
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.operators.mutations import MUTABLE_FIELDS, PACKAGE, distinct_requests
+from tidemark.operators.mutations import MUTABLE_FIELDS, PACKAGE, distinct_requests, smallest_of_packages
 
 # Code of this module runs inside Python tasks; pickle it by value so workers need not have
 # the package installed.
@@ -53,18 +53,8 @@ def reachable_documents(target: DataFrame, reqs: DataFrame, key: str = "_id") ->
         .groupBy(F.col("match_package").alias(PACKAGE))
         .agg(F.count(F.lit(1)).alias("_r"))
     )
-    most = counts.agg(F.max("_r")).first()[0]
-    if not most:
-        return by_key
-    w = Window.partitionBy(PACKAGE).orderBy(F.col(key))
-    prefix = (
-        target.join(named, key, "left_anti")
-        .join(counts, PACKAGE, "inner")
-        .withColumn("_rank", F.row_number().over(w))
-        .where((F.col("_rank") <= F.lit(int(most))) & (F.col("_rank") <= F.col("_r")))
-        .select(*target.columns)
-    )
-    return by_key.unionByName(prefix)
+    others = target.join(named, key, "left_anti").select(*target.columns)
+    return by_key.unionByName(smallest_of_packages(others, counts, key))
 
 
 def _entities_of_requests(reqs: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 - `current`: one row per key with lineage columns, partitioned by `dt` when the spec asks;
   this is the table registered in the catalog.
 - `changes`: the rows each commit applied, partitioned by `_commit_time`, so reads of a
-  commit range prune whole folders.
+  commit range prune whole folders. A row with a record key but without a key and data says
+  that the commit removed that key.
 - `runs`: the run log, one `start` and one `finish` row per commit, with the recorded mark.
   It is only ever appended to. Trimming it, discarding an unfinished commit and expiring
   history are records too, so no stop can lose it.
@@ -272,7 +273,20 @@ class KeyedStore:
         oldest = self.oldest_readable()
         if oldest and commit < oldest:
             raise ValueError(f"commit {commit} is older than the oldest retained commit {oldest}")
-        return hist.latest_row_per_key(self.finished_changes().where(F.col("_commit_time") <= commit))
+        return self.state_after(self.finished_changes().where(F.col("_commit_time") <= commit))
+
+    def state_after(self, changes: DataFrame) -> DataFrame:
+        """The table that the given rows of the change table leave."""
+        return hist.latest_row_per_key(changes).where(F.col(self.spec.key_column).isNotNull())
+
+    def changes_after(self, commit: str | None) -> DataFrame:
+        """The newest change of every key by a finished commit after `commit` (all, if None).
+        `is_deleted` marks removed keys, whose data columns are null."""
+        rows = self.finished_changes()
+        rows = hist.latest_row_per_key(rows.where(F.col("_commit_time") > commit) if commit else rows)
+        key, lineage = self.spec.key_column, list(LINEAGE_COLUMNS)
+        data = [c for c in rows.columns if c != key and c not in lineage]
+        return rows.select(*lineage, F.col(key).isNull().alias("is_deleted"), F.col("_record_key").alias(key), *data)
 
     def resume_mark(self) -> datetime | None:
         """Mark in force: the recorded mark of the latest finished run, or, for a run log

@@ -14,8 +14,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.merge import upsert_by_key
-from tidemark.operators.normalize import normalize_documents, stamp_lineage
+from tidemark.operators.merge import reconcile, upsert_by_key
+from tidemark.operators.normalize import DEFAULT_PARTITION_PATH, normalize_documents, stamp_lineage
 from tidemark.plans.store import (
     LOG_COLUMNS,
     lineage_first,
@@ -28,7 +28,7 @@ from tidemark.plans.store import (
     remove_own_folder,
 )
 from tidemark.sources import history as hist
-from tidemark.sources.collection import in_closed_range, in_day
+from tidemark.sources.collection import in_closed_range, in_day, key_text
 from tidemark.spec import check_commit_id, collected_instant, instant, parse_day_arg
 
 
@@ -125,7 +125,8 @@ def merge_commit(
     before anything is written.
 
     `removed_keys` (one column named like the key) lists keys to take out of the table in
-    the same commit, for sources that report hard deletes; without it keys never go.
+    the same commit, for sources that report hard deletes; without it keys never go. The
+    change table records each as a row without data.
     """
     check_next_commit(store, commit)
     spec = store.spec
@@ -135,17 +136,16 @@ def merge_commit(
     batch = stamp_lineage(normalize_documents(observed, spec), commit, spec)
     if store.has_current():
         check_types(store.current(), batch)
+    removing = removed_keys is not None and not removed_keys.isEmpty()
+    if removing:
+        batch = batch.unionByName(_removals(removed_keys, commit, spec), allowMissingColumns=True)
     store.write_changes(batch)
     m = obs.get
     n = int(m.get("n") or 0)
-    removing = removed_keys is not None and not removed_keys.isEmpty()
     if n == 0 and not removing:
         return RunResult(commit, mode, 0, store.resume_mark(), skipped=True)
     store.append_run(commit, mode, "start", instant(begin) if begin else None, instant(end))
-    if n > 0:
-        written = store.changes().where(F.col("_commit_time") == commit)
-    else:
-        written = store.spark.createDataFrame([], batch.schema)
+    written = store.changes().where((F.col("_commit_time") == commit) & F.col(spec.key_column).isNotNull())
     gone = removed_keys if removing else None
     if not store.has_current():
         if n > 0:
@@ -154,12 +154,20 @@ def merge_commit(
         _merge_partitioned(store, written, gone)
     else:
         _merge_whole(store, written, gone)
-    mark = carried_mark if mode == "day" else _cap(m.get("mark"), end)
+    mark = carried_mark if mode in ("day", "repair") else _cap(m.get("mark"), end)
     store.append_run(commit, mode, "finish", instant(begin) if begin else None, instant(end), mark, n)
     store.register()
     return RunResult(commit, mode, n, mark)
 
 
+def _removals(keys: DataFrame, commit: str, spec) -> DataFrame:
+    return keys.select(
+        F.lit(commit).alias("_commit_time"),
+        F.col(spec.key_column).cast("string").alias("_record_key"),
+        F.lit(DEFAULT_PARTITION_PATH if spec.is_partition else "").alias("_partition_path"),
+    )
+
+
 def _merge_partitioned(store: KeyedStore, written: DataFrame, removed: DataFrame | None = None) -> None:
     """Rewrite only touched months: the batch's months and the old months of batch keys
     (and of removed keys)."""
@@ -170,6 +178,8 @@ def _merge_partitioned(store: KeyedStore, written: DataFrame, removed: DataFrame
         batch_keys = batch_keys.unionByName(removed.select(key))
     old_dts = collect_values(current.select(key, "dt").join(batch_keys, key, "left_semi"), "dt")
     touched = sorted(set(old_dts) | set(collect_values(written, "dt")), key=lambda v: (v is None, v))
+    if not touched:
+        return
     survivors = current.where(in_values("dt", touched)).join(batch_keys, key, "left_anti")
     new_rows = lineage_first(survivors.unionByName(written, allowMissingColumns=True))
     obs = Observation(f"touched_{id(new_rows)}")
@@ -237,18 +247,59 @@ def sync_day(store: KeyedStore, docs: DataFrame, day: str, commit: str) -> RunRe
     return merge_commit(store, batch, commit, "day", begin, end, carried_mark=mark)
 
 
+def repair(store: KeyedStore, docs: DataFrame, now, commit: str) -> RunResult:
+    """Bring the table in line with `docs`, the whole collection at `now`, in one commit.
+
+    Documents that are missing or differ in any column are written and keys that the collection
+    lacks are removed; all other rows stay, lineage included. Change times decide nothing, so
+    the mark stays too. A table without differences gets no commit.
+    """
+    key = store.spec.key_column
+    differing = reconcile(store.current(), normalize_documents(docs, store.spec), key).select(key, "status").checkpoint()
+    wanted = differing.where("status <> 'extra'").select(F.col(key).alias("_differs"))
+    batch = docs.join(wanted, key_text(docs, key) == F.col("_differs"), "left_semi")
+    extra = differing.where("status = 'extra'").select(key)
+    return merge_commit(store, batch, commit, "repair", None, now, store.resume_mark(), extra)
+
+
+def erase_keys(store: KeyedStore, keys: DataFrame) -> None:
+    """Remove all rows of the given keys (`_record_key`) for good: from the current table and
+    from every commit of the change table, finished or not. Run records and the mark stay.
+
+    Only months and commits that hold such rows are rewritten. An erasure that was stopped is
+    completed by running it again with the same keys.
+    """
+    keys = keys.select("_record_key").distinct().checkpoint()
+    if store.has_current():
+        merge = _merge_partitioned if store.spec.is_partition else _merge_whole
+        merge(store, store.current().limit(0), keys.select(F.col("_record_key").alias(store.spec.key_column)))
+    changes = store.changes()
+    commits = collect_values(changes.join(keys, "_record_key", "left_semi"), "_commit_time")
+    if not commits:
+        return
+    obs = Observation(f"erase_{id(keys)}")
+    left = changes.where(in_values("_commit_time", commits)).join(keys, "_record_key", "left_anti")
+    store.write_changes(left.observe(obs, F.collect_set("_commit_time").alias("kept")))
+    emptied = sorted(set(commits) - set(obs.get.get("kept") or []))
+    clear_partitions(store.spark, store.changes_path, _changes_schema(store), "_commit_time", emptied)
+    store.register()
+
+
 def _has_finished(store: KeyedStore) -> bool:
     return store.exists() and bool(
         store.runs().where((F.col("event") == "finish") & (F.col("table_name") == store.spec.table_name)).limit(1).collect()
     )
 
 
-def adopt(store: KeyedStore, history: DataFrame, run_log: DataFrame, as_found: bool = False) -> None:
+def adopt(
+    store: KeyedStore, history: DataFrame, run_log: DataFrame, as_found: bool = False, unfinished: bool = False
+) -> None:
     """Take over an existing change table and run log, then rebuild the current table.
 
     By default only finished commits are copied, and the finish record of the latest one gets
     its high-water mark, computed once here so later runs read it from the log. With
     `as_found` everything is copied as it is, unfinished commits included, for `recover`.
+    `unfinished` keeps the rows and records of unfinished commits beside the others.
     """
     table = store.spec.table_name
     log = run_log.where(F.col("table_name") == table)
@@ -259,17 +310,18 @@ def adopt(store: KeyedStore, history: DataFrame, run_log: DataFrame, as_found: b
         )
         recover(store)
         return
-    store.write_changes(lineage_first(hist.finished_rows(history, run_log, table)), replace_all=True)
+    rows = history if unfinished else hist.finished_rows(history, run_log, table)
+    store.write_changes(lineage_first(rows), replace_all=True)
     mark = hist.high_water_mark(store.changes(), log, table, store.spec.increment_by, store.spec.zone).select(
         F.col("commit_time").alias("_c"), F.col("mark").alias("_mark"), F.lit("finish").alias("_e")
     )
     finished = log.where(F.col("event") == "finish").select("commit_time").distinct()
-    runs = log.join(finished, "commit_time", "left_semi")
+    runs = log if unfinished else log.join(finished, "commit_time", "left_semi")
     with_mark = runs.join(
         F.broadcast(mark), (runs["commit_time"] == mark["_c"]) & (runs["event"] == mark["_e"]), "left"
     ).select(*LOG_COLUMNS, F.col("_mark").alias("mark"), F.lit(None).cast("bigint").alias("n_rows"))
     store.import_runs(with_mark)
-    store.write_current(hist.latest_row_per_key(store.finished_changes()))
+    store.write_current(store.state_after(store.finished_changes()))
     store.register()
 
 
@@ -287,7 +339,7 @@ def recover(store: KeyedStore) -> list[str]:
         store.append_run(commit, "recover", "discard")
     if not in_changes & finished:
         return unfinished
-    current = hist.latest_row_per_key(store.finished_changes())
+    current = store.state_after(store.finished_changes())
     store.write_current(current)
     store.register()
     return unfinished

@@ -12,12 +12,12 @@ in `foreachBatch` as one commit of the keyed store:
    Only versions newer than what was seen go on, so a late, older version never overrides
    a newer one, replays change nothing, and a deleted key stays deleted.
 3. Newer documents are upserted and newer deletes removed through the keyed store's merge,
-   which appends the batch to the change table and rewrites only touched month partitions.
+   which appends both to the change table and rewrites only touched month partitions.
 4. The touched `seen` buckets are rewritten last.
 
-A micro-batch that is run again after a failure finds its versions either not yet seen (and
-applies them again, which gives the same rows) or already seen (and skips them), so a restart
-from the checkpoint neither loses nor doubles anything.
+A micro-batch that is run again after a failure finds its commit either unfinished (and writes
+it again) or finished (and only notes the versions as seen), so a restart from the checkpoint
+neither loses nor doubles anything.
 """
 
 from __future__ import annotations
@@ -59,9 +59,10 @@ def _newest_per_key(batch: DataFrame, key: str) -> DataFrame:
 class StreamUpsert:
     """The `foreachBatch` handler of one keyed store."""
 
-    def __init__(self, store: KeyedStore, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, store: KeyedStore, buckets: int = DEFAULT_BUCKETS, first_commit: int = 0):
         self.store = store
         self.buckets = buckets
+        self.first_commit = first_commit
 
     @property
     def seen_path(self) -> str:
@@ -90,9 +91,9 @@ class StreamUpsert:
         upserts = fresh.where(F.col("op") != F.lit("d")).drop("_k", ORDER, "_bucket")
         deletes = fresh.where(F.col("op") == F.lit("d")).select(F.col("_k").alias(key))
         last_capture = collected_instant(fresh.agg(F.max("captured_at")).first()[0])
-        runs.merge_commit(
-            self.store, upserts, commit_of_batch(batch_id), "stream", None, last_capture, removed_keys=deletes
-        )
+        commit = commit_of_batch(self.first_commit + batch_id)
+        if commit > (self.store.last_finished() or ""):
+            runs.merge_commit(self.store, upserts, commit, "stream", None, last_capture, removed_keys=deletes)
         latest = fresh.select("_k", ORDER, (F.col("op") == F.lit("d")).alias("_deleted"), "_bucket")
         if has_seen:
             kept = self._seen(spark, buckets).join(latest.select("_k"), "_k", "left_anti")
@@ -114,13 +115,15 @@ def start_stream_upsert(
     buckets: int = DEFAULT_BUCKETS,
     available_now: bool = True,
     processing_time: str | None = None,
+    first_commit: int = 0,
 ) -> StreamingQuery:
     """Start applying the streaming `source` to `store`, with progress in `checkpoint`.
 
     `available_now` processes what is there and stops (a scheduled catch-up run); otherwise
-    the query runs continuously, every `processing_time` if given.
+    the query runs continuously, every `processing_time` if given. A stream that starts a new
+    checkpoint on an existing table numbers its commits from `first_commit`.
     """
-    writer = source.writeStream.foreachBatch(StreamUpsert(store, buckets)).option("checkpointLocation", checkpoint)
+    writer = source.writeStream.foreachBatch(StreamUpsert(store, buckets, first_commit)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
