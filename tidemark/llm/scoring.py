@@ -33,8 +33,10 @@ _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuv
 SHARE = 1e-6
 # Words in the longest run: two of context and the next one.
 LONGEST = 3
-# Distinct words or runs that a task gathers before it passes their counts on.
-_GATHERED = 1_000_000
+# Distinct words, or runs, that a task gathers before it passes their counts on.
+_GATHERED = 500_000
+# Texts that a task holds as words at a time.
+_GROUP = 128
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -42,6 +44,13 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").translate(_LOWER).split(), b""]
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, a few texts at a time: words take many times a text's memory."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _GROUP):
+            yield batch.slice(start, _GROUP)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the words in the training texts, and 0 for words only in others."""
     learnt: Counter[bytes] = Counter()
@@ -153,18 +162,20 @@ def learn(texts: DataFrame, words: DataFrame, share: float) -> tuple[SuffixTree,
 
         def count_runs(batches: Iterator[pa.RecordBatch], length=length, sent=sent) -> Iterator[pa.RecordBatch]:
             place = dict(zip(sent.value.words, range(len(sent.value.words)), strict=True))
-            keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
+            gathered, size = [np.empty(0, np.int64)], 0
+
+            def counted() -> pa.RecordBatch:
+                keys, n = np.unique(np.concatenate(gathered), return_counts=True)
+                return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n, pa.int64())], ["run", "n"])
+
+            for batch in _groups(batches):
                 found = sent.value.runs(sent.value.numbers([tokens(t.as_py()) for t in batch.column("text")], place), length)
-                new, n = np.unique(found[found >= 0], return_counts=True)
-                keys, where = np.unique(np.concatenate([keys, new]), return_inverse=True)
-                counts = np.bincount(where, np.concatenate([counts, n]), len(keys)).astype(np.int64)
-                if len(keys) > _GATHERED:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["run", "n"])
-                    keys, counts = keys[:0], counts[:0]
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["run", "n"])
+                gathered.append(found[found >= 0])
+                size += len(gathered[-1])
+                if size > 4 * _GATHERED:
+                    yield counted()
+                    gathered[1:], size = [], 0
+            yield counted()
 
         counted = texts.mapInArrow(count_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
         runs = counted.where(F.col("n") >= least).toArrow()
@@ -193,9 +204,7 @@ def score_documents(docs: DataFrame, held_out: Column, share: float = SHARE) ->
         place = dict(zip(model.words, range(len(model.words)), strict=True))
         base = np.log10(model.base)
         row = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _groups(batches):
             listed = [tokens(t.as_py()) for t in batch.column("text")]
             numbers = model.numbers(listed, place)
             scores = model.log10(numbers)
