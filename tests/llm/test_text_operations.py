@@ -140,6 +140,14 @@ def test_near_duplicates(documents, prose):
     assert neardup.classify(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_pages_of_one_template(documents, prose):
+    # The template makes all pages almost similar; two at a time share a sentence more.
+    template = prose(400, 2)
+    pages = [f"{template} {prose(12, 5000 + i // 2)} {prose(46, 6000 + i)}" for i in range(300)]
+    got = {r.doc_id: r.class_id for r in neardup.classify(documents(*pages)).collect()}
+    assert got == {i: i - i % 2 for i in range(300)}
+
+
 def test_signatures_estimate_similarity():
     a, b = np.arange(1, 1001, dtype=np.uint64), np.arange(201, 1201, dtype=np.uint64)
     agree = []

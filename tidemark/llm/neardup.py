@@ -8,10 +8,12 @@ agree in a register with the probability Jaccard similarity of the texts.
 
 Texts whose signatures agree in a whole band are candidates. In each bucket of a band the
 members are compared with one leader, never with each other: what matches the leader is in
-its class, and the rest is split by further registers and compared again, three times. Exact
-similarity decides every comparison. Similar texts share eight buckets or more on average, so
-a pair that one bucket's leader keeps apart meets again in others. Classes are the connected components of the matches. Copies of a
-text count as one text throughout.
+its class, and the rest is split by further registers and compared again, three times. That
+joins most classes at little cost, but a leader can keep similar texts apart, above all among
+pages of one template. So the texts of every bucket in which a leader and a member differed
+are joined once more by their rarest shingles, which finds all similar pairs among them. Exact
+similarity decides every comparison. Classes are the connected components of the matches.
+Copies of a text count as one text throughout.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ SIMILAR = 0.8
 BANDS, ROWS, TURNS = 25, 5, 4
 REGISTERS = BANDS * ROWS + 2 * (TURNS - 1)
 _GROUP = 256
+# Shingles in more texts than this are joined by the sizes of both texts too.
+_COMMON = 50
+# Texts of a large class that another text is compared with first, for each early shingle.
+_FIRST = 32
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -113,12 +119,21 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def matches(signed: DataFrame) -> DataFrame:
-    """Similar pairs (leader, node) that connect all similar texts."""
-    texts = signed.select("node", "shingles")
-    buckets = signed.select("node", "spare", F.explode("bands").alias("bucket"))
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """`pairs` (leader, node) with whether their texts (node, shingles) are similar."""
     both = F.size(F.array_intersect("a", "b"))
     similar = both >= SIMILAR * (F.size("a") + F.size("b") - both)
+    shown = pairs.join(texts.select("node", F.col("shingles").alias("b")), "node").join(
+        texts.select(F.col("node").alias("leader"), F.col("shingles").alias("a")), "leader"
+    )
+    return stored(shown.select("leader", "node", similar.alias("similar")), "compared-pairs")
+
+
+def matches(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Similar pairs (leader, node), and the texts (node, shingles) that may have further ones:
+    the members of buckets in which not all are similar to the leader."""
+    texts = signed.select("node", "shingles")
+    buckets = signed.select("node", "spare", F.explode("bands").alias("bucket"))
     links = signed.select(F.col("node").alias("leader"), "node").limit(0)
     for turn in range(TURNS):
         leaders = buckets.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
@@ -129,17 +144,71 @@ def matches(signed: DataFrame) -> DataFrame:
             # Later comparisons are among the same texts.
             needed = pairs.select("node").union(pairs.select("leader")).distinct()
             sides = stored(texts.join(needed, "node", "left_semi").dropDuplicates(["node"]), "compared-texts")
-        shown = pairs.join(sides.select("node", F.col("shingles").alias("b")), "node").join(
-            sides.select(F.col("node").alias("leader"), F.col("shingles").alias("a")), "leader"
-        )
-        judged = stored(shown.select("leader", "node", similar.alias("similar")), "compared-pairs")
+        judged = _compared(pairs, sides)
         links = links.union(judged.where("similar").select("leader", "node"))
         apart = members.join(judged.where("NOT similar"), ["leader", "node"], "left_semi")
+        if turn == 0:
+            mixed = members.join(apart.select("bucket"), "bucket", "left_semi").select("node")
+            unsettled = sides.join(mixed, "node", "left_semi")
         if turn + 1 == TURNS or apart.isEmpty():
             break
         part = F.xxhash64("bucket", *[F.col("spare")[i] for i in (2 * turn, 2 * turn + 1)])
         buckets = apart.select("node", "spare", part.alias("bucket"))
-    return links.distinct()
+    return links.distinct(), unsettled
+
+
+def early_shingles(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """The shingles by which all similar pairs of `texts` (node, shingles) with different roots
+    can be found, with the root that most texts with the shingle have.
+
+    In any fixed order of shingles, the first one that two texts share leaves room for all
+    others they share. So it stands early in both, and with the rarest first, few unlike texts
+    have such a shingle in common. Shingles found under one root only cannot be shared and
+    come before all others.
+    """
+    texts = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    each = texts.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = each.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    held = held.groupBy("shingle").agg(F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("roots"))
+    shared = held.where("roots > 1").select("shingle", "n", F.col("most.root").alias("usual"))
+    found = F.sort_array(F.collect_list(F.struct("n", "shingle", "usual"))).alias("found")
+    listed = each.join(shared, "shingle").groupBy("node", "size").agg(found)
+    # Similar texts share four ninths of their summed sizes, and four fifths of the larger.
+    listed = listed.where("5 * size(found) >= 4 * size")
+    early = listed.select("node", "size", F.size("found").alias("left"), F.posexplode("found").alias("place", "found"))
+    early = early.select("node", "size", "found.*", F.expr("9 * (left - place) div 4 - size").alias("reach"))
+    early = early.where("5 * reach >= 4 * size")
+
+    def step(size: str) -> str:
+        return f"CAST(floor(ln({size}) / ln(1.01)) AS INT)"
+
+    partners = f"sequence({step('ceil(0.8 * size)')}, {step('least(reach, 1.25 * size)')})"
+    common = f"n > {_COMMON}"
+    early = early.withColumn("own", F.expr(f"IF({common}, {step('size')}, -1)"))
+    early = early.withColumn("other", F.explode(F.expr(f"IF({common}, {partners}, array(-1))")))
+    return stored(early.drop("n"), "early-shingles")
+
+
+def missing_links(texts: DataFrame, early: DataFrame, roots: DataFrame, every: bool) -> DataFrame:
+    """Similar pairs (leader, node) with different roots: all of them, or those found by
+    comparing a text, for each of its early shingles, with a few texts of the most usual root."""
+    of_text = roots.select("node", "root")
+    of_usual = roots.select(F.col("node").alias("usual"), F.col("root").alias("usual_root"))
+    early = early.join(of_text, "node", "left").join(of_usual, "usual", "left")
+    early = early.withColumn("root", F.coalesce("root", "node")).withColumn("usual", F.coalesce("usual_root", "usual"))
+    # Of two roots one is not the most usual; pairs are sought from that side.
+    a, b = early.where("root <> usual"), early
+    if not every:
+        one = F.min_by(F.struct("node", "root", "size", "reach"), F.xxhash64("node", "shingle"))
+        part = F.pmod(F.xxhash64("shingle", "node"), F.lit(_FIRST)).alias("part")
+        b = early.where("root = usual").groupBy("shingle", "own", "other", part).agg(one.alias("one"))
+        b = b.select("shingle", "own", "other", "one.*")
+    meet = F.expr(
+        "a.shingle = b.shingle AND a.own = b.other AND a.other = b.own AND a.root <> b.root AND a.size <= b.reach AND b.size <= a.reach"
+    )
+    pairs = a.alias("a").join(b.alias("b"), meet)
+    pairs = pairs.select(F.least("a.node", "b.node").alias("leader"), F.greatest("a.node", "b.node").alias("node"))
+    return _compared(pairs.distinct(), texts).where("similar").select("leader", "node")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -170,7 +239,15 @@ def classify(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text", text_key(F.col("text")).alias("node"))
     signed = texts.select("node", "text").mapInArrow(_sign, "node binary, bands array<long>, spare array<long>, shingles array<int>")
-    roots = components(matches(stored(signed, "signatures")))
+    links, unsettled = matches(stored(signed, "signatures"))
+    roots = components(links)
+    unsettled = stored(unsettled, "unsettled-texts")
+    early = early_shingles(unsettled, roots)
+    # The first, small comparison joins most of a large class, so that few pairs are left.
+    for every in (False, True):
+        missing = missing_links(unsettled, early, roots, every)
+        if not missing.isEmpty():
+            roots = components(roots.select(F.col("root").alias("leader"), "node").union(missing))
     members = texts.select("doc_id", "node").join(roots, "node", "left")
     members = stored(members.select("doc_id", "node", F.coalesce("root", "node").alias("root")), "classed")
     classes = members.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("first"))
