@@ -44,7 +44,7 @@ def rows_of(values):
 def test_a_long_text_is_cut_where_the_tokenizer_cuts():
     plain = Tokenizer.from_file(TOKENIZER)
     count = tokens.token_counter(open(TOKENIZER, "rb").read(), ".json")
-    for text in ("a b", "a  b", "a   \n b", " \n  b ", "\t x  ", "  ", "1 2  3'll  've", "a<|endoftext|> b", "　 x   y"):
+    for text in ("a \u00a0 \u00a0 b", "a" + " \u00a0" * 4 + " b", "a b", "a  b", "a   \n b", " \n  b ", "\t x  ", "  ", "1 2  3'll  've", "a<|endoftext|> b", "　 x   y"):
         assert count([text]) == [len(plain.encode(text, add_special_tokens=False))], text
 
 

@@ -1,8 +1,9 @@
 """Token counts of whole documents, kept in a cache that later runs add to.
 
 A count depends only on the text and on the tokenizer, so the cache holds one row per digest
-of a text, in one folder per digest of a tokenizer file. A run joins its documents' digests
-with the stored counts, encodes one document of each text that has none, and appends those.
+of a text, in one folder per digest of a tokenizer file and of the rule that cuts texts. A run
+joins its documents' digests with the stored counts, encodes one document of each text that
+has none, and appends those.
 """
 
 from __future__ import annotations
@@ -24,9 +25,10 @@ from tidemark.plans.store import has_data, new_workspace
 
 CACHE_SCHEMA = "digest binary, n_tokens long"
 
-# Where a byte-level tokenizer always starts a new piece: before a space that follows, or
-# precedes, a character other than a space.
-_CHUNK = re.compile(r" ?[^ ]+| +(?![^ ])")
+# Where a byte-level tokenizer always starts a new piece: before a space that follows a
+# character other than white space. Inside mixed white space, such as spaces and no-break
+# spaces in turn, it may not.
+_CHUNK = re.compile(r" *[^ ]+(?:(?<=\s) +[^ ]*)*| +")
 # Chunks whose counts a task remembers before it starts over; about 150 bytes each.
 _REMEMBERED = 1_000_000
 
@@ -87,7 +89,7 @@ def count_tokens(docs: DataFrame, cache: str, tokenizer: str) -> DataFrame:
     spark = docs.sparkSession
     model = Path(tokenizer).read_bytes()
     suffix = Path(tokenizer).suffix
-    counts_at = f"{cache.rstrip('/')}/{hashlib.sha256(model).hexdigest()}"
+    counts_at = f"{cache.rstrip('/')}/{hashlib.sha256(model + _CHUNK.pattern.encode()).hexdigest()}"
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
         "digest", F.unhex(F.sha2("text", 256))
     )
