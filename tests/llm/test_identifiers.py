@@ -41,8 +41,8 @@ def test_plain_identifiers_match_the_patterns(text):
     ("email", "jo.doe [at] example [dot] com"), ("email", "jo dot doe at mail3 dot example dot org"), ("email", "JO AT EXAMPLE DOT COM"),
     ("email", "jо@exаmple.com"), ("email", "ｊｏ＠ｅｘ．ｃｏｍ"), ("email", "jo\u00ad@exa\u200bmple.com"), ("email", "jo(arroba)ejemplo(punto)es"),
     ("ip", "192[.]168[.]0[.]1"), ("ip", "one nine two dot one six eight dot one dot one"), ("ip", "１92.168.0.١"),
-    ("card", "4111–1111–1111–1111"), ("card", "four one one one, one one one one, one one one one, one one one one"), ("card", "4111 1l11 I111 1111"),
-    ("phone", "plus one seven four three five five five three eight two four"), ("phone", "+1 (743) 555-3824"),
+    ("card", "4111\u20131111\u20131111\u20131111"), ("card", "four one one one, one one one one, one one one one, one one one one"), ("card", "4111 1l11 I111 1111"),
+    ("phone", "plus one seven four three five five five three eight two four"), ("phone", "+1\u00a0(743)\u00a0555-3824"),
 ])
 def test_disguised_identifiers_are_found_in_the_source(kind, disguised):
     text = f"İé: {disguised}, 漢字"

@@ -76,7 +76,7 @@ LOOKALIKES = {
     "q": "ԛ", "s": "ѕ", "u": "υս", "v": "ν", "w": "ԝ", "x": "хχ", "y": "уγ",
     "A": "АΑ", "B": "ВΒ", "C": "СϹ", "E": "ЕΕ", "H": "НΗ", "I": "ІΙ", "J": "Ј", "K": "КΚ", "M": "МΜ", "N": "Ν", "O": "ОΟ", "P": "РΡ",
     "S": "Ѕ", "T": "ТΤ", "X": "ХΧ", "Y": "ҮΥ", "Z": "Ζ",
-    "-": "‐‑‒–—−", ".": "․。｡", "@": "﹫", " ": "    ",
+    "-": "\u2010\u2011\u2012\u2013\u2014\u2212", ".": "․。｡", "@": "﹫", " ": "\u00a0\u2007\u2009\u202f",
 }
 
 
