@@ -259,5 +259,8 @@ def documents_with_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     are, and all spans, disguised ones included."""
     found = find_identifiers(read_table(spark, folder, "documents"))
     plain = F.filter("spans", lambda s: ~s["disguised"])
-    counts = [F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(described(plain), 256).alias("base_sha256"), described(F.col("spans")).alias("spans"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(described(plain), 256).alias("base_sha256"), described(F.col("spans")).alias("spans"))
