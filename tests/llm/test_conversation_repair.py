@@ -82,7 +82,7 @@ def test_faults_and_repaired_turns(spark):
 
 def test_a_long_conversation_is_parsed_in_stretches(spark):
     """One conversation over many partitions gives the edits of parsing it in one piece."""
-    turns = [(7, i // 3, ("user", "assistant", "tool", "system")[i * i % 11 % 4], f"Turn {i % 900}" + "." * (i % 5 > 0)) for i in range(4000)]
+    turns = [(7, i // 3, ("user", "assistant", "tool", "system")[i * i % 11 % 4], f"Turn {i % 900}" + "." * (i % 5 > 0)) for i in range(20_000)]
     old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:

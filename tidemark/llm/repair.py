@@ -191,7 +191,7 @@ def repair_turns(turns: DataFrame) -> DataFrame:
                 yield conv_id, stretch, *tops, stretch == stretches[-1]
 
     def edit(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (conv_id, top, last, ends), group in groupby(rows, itemgetter(0, 5, 6, 7)):
+        for (conv_id, _, top, last, ends), group in groupby(rows, itemgetter(0, 1, 5, 6, 7)):
             parsed, turns = Stretch(top), []
             for _, _, place, initial, fault, *_ in group:
                 parsed.read(initial, fault)
