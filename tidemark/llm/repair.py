@@ -191,7 +191,8 @@ def repair_turns(turns: DataFrame) -> DataFrame:
                 yield conv_id, stretch, *tops, stretch == stretches[-1]
 
     def edit(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (conv_id, _, top, last, ends), group in groupby(rows, itemgetter(0, 1, 5, 6, 7)):
+        for (conv_id, _), group in groupby(rows, itemgetter(0, 1)):
+            *_, top, last, ends = next(group)
             parsed, turns = Stretch(top), []
             for _, _, place, initial, fault, *_ in group:
                 parsed.read(initial, fault)
@@ -206,12 +207,15 @@ def repair_turns(turns: DataFrame) -> DataFrame:
                     yield conv_id, place, part, step, ROLES.get(role)
 
     stretch = ["conv_id", "stretch"]
-    in_order = marked.select(*stretch, "place", "initial", "fault").repartition(*stretch).sortWithinPartitions(*stretch, "place")
+    turns = marked.select(*stretch, "place", "initial", "fault")
+    in_order = turns.repartition(*stretch).sortWithinPartitions(*stretch, "place")
     parsed = in_order.mapInArrow(stream(parse, [0, 1], [("moves", pa.list_(pa.list_(pa.int64())))]), f"conv_id {kind}, stretch long, moves array<array<long>>")
     chained = parsed.repartition("conv_id").sortWithinPartitions(*stretch)
     tops = [("top", pa.int32()), ("last_top", pa.int32()), ("ends", pa.bool_())]
     routes = stored(chained.mapInArrow(stream(connect, [0, 1], tops), f"conv_id {kind}, stretch long, top int, last_top int, ends boolean"), "repair-routes")
-    routed = marked.select(*stretch, "place", "initial", "fault").join(routes, stretch).repartition(*stretch).sortWithinPartitions(*stretch, "place")
+    # The route comes first in its stretch. A join would do too, but adaptive execution may split
+    # its skewed partitions and then leave out the repartitioning by the same columns.
+    routed = turns.unionByName(routes, allowMissingColumns=True).repartition(*stretch).sortWithinPartitions(*stretch, F.col("place").asc_nulls_first())
     steps = [("part", pa.int32()), ("edit", pa.string()), ("new_role", pa.string())]
     edits = routed.mapInArrow(stream(edit, [0, 2], steps), f"conv_id {kind}, place long, part int, edit string, new_role string")
     inserted = F.col("edit") == INSERT
