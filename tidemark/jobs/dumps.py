@@ -1,15 +1,15 @@
-"""Ready-made jobs over raw one-line document exports (the `doc_dump` table)."""
+"""Ready-made jobs over raw one-line document exports (the `doc_dump` and `app_exports` tables)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.timefmt import month_key
-from tidemark.jobs.common import read_table
-from tidemark.operators import drift
+from tidemark.jobs.common import APP_SPEC, read_table, spec_named
 from tidemark.plans.store import new_workspace
 from tidemark.sources import dump as dp
+from tidemark.sources import shapes
+from tidemark.spec import TableSpec
 
 
 def contact_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,62 +35,42 @@ def infer_collection_schema(spark: SparkSession, folder: str) -> DataFrame:
     return dp.infer_fields(read_table(spark, folder, "doc_dump"), "coll")
 
 
-def reconcile_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """How the monthly export batches of each collection merge into one table.
-
-    Each collection's exported documents form one batch per month of their `updateTime`
-    (documents without one form their own batch). Per field: the value categories its
-    batches give it, the resolved type under the drift rules of `tidemark.operators.drift`,
-    whether the collection's specs declare it, in how many batches it appears out of how
-    many, and the action a merge takes: 'kept', 'added' (a new column some batches lack),
-    'filled_null' (a declared column some batches lack), 'widened' or 'conflict'.
-    """
-    dump = read_table(spark, folder, "doc_dump")
-    docs = dp.parsed_lines(dump).where(dp.is_object(F.col("_doc")))
-    batch = F.coalesce(month_key(dp.instant(F.col("_doc"), "updateTime"), "UTC"), F.lit("none"))
-    as_map = F.try_variant_get(F.col("_doc"), "$", "map<string,variant>")
-    fields = docs.select("coll", batch.alias("batch"), F.explode(as_map).alias("field", "_value")).select(
-        "coll", "batch", "field", dp.value_type(F.col("_value")).alias("type")
-    )
-    per_batch = fields.groupBy("coll", "batch", "field").agg(F.collect_set("type").alias("types"))
-    seen = per_batch.groupBy("coll", "field").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("types")))).alias("types"),
-        F.count(F.lit(1)).alias("n_batches_with"),
-    )
-    batches = docs.select("coll", batch.alias("batch")).distinct().groupBy("coll").agg(
-        F.count(F.lit(1)).alias("n_batches")
-    )
-    specs = read_table(spark, folder, "sync_specs")
-    declared = (
-        specs.select(
-            F.col("table_name").alias("coll"),
-            F.explode(F.array_distinct(F.concat(F.array("key_column"), "table_columns", "time_columns"))).alias("field"),
-        )
-        .distinct()
-        .withColumn("declared", F.lit(True))
-    )
-    report = (
-        seen.join(declared, ["coll", "field"], "full_outer")
-        .join(batches, "coll", "inner")
-        .select(
-            "coll",
-            "field",
-            F.coalesce(F.col("types"), F.array().cast("array<string>")).alias("types"),
-            F.coalesce(F.col("declared"), F.lit(False)).alias("declared"),
-            F.coalesce(F.col("n_batches_with"), F.lit(0)).cast("bigint").alias("n_batches_with"),
-            "n_batches",
-        )
-    )
-    resolved = drift.resolve_categories(F.col("types"))
-    distinct_kinds = F.size(F.array_remove(F.col("types"), F.lit("null")))
-    action = (
-        F.when(resolved == "conflict", F.lit("conflict"))
-        .when(F.col("declared") & (F.col("n_batches_with") < F.col("n_batches")), F.lit("filled_null"))
-        .when(~F.col("declared") & (F.col("n_batches_with") < F.col("n_batches")), F.lit("added"))
-        .when(distinct_kinds > 1, F.lit("widened"))
-        .otherwise(F.lit("kept"))
-    )
-    return report.select(
-        "coll", "field", "types", resolved.alias("resolved_type"), "declared", "n_batches_with", "n_batches",
-        action.alias("action"),
-    )
+def load_document_dump(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """All exported documents as one typed table per collection, and the schema found.
+
+    Tables go to `<target>/tables/coll=<name>`, unusable lines with their reason to
+    `<target>/quarantine`; without a target, into a new workspace. Every field at any depth gets
+    a column or a place in one. Fields whose values have no common type hold them as text.
+
+    Returns (coll, path, type, n_docs) per field: `a.b` is field b of object a, `a[]` stands for
+    the elements of array a."""
+    lines = read_table(spark, folder, "doc_dump")
+    target = target or new_workspace(spark, "load-document-dump")
+    shapes.unusable_lines(lines, "line_id").write.parquet(f"{target}/quarantine")
+    trees = shapes.build_trees(shapes.find_shapes(lines, "coll"), "coll", shapes.as_text)
+    for coll, tree in trees.items():
+        rows = shapes.typed_rows(lines.where(F.col("coll") == coll), tree, ["line_id"])
+        rows.write.parquet(f"{target}/tables/coll={coll}")
+    found = [(coll, *row) for coll, tree in trees.items() for row in tree.listed()]
+    return spark.createDataFrame(found, "coll string, path string, type string, n_docs long")
+
+
+def declared_fields(spec: TableSpec) -> dict[str, str]:
+    """Types of the fields that a spec names: instants for time columns, text for the others."""
+    return {name: "string" for name in spec.table_columns} | {name: "timestamp" for name in spec.time_columns}
+
+
+def reconcile_schema_drift(spark: SparkSession, folder: str, spec: str = APP_SPEC) -> DataFrame:
+    """The app documents of all export batches in one table, though their shape drifted.
+
+    One row per document, with its `doc_no` and `batch_id`. A field that any batch has is a
+    column, null where a document lacks it; declared fields that no batch has are added. Numbers
+    widen to the widest type seen. Where a field holds values of types that do not go together,
+    the column takes the type of most documents; the others' values are null there and listed in
+    `_rejected` with their path, text and reason."""
+    lines = read_table(spark, folder, "app_exports").withColumn("spec", F.lit(spec))
+    found = shapes.build_trees(shapes.find_shapes(lines, "spec"), "spec", shapes.by_majority)
+    tree = found.get(spec, shapes.Field("struct"))
+    for name, kind in declared_fields(spec_named(spark, folder, spec)).items():
+        tree.below.setdefault(name, shapes.Field(kind))
+    return shapes.typed_rows(lines, tree, ["doc_no", "batch_id"])

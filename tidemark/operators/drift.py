@@ -114,22 +114,3 @@ def merge_batches(frames: list[DataFrame], declared: StructType | None = None) -
         raise ValueError("no batches to merge")
     schema = merged_schema([f.schema for f in frames], declared)
     return reduce(lambda a, b: a.unionByName(b), [conform(f, schema) for f in frames])
-
-
-# How the categories of exported values rank when they meet: integer kinds widen, a key
-# given as an object id or as plain text is key text either way.
-WIDENING = {
-    frozenset({"int", "bigint"}): "bigint",
-    frozenset({"objectid", "string"}): "string",
-}
-
-
-def resolve_categories(types: Column) -> Column:
-    """Resolved category of a field from the distinct categories its batches give it:
-    nulls ignored, integer kinds widened, otherwise one category or 'conflict'."""
-    seen = F.array_sort(F.array_remove(types, F.lit("null")))
-    rule = F.when(F.size(seen) == 0, F.lit("null")).when(F.size(seen) == 1, seen.getItem(0))
-    for group, result in WIDENING.items():
-        allowed = F.array(*[F.lit(t) for t in sorted(group)])
-        rule = rule.when(F.size(F.array_except(seen, allowed)) == 0, F.lit(result))
-    return rule.otherwise(F.lit("conflict"))
