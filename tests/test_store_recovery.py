@@ -12,6 +12,7 @@ from compare import spark_rows
 from tidemark.jobs.syncs import backfill_day_range, sync_entry_point
 from tidemark.plans import sync
 from tidemark.plans.store import KeyedStore
+from tidemark.sources import history as hist
 from tidemark.spec import TableSpec, commit_id_of
 
 FIRST = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -136,3 +137,49 @@ def test_a_backfill_continues_where_it_stopped(spark, small, workdir):
     backfill_day_range(spark, small, days=4, table=workdir)
     continued = backfill_day_range(spark, small, days=8, table=workdir)
     assert spark_rows(continued)[1] == spark_rows(backfill_day_range(spark, small, days=8))[1]
+
+
+def test_a_slow_clock_loses_no_commit(spark, workdir, monkeypatch):
+    """A commit repeated after it was discarded counts, though the clock has gone back since."""
+    store = KeyedStore(spark, workdir, make_spec())
+    sync.sync_full(store, docs(spark, 0), FIRST, "20240101000000")
+    store.append_run("20240102000000", "incremental", "start")
+    assert sync.recover(store) == ["20240102000000"]
+
+    class SlowClock(datetime):
+        @classmethod
+        def now(cls, tz=None):
+            return datetime.now(tz) - timedelta(minutes=5)
+
+    monkeypatch.setattr("tidemark.plans.store.datetime", SlowClock)
+    assert sync.sync_incremental(store, docs(spark, 1), FIRST + timedelta(days=1), "20240102000000").rows_written > 0
+    after = spark_rows(store.current())[1]
+    assert store.last_finished() == "20240102000000" and sync.recover(store) == []
+    assert spark_rows(store.current())[1] == after
+
+
+def test_reads_and_followers_across_a_second_full_load(spark, workdir):
+    store = KeyedStore(spark, workdir, make_spec())
+    sync.sync_full(store, docs(spark, 0), FIRST, "20240101000000")
+    sync.merge_commit(store, docs(spark, 0).limit(0), "20240102000000", "repair", None, FIRST, removed_keys=spark.createDataFrame([("k00",)], "_id string"))
+    sync.sync_full(store, docs(spark, 2).where("_id NOT IN ('k00', 'k01', 'k02')"), FIRST, "20240103000000")
+    for read in (store.read_as_of, lambda commit: store.changes_after("20231231000000", commit)):
+        with pytest.raises(ValueError, match="older than the oldest retained commit 20240103000000"):
+            read("20240102000000")
+    sync.expire_history(store, keep_commits=2)
+    assert store.oldest_readable() == "20240103000000" and store.read_as_of("20240103000000").count() == 37
+    followed = store.changes_after("20240101000000")
+    assert {r[0] for r in followed.where("is_deleted").select("_id").collect()} == {"k00", "k01", "k02"}
+    assert followed.count() == 40 and store.current().count() == 37
+
+
+def test_change_ranges_after_retention(spark, workdir):
+    store = KeyedStore(spark, workdir, make_spec())
+    run_series(store, spark, nights=6)
+    commits = sorted(r[0] for r in store.all_runs().select("commit_time").distinct().collect())
+    whole = store.changes_after(commits[2], commits[4])
+    assert {r[0] for r in whole.select("_record_key").collect()} == {f"k{i:02d}" for i in range(40) if i % 10 in (2, 3, 4)}
+    log = spark.read.parquet(store.runs_path)
+    assert hist.read_changes_between(store.changes(), log, "t", commits[2], commits[4]).count() == whole.count()
+    with pytest.raises(ValueError, match="older than the oldest retained"):
+        hist.read_changes_between(store.changes(), log, "t", commits[0], commits[2])

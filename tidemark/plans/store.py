@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -245,8 +245,9 @@ class KeyedStore:
         return self.all_runs().where(F.col("commit_time") >= oldest) if oldest else self.all_runs()
 
     def oldest_readable(self) -> str | None:
-        """The oldest commit at which retention left the table readable; None before any."""
-        return self._last_of("expire")
+        """The oldest commit whose state can still be read: that kept by retention or the latest
+        full load, which drops what came before it. None before any commit."""
+        return max(filter(None, (self._last_of("expire"), self.last_finished("full"))), default=None)
 
     def last_finished(self, mode: str | None = None) -> str | None:
         """Greatest finished commit id, of runs of one mode if given."""
@@ -268,21 +269,28 @@ class KeyedStore:
         full = self.last_finished("full")
         return rows.where(F.col("_commit_time") >= full) if full else rows
 
-    def read_as_of(self, commit: str) -> DataFrame:
-        """The table as it stood at a commit; raises for one that retention no longer keeps."""
+    def check_readable(self, commit: str) -> None:
         oldest = self.oldest_readable()
         if oldest and commit < oldest:
             raise ValueError(f"commit {commit} is older than the oldest retained commit {oldest}")
+
+    def read_as_of(self, commit: str) -> DataFrame:
+        """The table as it stood at a commit; raises for one that is no longer kept."""
+        self.check_readable(commit)
         return self.state_after(self.finished_changes().where(F.col("_commit_time") <= commit))
 
     def state_after(self, changes: DataFrame) -> DataFrame:
         """The table that the given rows of the change table leave."""
         return hist.latest_row_per_key(changes).where(F.col(self.spec.key_column).isNotNull())
 
-    def changes_after(self, commit: str | None) -> DataFrame:
-        """The newest change of every key by a finished commit after `commit` (all, if None).
-        `is_deleted` marks removed keys, whose data columns are null."""
+    def changes_after(self, commit: str | None, until: str | None = None) -> DataFrame:
+        """The newest change of every key by a finished commit after `commit` (all, if None) and
+        up to `until`, which raises if it is no longer kept. `is_deleted` marks removed keys,
+        whose data columns are null."""
         rows = self.finished_changes()
+        if until:
+            self.check_readable(until)
+            rows = rows.where(F.col("_commit_time") <= until)
         rows = hist.latest_row_per_key(rows.where(F.col("_commit_time") > commit) if commit else rows)
         key, lineage = self.spec.key_column, list(LINEAGE_COLUMNS)
         data = [c for c in rows.columns if c != key and c not in lineage]
@@ -309,16 +317,23 @@ class KeyedStore:
     # ---- writes ------------------------------------------------------------------------
 
     def append_run(self, commit: str, mode: str, event: str, begin=None, end=None, mark=None, n_rows=None):
-        row = (
-            commit, self.spec.table_name, mode, event, begin, end,
-            datetime.now(timezone.utc), mark, n_rows,
-        )
+        """Add a record. Its `logged_at` is later than that of all others, whatever the clock says,
+        since the order of records decides which of them a discarded commit loses."""
+        last = self._log().agg(F.max("logged_at")).first()[0]
+        now = datetime.now(timezone.utc)
+        logged_at = max(now, collected_instant(last) + timedelta(microseconds=1)) if last else now
+        row = (commit, self.spec.table_name, mode, event, begin, end, logged_at, mark, n_rows)
         self.spark.createDataFrame([row], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(self.runs_path)
 
     def import_runs(self, runs: DataFrame) -> None:
         """Add records of another run log."""
         runs.select(*[f.name for f in RUNS_SCHEMA.fields]).coalesce(1).write.mode("append").parquet(self.runs_path)
 
+    def add_changes(self, rows: DataFrame) -> None:
+        """Write further rows of commits that the change table already has."""
+        self.forget_schema(self.changes_path)
+        rows.write.partitionBy("_commit_time").mode("append").parquet(self.changes_path)
+
     def write_changes(self, rows: DataFrame, replace_all: bool = False) -> None:
         """Write commit rows under their `_commit_time` partition; `replace_all` starts a new
         change table, otherwise only the commits present in `rows` are replaced."""

@@ -82,10 +82,12 @@ def sync_full(store: KeyedStore, docs: DataFrame, cutoff, commit: str) -> RunRes
     The batch is normalized once and written to the change table; the current table is then
     written from that commit's rows, so the source is read a single time. Earlier commits are
     dropped only after the finish record: until then `recover` brings the old table back, and
-    from then on the new commit counts as the start of the history.
+    from then on the new commit counts as the start of the history. Keys of earlier commits that
+    the collection no longer has are recorded as removed, so that copies of the table can follow.
     """
     check_next_commit(store, commit)
     spec = store.spec
+    earlier = store.finished_changes() if store.last_finished() and has_data(store.spark, store.changes_path) else None
     store.append_run(commit, "full", "start", None, instant(cutoff))
     if _is_empty_extract(docs):
         docs = store.spark.createDataFrame([], f"{spec.key_column} string")
@@ -94,7 +96,11 @@ def sync_full(store: KeyedStore, docs: DataFrame, cutoff, commit: str) -> RunRes
     store.write_changes(batch)
     m = obs.get
     if int(m.get("n") or 0) > 0:
-        store.write_current(store.changes().where(F.col("_commit_time") == commit))
+        written = store.changes().where(F.col("_commit_time") == commit)
+        store.write_current(written)
+        if earlier is not None:
+            gone = earlier.join(written, "_record_key", "left_anti").select(F.col("_record_key").alias(spec.key_column)).distinct()
+            store.add_changes(_removals(gone, commit, spec))
     else:
         store.write_current(store.spark.createDataFrame([], batch.schema))
     mark = _cap(m.get("mark"), cutoff)
@@ -363,7 +369,7 @@ def expire_history(store: KeyedStore, keep_commits: int = 3) -> str | None:
     if len(finished) < keep_commits:
         clear_partitions(store.spark, store.changes_path, _changes_schema(store), "_commit_time", unfinished)
         return None
-    r0 = finished[keep_commits - 1]
+    r0 = max(finished[keep_commits - 1], store.last_finished("full") or "")
     store.append_run(r0, "retention", "expire")
     older_commits = sorted(c for c in in_changes if c < r0 and c in set(finished))
     if not older_commits:

@@ -68,9 +68,11 @@ def read_changes_since(history: DataFrame, run_log: DataFrame, table_name: str,
     return latest_row_per_key(rows)
 
 
-def oldest_finished_commit(history: DataFrame, run_log: DataFrame, table_name: str) -> str | None:
-    row = finished_rows(history, run_log, table_name).agg(F.min("_commit_time")).first()
-    return row[0] if row else None
+def oldest_retained_commit(history: DataFrame, run_log: DataFrame, table_name: str) -> str | None:
+    """The commit up to which retention last dropped rows, from its record in the run log. Without
+    one, the oldest commit that has rows."""
+    kept = run_log.where((F.col("table_name") == table_name) & (F.col("event") == "expire")).agg(F.max("commit_time")).first()[0]
+    return kept or finished_rows(history, run_log, table_name).agg(F.min("_commit_time")).first()[0]
 
 
 def read_changes_between(
@@ -82,7 +84,7 @@ def read_changes_between(
     range, so the range filter is applied before the window. An `end` older than the oldest
     retained commit cannot be answered and raises.
     """
-    oldest = oldest_finished_commit(history, run_log, table_name)
+    oldest = oldest_retained_commit(history, run_log, table_name)
     if oldest is not None and end < oldest:
         raise ValueError(f"end {end} is older than the oldest retained commit {oldest}")
     rows = finished_rows(history, run_log, table_name).where(
@@ -126,3 +128,77 @@ def high_water_mark(
     )
     joined = last.join(marks, last["commit_time"] == marks["_commit_time"], "left")
     return joined.select("commit_time", "mark")
+
+
+def commit_states(history: DataFrame, run_log: DataFrame, table_name: str) -> DataFrame:
+    """One row per finished commit: its mode, what it did to the table's keys, and the table's
+    rows afterwards, also for commits that wrote nothing.
+
+    A key has at most one row per commit, so comparing each with the one before takes one window
+    per key. The running sum then only covers one row per commit."""
+    done = run_log.where((F.col("table_name") == table_name) & (F.col("event") == "finish"))
+    commits = done.groupBy("commit_time").agg(F.max("mode").alias("mode"))
+    before = Window.partitionBy("_record_key").orderBy("_commit_time")
+    written = finished_rows(history, run_log, table_name).select(
+        "_commit_time",
+        F.lag(F.lit(True), 1, False).over(before).alias("known"),
+        F.col("dt").eqNullSafe(F.lag("dt").over(before)).alias("stayed"),
+    )
+    new, moved = ~F.col("known"), F.col("known") & ~F.col("stayed")
+    counts = written.groupBy(F.col("_commit_time").alias("commit_time")).agg(
+        F.count("*").alias("n_written"), F.count_if(new).alias("n_inserted"), F.count_if(~new & ~moved).alias("n_updated"), F.count_if(moved).alias("n_moved")
+    )
+    rows = F.sum("n_inserted").over(Window.orderBy("commit_time"))
+    return commits.join(counts, "commit_time", "left").na.fill(0).withColumn("n_rows", rows)
+
+
+# Precision of the key sketches: 2 to this power registers, a standard error of 0.8 percent.
+SKETCH_PRECISION = 14
+
+
+def key_sketches(history: DataFrame, run_log: DataFrame, table_name: str) -> DataFrame:
+    """(commit_time, sketch): a few kilobytes per finished commit that stand for the set of keys it
+    wrote; null if it wrote none. Sketches of several commits can be united."""
+    sketches = finished_rows(history, run_log, table_name).groupBy(F.col("_commit_time").alias("commit_time")).agg(
+        F.hll_sketch_agg("_record_key", SKETCH_PRECISION).alias("sketch")
+    )
+    return finished_commit_ids(run_log, table_name).withColumnRenamed("_commit_time", "commit_time").join(sketches, "commit_time", "left")
+
+
+def estimated_changes(sketches: DataFrame) -> DataFrame:
+    """(begin_commit, end_commit, n_keys): about how many distinct keys were written after one
+    commit and up to another, for every pair of `sketches` (commit_time, sketch).
+
+    For each first commit the later sketches are united one after the other, so a pair costs one
+    union, however many commits lie between."""
+    begins = sorted(r[0] for r in sketches.select("commit_time").collect())
+    earlier = F.filter(F.array(*map(F.lit, begins)).cast("array<string>"), lambda c: c < F.col("commit_time"))
+    pairs = sketches.select(F.explode(earlier).alias("begin_commit"), F.col("commit_time").alias("end_commit"), "sketch")
+    united = F.hll_union_agg("sketch").over(Window.partitionBy("begin_commit").orderBy("end_commit"))
+    return pairs.select("begin_commit", "end_commit", F.coalesce(F.hll_sketch_estimate(united), F.lit(0)).cast("double").alias("n_keys"))
+
+
+CHANGES_FUNCTION_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION {name}(begin STRING, end STRING)
+RETURNS TABLE ({columns})
+RETURN SELECT {names} FROM (
+  SELECT *, row_number() OVER (PARTITION BY _record_key ORDER BY _commit_time DESC) AS _rank
+  FROM {rows}
+  WHERE _commit_time > {name}.begin AND _commit_time <= if(
+    {name}.end < '{oldest}',
+    raise_error(concat('end ', {name}.end, ' is older than the oldest retained commit')),
+    {name}.end)
+) WHERE _rank = 1
+"""
+
+
+def register_changes_between(history: DataFrame, run_log: DataFrame, table_name: str, name: str = "changes_between") -> None:
+    """Offer `SELECT ... FROM changes_between(begin, end)` to this session's SQL users: the rows of
+    `read_changes_between` for any two commit ids. The finished rows are also a view,
+    `<name>_rows`."""
+    rows = finished_rows(history, run_log, table_name)
+    rows.createOrReplaceTempView(f"{name}_rows")
+    oldest = oldest_retained_commit(history, run_log, table_name) or ""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
+    names = ", ".join(f"`{c}`" for c in rows.columns)
+    rows.sparkSession.sql(CHANGES_FUNCTION_SQL.format(name=name, rows=f"{name}_rows", columns=columns, names=names, oldest=oldest))
