@@ -1,33 +1,11 @@
-"""The Bloom-filter key lookup: no false negatives, and few false positives."""
+"""The key lookup: exact, one row per distinct key."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from tidemark.jobs.merges import probable_key_lookup
-from tidemark.jobs.history import current_contacts
-from tidemark.operators.bloom import filter_shape, probable_membership
-
-
-def test_lookup_has_no_false_negatives_and_few_false_positives(spark, medium):
-    got = probable_key_lookup(spark, medium)
-    stored = current_contacts(spark, medium).select(F.col("_record_key").alias("_id"), F.lit(True).alias("stored"))
-    joined = got.join(stored, "_id", "left").fillna(False, ["stored"]).collect()
-    assert all(r["maybe_present"] for r in joined if r["stored"])
-    absent = [r for r in joined if not r["stored"]]
-    assert absent, "the probe set should hold keys that are not stored"
-    assert sum(r["maybe_present"] for r in absent) <= 0.01 * len(absent)
-    assert len({r["_id"] for r in joined}) == len(joined)
+from tidemark.operators.merge import known_keys
 
 
 def test_lookup_on_made_up_keys(spark):
-    stored = spark.range(0, 20000).select(F.format_string("k%06d", "id").alias("k"))
-    probes = spark.range(10000, 40000).select(F.format_string("k%06d", "id").alias("k"))
-    probes = probes.unionByName(spark.createDataFrame([(None,), ("K010000",)], "k string"))
-    rows = {r["k"]: r["maybe_present"] for r in probable_membership(probes, "k", stored, "k", 0.005).collect()}
-    assert None not in rows
-    assert all(rows[f"k{i:06d}"] for i in range(10000, 20000))
-    false_hits = sum(rows[f"k{i:06d}"] for i in range(20000, 40000)) + rows["K010000"]
-    assert false_hits <= 0.01 * 20001
-    bits, hashes = filter_shape(20000, 0.005)
-    assert bits > 20000 and hashes >= 1
+    stored = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 1)], "k string, n int")
+    probes = spark.createDataFrame([("a",), ("a",), ("A",), ("c",), (None,)], "p string")
+    assert sorted(tuple(r) for r in known_keys(probes, "p", stored, "k").collect()) == [("A", False), ("a", True), ("c", False)]

@@ -18,7 +18,6 @@ from tidemark.jobs.common import (
 from tidemark.jobs.documents import spec_fields
 from tidemark.jobs.syncs import adopted_contacts, sync_run_series_contacts
 from tidemark.operators import merge as mg
-from tidemark.operators.bloom import probable_membership
 from tidemark.operators.dedup import dedup_latest
 from tidemark.operators.normalize import normalize_documents, stamp_lineage
 from tidemark.plans import sync as runs
@@ -83,14 +82,14 @@ def upsert_by_key(
     return mg.upsert_by_key(target, batch)
 
 
-def probable_key_lookup(spark: SparkSession, folder: str, false_positive_rate: float = 0.005) -> DataFrame:
-    """Bloom-filter test of which recently captured contact keys may already be stored."""
+def probable_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Which recently captured contact keys are already stored."""
     probes = (
         contact_versions(spark, folder)
         .where(F.col("captured_at") >= F.lit(instant(RECENT_SINCE)))
         .select(F.col("_id").getField("oid").alias("_id"))
     )
-    return probable_membership(probes, "_id", _current_contacts(spark, folder), "_record_key", false_positive_rate)
+    return mg.known_keys(probes, "_id", _current_contacts(spark, folder), "_record_key")
 
 
 def missed_by_increment(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

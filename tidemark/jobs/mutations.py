@@ -7,15 +7,27 @@ after the call.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.jobs.common import DEFAULT_CUTOFF, app_versions, read_table
+from tidemark.jobs.common import (
+    CONTACT_SPEC,
+    DEFAULT_CUTOFF,
+    app_versions,
+    history_tables,
+    read_table,
+    spec_named,
+)
 from tidemark.operators import mutations as mu
-from tidemark.operators.delivery import DEFAULT_BATCH_SIZE, ParquetFolderStore, deliver_batched
+from tidemark.operators.conditions import Request, apply_requests
+from tidemark.operators.delivery import DEFAULT_BATCH_SIZE, ParquetFolderStore, deliver_batched, deliver_documents
 from tidemark.operators.replay import apply_request_log as replay_log
+from tidemark.operators.stored_times import as_documents, unreadable_times
 from tidemark.plans.store import new_workspace
 from tidemark.operators.normalize import flatten_object_id
 from tidemark.sources.collection import scan_collection
+from tidemark.sources.history import current_table
 
 APP_COLUMNS = ("_id", *mu.MUTABLE_FIELDS, "_class")
 
@@ -82,3 +94,38 @@ def apply_request_log(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CU
     """The app collection after replaying every request in sequence order, each against the
     collection left by the previous one."""
     return replay_log(app_collection(spark, folder, cutoff), app_requests(spark, folder))
+
+
+# Clean-up of the app collection by conditions, in this order.
+CLEANUP_REQUESTS = (
+    Request("delete_many", "type = 3 AND updateTime < TIMESTAMP '2024-03-01 00:00:00Z'"),
+    Request("delete_many", "source IS NULL OR source NOT IN ('0', '1', '2')"),
+    Request("update_one", "type IN (1, 2) AND createTime >= TIMESTAMP '2024-01-01 00:00:00Z'", {"source": "9", "appName": None}),
+    Request("replace_one", "updateTime IS NULL OR appName IS NULL", {"type": 0, "source": "0"}),
+    Request("delete_one", "startswith(appPackageName, 'com.') AND type IS DISTINCT FROM 0"),
+)
+
+
+def bulk_write_by_condition(
+    spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, requests: Iterable[Request] = CLEANUP_REQUESTS
+) -> DataFrame:
+    """The app collection after requests that pick their documents by conditions on any fields,
+    each applied to what the one before left."""
+    path = new_workspace(spark, "app-collection")
+    app_collection(spark, folder, cutoff).write.parquet(path)
+    return apply_requests(spark.read.parquet(path), requests)
+
+
+def restore_collection(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE, store=None) -> DataFrame:
+    """The contacts of the keyed table as documents of their source, delivered to `store` in
+    batches (by default a folder of Parquet files). Receipts and unreadable times are written
+    beside it, in a new workspace."""
+    base = new_workspace(spark, "restore-collection")
+    spec = spec_named(spark, folder, CONTACT_SPEC)
+    current_table(*history_tables(spark, folder), spec.table_name).write.parquet(f"{base}/table")
+    table = spark.read.parquet(f"{base}/table")
+    unreadable_times(table, spec, [spec.key_column]).write.parquet(f"{base}/unreadable")
+    documents = as_documents(table, spec)
+    receipts = deliver_documents(documents, store or ParquetFolderStore(f"{base}/delivered"), f"{spec.key_column}.oid", batch_size)
+    receipts.write.parquet(f"{base}/receipts")
+    return documents

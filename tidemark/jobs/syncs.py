@@ -32,10 +32,11 @@ from tidemark.jobs.common import (
 from tidemark.plans import sync as runs
 from tidemark.plans.increments import candidate_versions
 from tidemark.plans.store import KeyedStore, collect_values, new_workspace
-from tidemark.plans.writes import write_overwrite as write_replacing
+from tidemark.plans.writes import replace_table
 from tidemark.plans.writes import write_overwrite_partitioned as write_replacing_partitioned
 from tidemark.jobs.documents import spec_fields
 from tidemark.operators.normalize import normalize_documents
+from tidemark.operators.stored_times import unreadable_times
 from tidemark.sources.collection import collection_at, in_day
 from tidemark.spec import TableSpec, commit_id_of, instant, load_specs, parse_day_arg
 
@@ -312,6 +313,24 @@ def erase_owner_contacts(spark: SparkSession, folder: str, owner: int = 1) -> Da
     return store.changes()
 
 
+def undo_commit(spark: SparkSession, folder: str, undone: str = "20240409000000", commit: str = "20240501000000") -> DataFrame:
+    """The contact table after taking back one commit, and keeping what later ones wrote."""
+    store = adopted_contacts(spark, folder, "undo-commit")
+    runs.undo(store, undone, commit)
+    return store.current()
+
+
+def move_contacts_to_zone(spark: SparkSession, folder: str, zone: str = "Asia/Shanghai") -> DataFrame:
+    """The contact table with its whole history moved to another zone; returns the change table.
+    Time texts that cannot be read are listed in `unreadable` beside the moved store."""
+    spec = spec_named(spark, folder, CONTACT_SPEC)
+    store = _store(spark, spec, "before-move")
+    runs.adopt(store, *history_tables(spark, folder), unfinished=True)
+    base = new_workspace(spark, f"contacts-{zone.replace('/', '-')}")
+    unreadable_times(store.changes(), spec, ["_commit_time", "_record_key"]).write.parquet(f"{base}/unreadable")
+    return runs.move_to_zone(store, base, zone).changes()
+
+
 # ---- dispatch ----------------------------------------------------------------------------
 
 
@@ -394,14 +413,13 @@ def run_nightly_syncs(
 
 
 def write_overwrite(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Write the stored app snapshot over an existing table at the same path, read it back."""
+    """Replace a table that holds an older app snapshot with the one at `cutoff`, read it back."""
     spec = spec_named(spark, folder, APP_SPEC)
-    path = new_workspace(spark, "write-overwrite") + "/app_summary"
-    older = normalize_documents(_source_docs(spark, folder, spec, "2024-04-01 00:00:00"), spec)
-    write_replacing(spark, older, path)
-    snapshot = normalize_documents(_source_docs(spark, folder, spec, cutoff), spec)
-    write_replacing(spark, snapshot, path)
-    return spark.read.parquet(path)
+    path = new_workspace(spark, "write-overwrite")
+    name = f"app_summary_{path.rsplit('-', 1)[-1]}"
+    for at in ("2024-04-01 00:00:00", cutoff):
+        table = replace_table(spark, normalize_documents(_source_docs(spark, folder, spec, at), spec), name, path)
+    return table
 
 
 def write_overwrite_partitioned(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:

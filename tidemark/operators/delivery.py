@@ -12,6 +12,7 @@ the same batches under the same ids and a store that writes by id stays exactly-
 
 from __future__ import annotations
 
+import hashlib
 import sys
 import uuid
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.operators.mutations import distinct_requests
 
@@ -120,3 +122,28 @@ def deliver_batched(
 
     return rows.mapInArrow(deliver, RECEIPT_SCHEMA)
 
+
+
+def deliver_documents(documents: DataFrame, store, order: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """Receipts (batch_id, n_documents) of delivering documents to `store`, as `deliver_batched`
+    does with requests. `order` is a text, unique to each document.
+
+    The number of partitions depends on the number of documents only, and each is sorted, so
+    delivering the same documents again gives the same batches under the same ids."""
+    parts = max(1, -(-documents.count() // batch_size))
+    rows = documents.withColumn("_order", F.expr(order)).repartition(parts, "_order").sortWithinPartitions("_order")
+
+    def deliver(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conn = None
+        try:
+            for table in _batches(batches, batch_size):
+                keys = table.column("_order")
+                batch_id = hashlib.sha1(f"{keys[0]} {keys[-1]}".encode()).hexdigest()
+                conn = conn or store.open()
+                conn.write(table.drop_columns("_order"), batch_id)
+                yield pa.RecordBatch.from_pydict({"batch_id": [batch_id], "n_documents": [table.num_rows]})
+        finally:
+            if conn is not None:
+                conn.close()
+
+    return rows.mapInArrow(deliver, "batch_id string, n_documents bigint")

@@ -123,3 +123,11 @@ def reconcile(table: DataFrame, source: DataFrame, key: str = "_id") -> DataFram
         F.col("_s.updateTime").alias("source_updateTime"),
     )
     return out.where(F.col("status").isNotNull())
+
+
+def known_keys(probes: DataFrame, key: str, targets: DataFrame, target_key: str) -> DataFrame:
+    """(key, maybe_present): each distinct key of `probes` and whether `targets` may hold it. The
+    answer is exact: both sides are reduced to their keys, which one join compares."""
+    wanted = probes.select(key).where(F.col(key).isNotNull()).distinct()
+    stored = targets.select(F.col(target_key).alias(key)).distinct().withColumn("maybe_present", F.lit(True))
+    return wanted.join(stored, key, "left").na.fill(False, ["maybe_present"])

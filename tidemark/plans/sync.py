@@ -8,7 +8,7 @@ gathered by an `Observation` on the batch while it is written, so the batch is c
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, Window
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.merge import reconcile, upsert_by_key
 from tidemark.operators.normalize import DEFAULT_PARTITION_PATH, normalize_documents, stamp_lineage
+from tidemark.operators.stored_times import in_zone
 from tidemark.plans.store import (
     LOG_COLUMNS,
     lineage_first,
@@ -268,6 +269,50 @@ def repair(store: KeyedStore, docs: DataFrame, now, commit: str) -> RunResult:
     return merge_commit(store, batch, commit, "repair", None, now, store.resume_mark(), extra)
 
 
+def undo(store: KeyedStore, undone: str, commit: str) -> RunResult:
+    """Take back what one commit did, in a new commit, and keep what later ones wrote.
+
+    Rows that the table still has from `undone` give way to their key's earlier state, or are
+    removed if there was none. Reads as of earlier commits do not change, nor does the mark. If
+    the commit left nothing in the table, nothing is written. A commit whose earlier states are no
+    longer kept raises.
+    """
+    check_next_commit(store, commit)
+    store.check_readable(undone)
+    mark = store.resume_mark()
+    key = store.spec.key_column
+    changes = store.finished_changes()
+    left = store.current().where(F.col("_commit_time") == undone).select("_record_key").checkpoint()
+    if left.isEmpty():
+        return RunResult(commit, "undo", 0, mark, skipped=True)
+    if undone == store.oldest_readable():
+        raise ValueError(f"the states before commit {undone} are no longer kept")
+    earlier = store.state_after(changes.where(F.col("_commit_time") < undone).join(left, "_record_key", "left_semi"))
+    restored = earlier.withColumn("_commit_time", F.lit(commit)).checkpoint()
+    gone = left.join(restored, "_record_key", "left_anti").select(F.col("_record_key").alias(key))
+    store.write_changes(restored.unionByName(_removals(gone, commit, store.spec), allowMissingColumns=True))
+    store.append_run(commit, "undo", "start")
+    merge = _merge_partitioned if store.spec.is_partition else _merge_whole
+    merge(store, store.changes().where((F.col("_commit_time") == commit) & F.col(key).isNotNull()), gone)
+    n = restored.count()
+    store.append_run(commit, "undo", "finish", mark=mark, n_rows=n)
+    store.register()
+    return RunResult(commit, "undo", n, mark)
+
+
+def move_to_zone(store: KeyedStore, base: str, zone: str) -> KeyedStore:
+    """A copy of the store at `base` with all times and months of its whole history in `zone`.
+
+    The catalog entry then points to the copy; until that last step, and after a failure, the
+    old store is the table, and it stays as it is. Marks are instants and carry over."""
+    moved = KeyedStore(store.spark, base, replace(store.spec, zone=zone))
+    moved.write_changes(in_zone(store.changes(), store.spec, zone), replace_all=True)
+    moved.import_runs(store.spark.read.parquet(store.runs_path))
+    moved.write_current(moved.state_after(moved.finished_changes()))
+    moved.register()
+    return moved
+
+
 def erase_keys(store: KeyedStore, keys: DataFrame) -> None:
     """Remove all rows of the given keys (`_record_key`) for good: from the current table and
     from every commit of the change table, finished or not. Run records and the mark stay.
