@@ -67,3 +67,14 @@ def test_layouts_become_the_same_turns(spark):
         assert (got[i].n_turns, got[i].turns_sha256) == (2, whole)
         assert (got[i].loss_chars, got[i].loss_sha256) == (len(a), hashlib.sha256(a.encode()).hexdigest())
     assert got[104].n_turns == 2 and got[104].loss_chars == 0
+
+
+def test_contents_of_any_kind_become_text(spark):
+    # Made-up messages whose content is no plain text.
+    contents = ["a", ["b", {"type": "text", "text": "c"}], 5, {"text": "d"}, {"url": "e"}, None, [], True]
+    records = [{"messages": [*({"role": "user", "content": c} for c in contents), "bare", {"role": 7}]}, {"prompt": ["x", "y"], "completion": 1.5}, {"who": "?"}]
+    turns = chat.read_turns(spark.createDataFrame([(i, 0, json.dumps(r)) for i, r in enumerate(records)], "conv_id long, turn long, record string"))
+    said = [(r.conv_id, r.role, r.text) for r in turns.where("layout IS NOT NULL").orderBy("conv_id", "part").collect()]
+    texts = ["a", "bc", "5", "d", '{"url": "e"}', "", "", "true"]
+    assert said == [*((0, "user", t) for t in texts), (0, "", "bare"), (0, "7", ""), (1, "user", "xy"), (1, "assistant", "1.5")]
+    assert [tuple(r) for r in chat.unread_records(turns).collect()] == [(2, 0, '{"who": "?"}')]

@@ -189,10 +189,14 @@ def test_licence_notices(documents, prose):
     found = {
         "Released under the MIT licence.\n": None, "x\nReleased under the MIT License.": "mit", "Licensed under CC BY-NC 4.0.": "cc-by-nc",
         "licensed under the APACHE license, version 2.0": "apache", "All rights reserved.": "reserved",
+        "GPLv3 or later": "any", "CC BY-SA 4.0": "any", "Lizenziert unter der MIT-Lizenz": "any", "dedicated under CC0 1.0": "any",
     }
     docs = documents(*ordinary, *found, None, "", "We discussed permission to leave early with the whole team on Monday afternoon")
     got = {r.doc_id: r.family for r in licenses.find_notices(docs, *licenses.train(docs)).collect()}
     expected = {60 + i: family for i, family in enumerate(found.values()) if family}
+    # Short notices are found, though the model may leave their family open.
+    assert all(got.pop(i) for i, family in expected.items() if family == "any")
+    expected = {i: family for i, family in expected.items() if family != "any"}
     assert {i: got.get(i) for i in expected} == expected and set(got) <= {60, *expected}
 
 

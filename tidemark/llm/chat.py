@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -47,11 +48,23 @@ class Layout:
         if self.items is None:
             for role, path in self.parts:
                 if path not in self.optional or record.get(path):
-                    yield role, record.get(path) or ""
+                    yield role, plain_text(record.get(path))
         else:
             for item in (record[self.items] or []) if self.items else [record]:
-                role = item.get(self.role) or ""
-                yield ROLE_NAMES.get(role, role) if self.other_roles else role, item.get(self.text) or ""
+                # A bare text among the messages is a turn of nobody in particular.
+                item = item if isinstance(item, dict) else {self.text: item}
+                role = plain_text(item.get(self.role))
+                yield ROLE_NAMES.get(role, role) if self.other_roles else role, plain_text(item.get(self.text))
+
+
+def plain_text(value: object) -> str:
+    """A message's content as text. Parts of a list follow each other, an object with a text stands
+    for that text, and anything else, such as a number or an image's address, is its JSON."""
+    if isinstance(value, list):
+        return "".join(map(plain_text, value))
+    if isinstance(value, dict) and isinstance(value.get("text"), str):
+        return value["text"]
+    return value if isinstance(value, str) else "" if value is None else json.dumps(value, ensure_ascii=False)
 
 
 # Speakers of layouts with other names for them.
@@ -119,6 +132,11 @@ def read_turns(records: DataFrame) -> DataFrame:
     return records.select("conv_id", "turn", "record").mapInArrow(run, schema)
 
 
+def unread_records(turns: DataFrame) -> DataFrame:
+    """(conv_id, turn, record) of the records that no layout fits, which `format_turns` leaves out."""
+    return turns.where("layout IS NULL").select("conv_id", "turn", F.col("text").alias("record"))
+
+
 # The template's control strings, and others that trainers and tokenizers act on.
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 CONTROL = (START, MIDDLE, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")

@@ -2,10 +2,10 @@
 
 A multinomial logistic regression over word pairs tells the families of licences from each
 other and from ordinary text. It is trained on fragments of the notices below and on ordinary
-paragraphs of the corpus, and reads the paragraphs that mention a licence, right or
-permission. A paragraph that reads like a licence is given a family only if the
-model is as sure as it was of held-out fragments, and if the paragraph shares enough word
-pairs with one of the family's notices; otherwise its family is "unknown".
+paragraphs of the corpus, and reads every paragraph. One that reads like a licence is given a
+family only if the model is as sure as it was of held-out fragments, and if the paragraph shares
+enough word pairs with one of the family's notices. If it shares some with any notice, its family
+is "unknown"; if it shares none, it is ordinary text.
 
 Everything is Spark SQL and Spark ML.
 """
@@ -44,10 +44,24 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "SPDX-License-Identifier: CC-BY-NC-4.0",
     ),
+    "cc-by-sa": (
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-SA 4.0.",
+        "CC BY-SA 4.0",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
+    ),
+    "cc0": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "Dedicated to the public domain under CC0 1.0.",
+        "CC0 1.0 Universal",
+        "SPDX-License-Identifier: CC0-1.0",
+    ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
         "Released under the GNU GPL, version 2 or later.",
+        "GPLv3 or later",
+        "GPLv2 or later",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ),
     "mit": (
@@ -55,6 +69,9 @@ NOTICES = {
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
         "SPDX-License-Identifier: MIT",
+        "Lizenziert unter der MIT-Lizenz.",
+        "Publicado bajo la licencia MIT.",
+        "Distribué sous licence MIT.",
     ),
     "mpl": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
@@ -64,11 +81,13 @@ NOTICES = {
     "reserved": ("All rights reserved.", "Copyright (c) by the author. All rights reserved.", "No part of this work may be reproduced without written permission of the publisher."),
 }
 CLASSES = ["none", *NOTICES]
-# What a paragraph must mention to be read as a possible notice; every notice above does.
+# Ordinary paragraphs that mention such things are the hardest to tell from notices.
 MENTIONS = r"(?i)licen[cs]e|copyright|rights reserved|redistribut|permission|public domain|creative commons"
 
 # Ordinary paragraphs the model is trained on, as many again of them with such a mention.
 SAMPLE = 5_000
+# Documents from which those are chosen.
+SAMPLED_DOCUMENTS = 100_000
 FEATURES = 1 << 14
 # Share of held-out fragments that must be accepted, and least share of word pairs in common
 # with a notice.
@@ -96,6 +115,12 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "label double, notice string")
 
 
+def notice_pairs(spark: SparkSession) -> Column:
+    """The word pairs of all notices, as one constant."""
+    pairs = notices(spark).select(F.explode(word_pairs(F.col("notice")))).distinct().collect()
+    return F.array(*[F.lit(r[0]) for r in sorted(pairs)])
+
+
 def training_rows(docs: DataFrame) -> DataFrame:
     """(label, fold, terms): every fragment of a notice with at least three fifths of its
     words, and a fixed pseudo-random choice of ordinary paragraphs. Paragraphs that share two
@@ -107,11 +132,11 @@ def training_rows(docs: DataFrame) -> DataFrame:
     starts = lengths.select("*", F.explode(F.sequence(F.lit(1), F.col("n") - F.col("length") + 1)).alias("start"))
     fragments = starts.select("label", F.concat_ws(" ", F.slice("w", F.col("start"), F.col("length"))).alias("text"))
 
-    pairs = known.select(F.explode(word_pairs(F.col("notice")))).distinct().collect()
-    of_notices = F.array(*[F.lit(r[0]) for r in sorted(pairs)])
-    lines = paragraphs(docs).select("text", F.xxhash64("doc_id", "text").alias("order"))
+    share = min(1.0, SAMPLED_DOCUMENTS / max(docs.count(), 1))
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    lines = paragraphs(some).select("text", F.xxhash64("doc_id", "text").alias("order"))
     picked = lines.orderBy("order", "text").limit(SAMPLE).union(lines.where(F.col("text").rlike(MENTIONS)).orderBy("order", "text").limit(SAMPLE))
-    shared = F.size(F.array_intersect(word_pairs(F.col("text")), of_notices))
+    shared = F.size(F.array_intersect(word_pairs(F.col("text")), notice_pairs(docs.sparkSession)))
     ordinary = picked.where(shared < 2).select(F.lit(0.0).alias("label"), "text")
     return fragments.union(ordinary).select("label", F.pmod(F.xxhash64("text"), F.lit(5)).alias("fold"), word_pairs(F.col("text")).alias("terms"))
 
@@ -142,15 +167,15 @@ def find_notices(docs: DataFrame, model: LogisticRegressionModel, cut: float) ->
     of the shorter of both. Null and empty texts have no paragraphs. Rows are judged by
     themselves, repeated ones too. Extra columns are ignored.
     """
-    rows = stored(paragraphs(docs).where(F.col("text").rlike(MENTIONS)), "possible-notices")
-    rows = rows.withColumn("terms", word_pairs(F.col("text")))
-    scored = probabilities(rows, model).where(F.col("p")[0] < 0.5)
+    rows = paragraphs(docs).withColumn("terms", word_pairs(F.col("text")))
+    scored = stored(probabilities(rows, model).where(F.col("p")[0] < 0.5), "possible-notices")
     best = F.array_max(F.slice("p", 2, len(CLASSES) - 1))
     named = scored.select("doc_id", "paragraph", "text", "terms", best.alias("probability"), (F.array_position(F.slice("p", 2, len(CLASSES) - 1), best)).alias("class"))
 
     known = notices(docs.sparkSession).groupBy(F.col("label").cast("long").alias("class")).agg(F.collect_list(word_pairs(F.col("notice"))).alias("notices"))
     near = F.transform("notices", lambda n: F.size(F.array_intersect("terms", n)) / F.least(F.size("terms"), F.size(n)))
-    compared = named.join(F.broadcast(known), "class").withColumn("similarity", F.array_max(near))
+    like_any = F.arrays_overlap("terms", notice_pairs(docs.sparkSession))
+    compared = named.where(like_any).join(F.broadcast(known), "class").withColumn("similarity", F.array_max(near))
     family = F.element_at(F.array(*[F.lit(c) for c in NOTICES]), F.col("class").cast("int"))
     sure = (F.col("probability") >= cut) & (F.col("similarity") >= CONFIRMED)
     return compared.select("doc_id", "paragraph", F.when(sure, family).otherwise("unknown").alias("family"), "probability", "similarity", "text")
