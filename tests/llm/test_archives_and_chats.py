@@ -27,8 +27,14 @@ def test_archive_round_trip(spark, workdir):
     assert archive.read_archives(archive.write_archives(table.limit(0), workdir), workdir).count() == 0
 
 
+def test_archives_are_read_in_parallel(spark, workdir):
+    pages = spark.range(80).selectExpr("id AS page_id", "'u' AS url", "'text' AS html").repartition(8)
+    read = archive.read_archives(archive.write_archives(pages, workdir), workdir)
+    assert read.count() == 80 and read.selectExpr("spark_partition_id() AS task").distinct().count() > 4
+
+
 def test_damaged_records_are_reported():
-    whole = archive.record(1, "u", b"content", hashlib.sha1(b"content").hexdigest(), None, False)
+    whole = archive.record(1, "u", b"content", hashlib.sha1(b"content").hexdigest(), None, False, "2024-01-01T00:00:00Z")
     assert archive.read_record(next(archive.members(iter([whole]))))[2] == b"content"
     changed = gzip.compress(gzip.decompress(whole).replace(b"content", b"CONTENT"))
     shorter = gzip.compress(gzip.decompress(whole)[:-5])

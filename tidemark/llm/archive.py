@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -36,14 +37,15 @@ def open_folder(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri) if "://" in uri or uri.startswith("file:") else (LocalFileSystem(), uri)
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, revisit: bool) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, revisit: bool, date: str) -> bytes:
     """One WARC record as a gzip member. The block holds the HTTP headers, then the payload
-    unless the record is a revisit."""
+    unless the record is a revisit. `date` is when the page was archived, in UTC."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if revisit else http + payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": f"<{_ID}{'' if page_id is None else page_id}>",
+        "WARC-Date": date,
         "WARC-Target-URI": None if url is None else quote(url, safe=":/?#[]@!$&'()*+,;=%~"),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "WARC-Block-Digest": f"sha1:{hashlib.sha1(block).hexdigest()}",
@@ -70,6 +72,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     shared = rows.where(F.octet_length("payload") >= LEAST_SHARED).groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("*").alias("n"))
     shared = stored(shared.where("n > 1").drop("n"), "shared-payloads")
 
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
         system.create_dir(path)
@@ -79,7 +83,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             for batch in batches:
                 for row in zip(*batch.columns, strict=True):
                     page_id, url, payload, digest, kept = (x.as_py() for x in row)
-                    out.write(record(page_id, url, payload, digest, kept, kept is not None and kept != page_id))
+                    out.write(record(page_id, url, payload, digest, kept, kept is not None and kept != page_id, date))
                     n += 1
         yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([n], pa.int64())], ["archive", "n_records"])
 
@@ -158,7 +162,8 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = False)
                 if rows:
                     yield _table(rows, columns, kinds)
 
-    one_each = archives.select("archive").repartition(F.col("archive"))
+    # With a fixed number of partitions, Spark does not merge these few small rows into one task.
+    one_each = archives.select("archive").repartitionByRange(max(archives.count(), 1), "archive")
     return one_each.mapInArrow(read, RECORDS + ", payload binary" * with_payload)
 
 
