@@ -96,6 +96,52 @@ def test_base_scores_and_suffix_tree(documents, prose):
     assert scoring.score_documents(docs, F.lit(True)).count() == len(texts)
 
 
+def test_a_passage_is_learnt_from_two_documents(documents, prose):
+    # The share keeps every word out of the tree, as if the corpus were very large.
+    passage = prose(90, 77)
+    texts = [f"{prose(40, i)} {passage}" for i in (1, 2, 3)] + [prose(130, i) for i in range(10, 40)] + [None, "a " * 50, "b"]
+    docs = documents(*texts)
+    scores = scoring.score_documents(docs, F.col("doc_id").isin(0, 10), share=0.02)
+    got = {r.doc_id: r for r in scores.collect()}
+
+    words = [scoring.tokens(t) for t in texts]
+    trained = [i for i in range(len(texts)) if i not in (0, 10)]
+    counts = Counter(w for i in trained for w in words[i])
+    total, floor = sum(counts.values()), math.log10(sum(counts.values()) + len(counts) + 1)
+    cut = []
+    for text in words:
+        starts, context, run = scoring.phrases([text])
+        cut.append(list(zip(starts.tolist(), [*starts[1:].tolist(), len(text)], context.tolist(), run.tolist())))
+    after, runs, highest = Counter(), {}, {}
+    for i in trained:
+        after.update(c for _, _, c, _ in cut[i])
+        for start, end, c, r in cut[i]:
+            runs.setdefault(c, Counter())[r] += 1
+            highest[r] = math.log10(0.75) + (end - start) * (math.log10(0.02 * total + 1) - floor)
+    for i, text in enumerate(words):
+        expected = 0.0
+        for start, end, context, run in cut[i]:
+            following = runs.get(context, Counter())
+            gain = sum(k * (math.log10(k / after[context]) - highest[r]) for r, k in following.items())
+            recalled = math.log10(0.25 * following[run] / after[context]) if following[run] > 1 else -math.inf
+            if following and gain > len(following) * math.log10(after[context]) and recalled > highest[run]:
+                expected += recalled
+            else:
+                expected += math.log10(0.75) + sum(math.log10(counts[w] + 1) - floor for w in text[start:end])
+        assert math.isclose(got[i].score, expected, rel_tol=1e-9), i
+    assert got[0].score > 0.7 * got[0].base_score and got[10].score < got[10].base_score
+
+
+def test_phrases_are_cut_alike_in_any_text(prose):
+    passage = scoring.tokens(prose(200, 5))[:-1]
+    texts = [passage, [*scoring.tokens(prose(31, 6))[:-1], *passage], [b""], [b"a"] * 50]
+    starts, context, run = scoring.phrases(texts)
+    seen = dict(zip(starts.tolist(), zip(context.tolist(), run.tolist())))
+    assert {0, 200, 431, 432} <= set(seen)
+    inner = [s for s in seen if 8 <= s < 170]
+    assert len(inner) > 8 and all(seen[s] == seen[s + 231] for s in inner)
+
+
 def test_next_word_probabilities_add_up_to_one():
     words = [b"", b"a", b"b", b"c"]
     tree = scoring.SuffixTree(words, np.array([40, 60, 60, 40]), 200, 4)

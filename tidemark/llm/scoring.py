@@ -1,23 +1,29 @@
-"""Scoring texts with a probabilistic suffix tree over words.
+"""Scoring texts with a probabilistic suffix tree over words and phrases.
 
 The next word depends on the longest context of preceding words that the tree retains. A
-context is retained when the words after it diverge from those after the next shorter context
-by more than its size explains, as after the words of a passage that many documents repeat.
-Without a retained context a word has its add-one frequency, so a word never seen still has a
-probability.
-
-The tree is grown one word of context at a time: a run of words is counted only where the run
-without its last word is itself frequent. Runs with less than a millionth of all tokens are
-dropped, so each length has at most a million runs, and the tree can be sent to every task.
-The rest of the vocabulary has no such bound: words below that share meet their counts in a
-join, as one row per document and word.
+context is retained when what follows it diverges from what follows the next shorter context
+by more than its size explains. Without a retained context a word has its add-one frequency,
+so a word never seen still has a probability.
+
+The tree has two parts:
+
+- Frequent words, and frequent runs of a few words, are sent to every task. Runs with less
+  than a millionth of all tokens are left out of this part, which bounds it.
+- Longer contexts predict whole phrases, and are kept from their second occurrence on, however
+  large the corpus is. So a passage that a few documents share is learnt at any size. This part
+  grows with the corpus, so it is a table, and the phrases of the documents meet it in a join.
+
+A phrase ends where a hash of its last two words says so, every eight words on average. Equal
+passages are therefore cut alike wherever they stand. Words that are not frequent meet their
+counts in a join too.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import compress, repeat
+from itertools import chain, compress, repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +39,18 @@ _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuv
 SHARE = 1e-6
 # Words in the longest run: two of context and the next one.
 LONGEST = 3
+# Words of context before a phrase.
+CONTEXT = 4
+# Probability that a phrase is drawn from those that followed its context before; otherwise it is
+# made up word by word.
+RECALLED = 0.25
+# Occurrences from which on a phrase after its context is kept.
+LEAST = 2
+# One in so many pairs of words ends a phrase.
+_PHRASE = 8
+# Odd factors of the hashes.
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_STEP = np.uint64(0xD6E8FEB86659FD93)
 # Distinct words, or runs, that a task gathers before it passes their counts on.
 _GATHERED = 500_000
 # Texts that a task holds as words at a time.
@@ -183,6 +201,55 @@ def learn(texts: DataFrame, words: DataFrame, share: float) -> tuple[SuffixTree,
     return tree, n_train
 
 
+def phrases(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the phrases of the texts start, counted over the words of all texts in a row, and
+    hashes of each phrase's context and of both together. No phrase spans two texts."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    word = np.fromiter(map(crc32, chain.from_iterable(texts)), np.uint64, int(sizes.sum())) + np.uint64(1)
+    word = word * _MIX
+    word ^= word >> np.uint64(29)
+    first = np.cumsum(sizes) - sizes
+    inside = np.arange(len(word)) - np.repeat(first, sizes)  # words before it in its text
+    pair = word.copy()
+    pair[1:] += word[:-1] * _STEP
+    ends = (pair * _MIX) >> np.uint64(40)
+    begins = inside == 0
+    begins[1:] |= (ends[:-1] % np.uint64(_PHRASE) == 0) & (inside[1:] > 1)
+    starts = np.flatnonzero(begins)
+
+    context = np.zeros(len(starts), np.uint64)
+    for back in range(1, CONTEXT + 1):
+        before = np.where(inside[starts] >= back, word[np.maximum(starts - back, 0)], np.uint64(0))
+        context = (context + before) * _STEP
+        context ^= context >> np.uint64(31)
+    lengths = np.diff(np.append(starts, len(word)))
+    power = np.cumprod(np.full(int(lengths.max(initial=1)), _STEP))
+    phrase = np.add.reduceat(word * power[np.arange(len(word)) - np.repeat(starts, lengths)], starts)
+    run = (phrase ^ (phrase >> np.uint64(32))) * _MIX + context
+    return starts, context.view(np.int64), run.view(np.int64)
+
+
+def recalled_phrases(parts: DataFrame) -> DataFrame:
+    """The phrases that contexts of the training texts predict: run, recalled (log10 of the
+    probability).
+
+    `parts` has one row per phrase: context, run, highest (the most that its words can give it,
+    as log10). A context is retained when its phrases diverge from what the words predict.
+    """
+    counted = parts.groupBy("context", "run").agg(F.count("*").alias("n"), F.max("highest").alias("highest"))
+    total, kinds = F.sum("n"), F.count("*")
+    gain = F.sum(F.col("n") * (F.log10("n") - F.col("highest"))) - total * F.log10(total)
+    contexts = counted.groupBy("context").agg(total.alias("total"), (gain > kinds * F.log10(total)).alias("diverges"))
+    recalled = F.log10(F.lit(RECALLED) * F.col("n") / F.col("total"))
+    return (
+        counted.where(F.col("n") >= LEAST)
+        .join(contexts.where((F.col("total") >= LEAST) & F.col("diverges")), "context")
+        .where(recalled > F.col("highest"))
+        .groupBy("run")
+        .agg(F.max(recalled).alias("recalled"))
+    )
+
+
 def score_documents(docs: DataFrame, held_out: Column, share: float = SHARE) -> DataFrame:
     """Scores each row of `docs` (doc_id, text; other columns are ignored) with a model learnt
     from the rows for which the condition `held_out` is not true.
@@ -190,7 +257,7 @@ def score_documents(docs: DataFrame, held_out: Column, share: float = SHARE) ->
     Returns doc_id, n_tokens (words and the end), n_known (those seen in training),
     train_tokens, base_score (single words with add-one smoothing) and score (the suffix
     tree), both log10. Null texts are empty ones and have one token. Repeated rows are scored
-    each. Without any training text every token has probability 1.
+    each. Without any training text every token has probability 1 in base_score.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -198,52 +265,89 @@ def score_documents(docs: DataFrame, held_out: Column, share: float = SHARE) ->
     words = stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
     tree, n_train = learn(texts.where("NOT held_out").select("text"), words, share)
     sent = spark.sparkContext.broadcast(tree)
+    # No word outside the tree is more frequent than this.
+    rare_at_most = float(np.log10(max(2.0, share * n_train) + 1)) - tree.log_floor
+    made_up = float(np.log10(1 - RECALLED))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per phrase; the first of a text has the sums over its frequent words."""
         model = sent.value
         place = dict(zip(model.words, range(len(model.words)), strict=True))
-        base = np.log10(model.base)
+        base = np.append(np.log10(model.base), 0.0)
         row = TaskContext.get().partitionId() << 36
         for batch in _groups(batches):
             listed = [tokens(t.as_py()) for t in batch.column("text")]
+            sizes = np.fromiter(map(len, listed), np.int64, len(listed))
+            first = np.cumsum(sizes) - sizes
+            # The tree's word numbers have two more places before each text.
+            real = np.arange(sizes.sum()) + 2 * np.repeat(np.arange(1, len(listed) + 1), sizes)
             numbers = model.numbers(listed, place)
-            scores = model.log10(numbers)
-            out: dict[str, list] = {c: [] for c in ("doc_id", "row", "word", "times", "known", "base", "score")}
-            end = 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), listed, strict=True):
-                row, start, end = row + 1, end + 2, end + 2 + len(text)
-                at = numbers[start:end]
-                rare = Counter(compress(text, at < 0))
-                here = at[at >= 0]
-                # What is known here makes one row, under a key that is no word.
-                for column, first, others in (
-                    ("doc_id", doc_id, repeat(None, len(rare))),
-                    ("row", row, repeat(row, len(rare))),
-                    ("word", b" %d" % row, rare),
-                    ("times", len(here), rare.values()),
-                    ("known", len(here), repeat(None, len(rare))),
-                    ("base", float(base[here].sum()), repeat(None, len(rare))),
-                    ("score", float(scores[start:end].sum()), repeat(None, len(rare))),
-                ):
-                    out[column].append(first)
-                    out[column].extend(others)
-            kinds = [batch.schema.field("doc_id").type, pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
-            yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out.values(), kinds, strict=True)], list(out))
+            score, number = model.log10(numbers)[real], numbers[real]
+            rare = number < 0
+            starts, context, run = phrases(listed)
+            of_text = np.searchsorted(first, starts, "right") - 1
+            opening = np.searchsorted(starts, first)
+            n_rare = np.add.reduceat(rare.astype(np.int64), starts)
+            by_words = np.add.reduceat(score, starts) + made_up
+
+            def once(sums: np.ndarray, kind: pa.DataType, size=len(starts), opening=opening) -> pa.Array:
+                column, missing = np.zeros(size, sums.dtype), np.ones(size, bool)
+                column[opening], missing[opening] = sums, False
+                return pa.array(column, kind, mask=missing)
+
+            doc_ids = batch.column("doc_id").take(pa.array(of_text))
+            others = pa.array(list(compress(chain.from_iterable(listed), rare)), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    doc_ids,
+                    pa.array(row + of_text),
+                    pa.array(context),
+                    pa.array(run),
+                    batch.column("held_out").take(pa.array(of_text)),
+                    pa.array(by_words),
+                    pa.array(by_words + n_rare * rare_at_most),
+                    once(np.add.reduceat((~rare).astype(np.int64), first), pa.int64()),
+                    once(np.add.reduceat(base[number], first), pa.float64()),
+                    once(np.add.reduceat(by_words, opening), pa.float64()),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_rare)), pa.int32()), others),
+                ],
+                ["doc_id", "row", "context", "run", "held_out", "by_words", "highest", "known", "base", "score", "rare"],
+            )
+            row += len(listed)
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    parts = texts.select("doc_id", "text").mapInArrow(
-        add_up, f"doc_id {kind}, row long, word binary, times long, known long, base double, score double"
+    parts = stored(
+        texts.mapInArrow(
+            cut,
+            f"doc_id {kind}, row long, context long, run long, held_out boolean, by_words double, highest double, "
+            "known long, base double, score double, rare array<binary>",
+        ),
+        "phrases",
+    )
+    recalled = stored(recalled_phrases(parts.where("NOT held_out").select("context", "run", "highest")), "recalled")
+    found = parts.select("doc_id", "row", "run", "by_words", "known", "base", "score", "rare").join(recalled, "run", "left")
+    # Sums of a text and corrections for recalled phrases go under a key that is no word.
+    own = F.when(F.col("known").isNotNull() | F.col("recalled").isNotNull(), F.array(F.concat(F.lit(" "), "row").cast("binary")))
+    listed = found.select(
+        "doc_id",
+        "row",
+        F.col("recalled").isNotNull().alias("is_recalled"),
+        "known",
+        "base",
+        (F.coalesce("score", F.lit(0.0)) + F.coalesce(F.col("recalled") - F.col("by_words"), F.lit(0.0))).alias("score"),
+        F.explode(F.concat(F.coalesce(own, F.array().cast("array<binary>")), "rare")).alias("word"),
     )
-    joined = parts.alias("d").join(words.alias("w"), "word", "left")
-    of_word = F.col("d.times") * (F.log10(F.col("w.n") + 1) - tree.log_floor)
+    joined = listed.alias("d").join(words.alias("w"), "word", "left")
+    is_word = ~F.startswith("word", F.lit(b" "))
+    of_word = F.log10(F.col("w.n") + 1) - tree.log_floor
     return (
         joined.groupBy("d.row")
         .agg(
             F.max("d.doc_id").alias("doc_id"),
-            F.sum("d.times").alias("n_tokens"),
-            F.sum(F.coalesce("d.known", F.when(F.col("w.n") > 0, F.col("d.times")), F.lit(0))).alias("n_known"),
-            F.sum(F.coalesce("d.base", of_word)).alias("base_score"),
-            F.sum(F.coalesce("d.score", of_word)).alias("score"),
+            F.sum(F.when(is_word, 1).otherwise(F.coalesce("d.known", F.lit(0)))).alias("n_tokens"),
+            F.sum(F.when(is_word, (F.col("w.n") > 0).cast("long")).otherwise(F.coalesce("d.known", F.lit(0)))).alias("n_known"),
+            F.sum(F.when(is_word, of_word).otherwise(F.coalesce("d.base", F.lit(0.0)))).alias("base_score"),
+            F.sum(F.when(is_word, F.when(F.col("is_recalled"), 0.0).otherwise(of_word)).otherwise(F.col("d.score"))).alias("score"),
         )
         .select("doc_id", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")
     )
