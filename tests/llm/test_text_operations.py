@@ -124,7 +124,7 @@ def test_a_passage_is_learnt_from_two_documents(documents, prose):
             following = runs.get(context, Counter())
             gain = sum(k * (math.log10(k / after[context]) - highest[r]) for r, k in following.items())
             recalled = math.log10(0.25 * following[run] / after[context]) if following[run] > 1 else -math.inf
-            if following and gain > len(following) * math.log10(after[context]) and recalled > highest[run]:
+            if following and gain > len(following) * math.log10(after[context]) and recalled > highest.get(run, 0.0):
                 expected += recalled
             else:
                 expected += math.log10(0.75) + sum(math.log10(counts[w] + 1) - floor for w in text[start:end])
