@@ -128,7 +128,7 @@ def test_a_passage_is_learnt_from_two_documents(documents, prose):
                 expected += recalled
             else:
                 expected += math.log10(0.75) + sum(math.log10(counts[w] + 1) - floor for w in text[start:end])
-        assert math.isclose(got[i].score, expected, rel_tol=1e-9), i
+        assert math.isclose(got[i].score, expected, rel_tol=1e-6), i  # phrases are kept in single precision
     assert got[0].score > 0.7 * got[0].base_score and got[10].score < got[10].base_score
 
 

@@ -288,14 +288,14 @@ def score_documents(docs: DataFrame, held_out: Column, share: float = SHARE) ->
             of_text = np.searchsorted(first, starts, "right") - 1
             opening = np.searchsorted(starts, first)
             n_rare = np.add.reduceat(rare.astype(np.int64), starts)
-            by_words = np.add.reduceat(score, starts) + made_up
+            by_words = (np.add.reduceat(score, starts) + made_up).astype(np.float32)
 
             def once(sums: np.ndarray, kind: pa.DataType, size=len(starts), opening=opening) -> pa.Array:
                 column, missing = np.zeros(size, sums.dtype), np.ones(size, bool)
                 column[opening], missing[opening] = sums, False
                 return pa.array(column, kind, mask=missing)
 
-            doc_ids = batch.column("doc_id").take(pa.array(of_text))
+            doc_ids = batch.column("doc_id").take(once(np.arange(len(listed)), pa.int64()))
             others = pa.array(list(compress(chain.from_iterable(listed), rare)), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -305,13 +305,12 @@ def score_documents(docs: DataFrame, held_out: Column, share: float = SHARE) ->
                     pa.array(run),
                     batch.column("held_out").take(pa.array(of_text)),
                     pa.array(by_words),
-                    pa.array(by_words + n_rare * rare_at_most),
                     once(np.add.reduceat((~rare).astype(np.int64), first), pa.int64()),
                     once(np.add.reduceat(base[number], first), pa.float64()),
-                    once(np.add.reduceat(by_words, opening), pa.float64()),
+                    once(np.add.reduceat(by_words.astype(float), opening), pa.float64()),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_rare)), pa.int32()), others),
                 ],
-                ["doc_id", "row", "context", "run", "held_out", "by_words", "highest", "known", "base", "score", "rare"],
+                ["doc_id", "row", "context", "run", "held_out", "by_words", "known", "base", "score", "rare"],
             )
             row += len(listed)
 
@@ -319,12 +318,13 @@ def score_documents(docs: DataFrame, held_out: Column, share: float = SHARE) ->
     parts = stored(
         texts.mapInArrow(
             cut,
-            f"doc_id {kind}, row long, context long, run long, held_out boolean, by_words double, highest double, "
+            f"doc_id {kind}, row long, context long, run long, held_out boolean, by_words float, "
             "known long, base double, score double, rare array<binary>",
         ),
         "phrases",
     )
-    recalled = stored(recalled_phrases(parts.where("NOT held_out").select("context", "run", "highest")), "recalled")
+    highest = (F.col("by_words") + F.size("rare") * F.lit(rare_at_most)).cast("float")
+    recalled = stored(recalled_phrases(parts.where("NOT held_out").select("context", "run", highest.alias("highest"))), "recalled")
     found = parts.select("doc_id", "row", "run", "by_words", "known", "base", "score", "rare").join(recalled, "run", "left")
     # Sums of a text and corrections for recalled phrases go under a key that is no word.
     own = F.when(F.col("known").isNotNull() | F.col("recalled").isNotNull(), F.array(F.concat(F.lit(" "), "row").cast("binary")))
@@ -334,7 +334,7 @@ def score_documents(docs: DataFrame, held_out: Column, share: float = SHARE) ->
         F.col("recalled").isNotNull().alias("is_recalled"),
         "known",
         "base",
-        (F.coalesce("score", F.lit(0.0)) + F.coalesce(F.col("recalled") - F.col("by_words"), F.lit(0.0))).alias("score"),
+        (F.coalesce("score", F.lit(0.0)) + F.coalesce(F.col("recalled") - F.col("by_words").cast("double"), F.lit(0.0))).alias("score"),
         F.explode(F.concat(F.coalesce(own, F.array().cast("array<binary>")), "rare")).alias("word"),
     )
     joined = listed.alias("d").join(words.alias("w"), "word", "left")
