@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm.common import join_spread
 from tidemark.llm import contamination, licenses, mixing, neardup, quality, scoring, tokens, toxicity
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -37,6 +38,15 @@ def test_token_counts_equal_the_tokenizers(documents, workdir, prose):
     assert tokens.count_tokens(docs.limit(0), workdir, TOKENIZER).count() == 0
 
 
+def test_frequent_keys_join_without_a_hot_task(spark, tmp_path):
+    spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, -1, id % 5000) AS k").write.parquet(str(tmp_path / "rows"))
+    left = spark.read.parquet(str(tmp_path / "rows"))
+    right = spark.range(-1, 4000).selectExpr("id AS k", "id * 2 AS twice")
+    joined = join_spread(left, right, "k")
+    assert rows(joined.select("id", "k", "twice")) == rows(left.join(right, "k").select("id", "k", "twice"))
+    assert join_spread(left.limit(0), right, "k").count() == 0
+
+
 def rows_of(values):
     return sorted(values, key=repr)
 

@@ -28,6 +28,18 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def join_spread(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner join of a stored table `rows` with `table`, which has one row per key.
+
+    A key that holds more than a thousandth of the rows would keep one task busy. There are
+    fewer than a thousand such keys, so their rows of `table` are sent to every task instead."""
+    least = rows.count() / 1000
+    often = rows.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > least).select(key)
+    sent = F.broadcast(stored(table.join(F.broadcast(often), key), "frequent-keys"))
+    others = rows.join(sent.select(key), key, "left_anti").join(table, key)
+    return rows.join(sent, key).unionByName(others)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; null has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_table, stored
+from tidemark.llm.common import join_spread, read_table, stored
 from tidemark.plans.store import has_data, new_workspace
 
 CACHE_SCHEMA = "digest binary, n_tokens long"
@@ -112,7 +112,7 @@ def count_tokens(docs: DataFrame, cache: str, tokenizer: str) -> DataFrame:
     fresh.mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(counts_at)
 
     counts = spark.read.schema(CACHE_SCHEMA).parquet(counts_at).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
-    return keyed.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
+    return join_spread(keyed, counts, "digest").select("doc_id", "n_bytes", "n_tokens")
 
 
 def token_counts(
