@@ -337,17 +337,19 @@ def score_documents(docs: DataFrame, held_out: Column, share: float = SHARE) ->
         (F.coalesce("score", F.lit(0.0)) + F.coalesce(F.col("recalled") - F.col("by_words").cast("double"), F.lit(0.0))).alias("score"),
         F.explode(F.concat(F.coalesce(own, F.array().cast("array<binary>")), "rare")).alias("word"),
     )
-    joined = listed.alias("d").join(words.alias("w"), "word", "left")
-    is_word = ~F.startswith("word", F.lit(b" "))
+    # Rows of words, which are most, have no sums to carry.
+    sums = F.when(F.startswith("word", F.lit(b" ")), F.struct("doc_id", "known", "base", "score")).alias("sums")
+    joined = listed.select("row", "word", "is_recalled", sums).alias("d").join(words.alias("w"), "word", "left")
+    is_word = F.col("sums").isNull()
     of_word = F.log10(F.col("w.n") + 1) - tree.log_floor
     return (
         joined.groupBy("d.row")
         .agg(
-            F.max("d.doc_id").alias("doc_id"),
-            F.sum(F.when(is_word, 1).otherwise(F.coalesce("d.known", F.lit(0)))).alias("n_tokens"),
-            F.sum(F.when(is_word, (F.col("w.n") > 0).cast("long")).otherwise(F.coalesce("d.known", F.lit(0)))).alias("n_known"),
-            F.sum(F.when(is_word, of_word).otherwise(F.coalesce("d.base", F.lit(0.0)))).alias("base_score"),
-            F.sum(F.when(is_word, F.when(F.col("is_recalled"), 0.0).otherwise(of_word)).otherwise(F.col("d.score"))).alias("score"),
+            F.max("sums.doc_id").alias("doc_id"),
+            F.sum(F.when(is_word, 1).otherwise(F.coalesce("sums.known", F.lit(0)))).alias("n_tokens"),
+            F.sum(F.when(is_word, (F.col("w.n") > 0).cast("long")).otherwise(F.coalesce("sums.known", F.lit(0)))).alias("n_known"),
+            F.sum(F.when(is_word, of_word).otherwise(F.coalesce("sums.base", F.lit(0.0)))).alias("base_score"),
+            F.sum(F.when(is_word, F.when(F.col("is_recalled"), 0.0).otherwise(of_word)).otherwise(F.col("sums.score"))).alias("score"),
         )
         .select("doc_id", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")
     )
