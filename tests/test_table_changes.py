@@ -77,6 +77,12 @@ def test_unreadable_times_are_reported(spark):
     ]
 
 
+def test_each_time_text_is_read_once(spark):
+    rows = spark.createDataFrame([("1", "a", "202401", "a", "2024-01-31 20:00:00.001", None, "x", "202401")], STORED)
+    plan = in_zone(rows, SPEC, "Asia/Shanghai")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == len(SPEC.time_columns) and "regexp_extract" not in plan
+
+
 def test_documents_are_delivered_once(spark, workdir):
     documents = spark.range(25).select(F.struct(F.format_string("k%03d", "id").alias("oid")).alias("_id"), "id")
     for shuffled in (documents, documents.repartition(5)):

@@ -16,6 +16,8 @@ MILLIS_PER_DAY = 86_400_000
 # Layout of stored time text: date, a space, 24-hour time and three fraction digits.
 STORED_PATTERN = "yyyy-MM-dd HH:mm:ss.SSS"
 STORED_TEXT_REGEX = r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\.(\d{3})\z"
+# Start and length of its year, month, day, hour, minute, second and milliseconds.
+STORED_PARTS = ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2), (21, 3))
 
 UTC_NAMES = frozenset({"UTC", "Z", "Etc/UTC", "GMT", "+00:00"})
 
@@ -41,13 +43,13 @@ def _split(wm: Column) -> tuple[Column, Column]:
 
 
 def _clock_text(ms_of_day: Column, with_millis: bool = True) -> Column:
-    h = F.floor(ms_of_day / F.lit(3_600_000)).cast("int")
-    m = F.floor(F.pmod(ms_of_day, F.lit(3_600_000)) / F.lit(60_000)).cast("int")
-    s = F.floor(F.pmod(ms_of_day, F.lit(60_000)) / F.lit(1000)).cast("int")
-    if not with_millis:
-        return F.format_string("%02d:%02d:%02d", h, m, s)
-    ms = F.pmod(ms_of_day, F.lit(1000)).cast("int")
-    return F.format_string("%02d:%02d:%02d.%03d", h, m, s, ms)
+    """Time of day as text. Its digits are those of one number, HHmmssSSS."""
+    h = F.floor(ms_of_day / F.lit(3_600_000))
+    m = F.floor(F.pmod(ms_of_day, F.lit(3_600_000)) / F.lit(60_000))
+    number = h * F.lit(10_000_000) + m * F.lit(100_000) + F.pmod(ms_of_day, F.lit(60_000))
+    digits = F.lpad(number.cast("string"), 9, "0")
+    parts = [F.substring(digits, 1, 2), F.lit(":"), F.substring(digits, 3, 2), F.lit(":"), F.substring(digits, 5, 2)]
+    return F.concat(*parts, *[F.lit("."), F.substring(digits, 7, 3)] * with_millis)
 
 
 def stored_text(ts: Column | str, zone: str = "UTC") -> Column:
@@ -186,7 +188,8 @@ def parse_stored_text(text: Column | str, zone: str = "UTC") -> Column:
     30 February or second 60), gives null instead of rolling over into the next unit.
     """
     text = as_column(text)
-    parts = [F.regexp_extract(text, STORED_TEXT_REGEX, i).cast("int") for i in range(1, 8)]
+    # In matching text every part has its place, so one match serves all of them.
+    parts = [F.substring(text, start, length).cast("int") for start, length in STORED_PARTS]
     matched = text.rlike(STORED_TEXT_REGEX)
     return F.when(matched, instant_from_parts(*parts, zone=zone))
 

@@ -43,10 +43,16 @@ def as_documents(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def in_zone(rows: DataFrame, spec: TableSpec, zone: str) -> DataFrame:
     """Stored rows of `spec` as if its times had been kept in `zone`. Unreadable texts stay, and
-    with them the month that was cut from one."""
-    instants = {c: parse_stored_text(c, spec.zone) for c in time_columns(rows, spec)}
+    with them the month that was cut from one.
+
+    Each text is read once, as a column of its own that text and month are then made from."""
+    instants = {c: f"_{c}_at" for c in time_columns(rows, spec)}
+    read = rows.withColumns({at: parse_stored_text(c, spec.zone) for c, at in instants.items()}) if instants else rows
     changed = {c: F.coalesce(stored_text(at, zone), F.col(c)) for c, at in instants.items()}
     if "dt" in rows.columns and spec.partition_by in instants:
-        changed["dt"] = F.when(F.col(spec.partition_by).isNotNull(), F.coalesce(month_key(instants[spec.partition_by], zone), F.col("dt")))
-        changed["_partition_path"] = F.coalesce(changed["dt"], F.lit(DEFAULT_PARTITION_PATH))
-    return rows.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in rows.columns))
+        month = F.coalesce(month_key(instants[spec.partition_by], zone), F.col("dt"))
+        changed["dt"] = F.when(F.col(spec.partition_by).isNotNull(), month)
+    moved = read.select(*(changed[c].alias(c) if c in changed else F.col(c) for c in rows.columns))
+    if "dt" in changed and "_partition_path" in rows.columns:
+        return moved.withColumn("_partition_path", F.coalesce("dt", F.lit(DEFAULT_PARTITION_PATH)))
+    return moved
