@@ -9,7 +9,10 @@ from collections import Counter
 import duckdb
 
 from compare import canon, spark_rows
+from tidemark.jobs import syncs
+from tidemark.jobs.common import contact_versions
 from tidemark.jobs.syncs import sync_run_series_contacts
+from tidemark.plans.increments import candidate_versions
 
 STATE_AT = """
 WITH latest AS (
@@ -64,3 +67,16 @@ def test_run_series_matches_brute_force(spark, small):
     assert got_cols[:3] == ["_commit_time", "_record_key", "_partition_path"]
     assert sum(got.values()) == len(expected)
     assert got == Counter(canon(v) for v in expected.values())
+
+
+def test_increments_of_a_series_compare_changed_documents_only(spark, small, monkeypatch):
+    compared = []
+
+    def noted(versions, *args):
+        compared.append(candidate_versions(versions, *args))
+        return compared[-1]
+
+    monkeypatch.setattr(syncs, "candidate_versions", noted)
+    sync_run_series_contacts(spark, small, runs_count=2)
+    (versions,) = compared
+    assert 0 < versions.count() < contact_versions(spark, small).count() / 2

@@ -24,7 +24,6 @@ from tidemark.jobs.common import (
     CONTACT_SPEC,
     DEFAULT_COMMIT,
     DEFAULT_CUTOFF,
-    contact_versions,
     history_tables,
     read_table,
     spec_named,
@@ -269,12 +268,11 @@ def sync_run_series_contacts(
     """One full sync then increments every few days, with retention after each run."""
     spec = spec_named(spark, folder, CONTACT_SPEC)
     store = _store(spark, spec, "sync-run-series")
-    versions = contact_versions(spark, folder)
     first = instant(first_cutoff)
     for i in range(runs_count):
         cutoff = first + timedelta(days=every_days * i)
         commit = commit_id_of(cutoff)
-        docs = collection_at(versions, cutoff, spec.key_column, spec_fields(spec))
+        docs = _docs_since_mark(spark, folder, store, cutoff)
         if i == 0:
             runs.sync_full(store, docs, cutoff, commit)
         else:

@@ -19,7 +19,13 @@ from tidemark.spec import instant
 
 # Largest set of keys, in bytes of text, that is sent to every task. Beyond it, the increment is
 # a good part of the collection, and all versions are compared.
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 96 * 1024 * 1024
+
+
+def few_enough(keys: DataFrame, column: str) -> bool:
+    """Whether the keys can be sent to every task, so that a join with them moves no other rows."""
+    size = F.sum(F.octet_length(F.col(column).cast("string")) + 16)
+    return keys.agg(F.coalesce(size, F.lit(0))).first()[0] <= BROADCAST_LIMIT_BYTES
 
 
 def candidate_versions(versions: DataFrame, cutoff: datetime | str, changed: Column, key: str = "_id") -> DataFrame:
@@ -29,8 +35,7 @@ def candidate_versions(versions: DataFrame, cutoff: datetime | str, changed: Col
     path = new_workspace(spark, "changed-keys")
     met.select(key_text(versions, key).alias("_changed")).where("_changed IS NOT NULL").distinct().write.parquet(path)
     keys = spark.read.schema("_changed string").parquet(path)
-    n_bytes = keys.agg(F.coalesce(F.sum(F.octet_length("_changed") + 16), F.lit(0))).first()[0]
-    if n_bytes > BROADCAST_LIMIT_BYTES:
+    if not few_enough(keys, "_changed"):
         return versions
     return versions.join(F.broadcast(keys), key_text(versions, key) == F.col("_changed"), "left_semi")
 
