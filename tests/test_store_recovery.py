@@ -6,6 +6,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from compare import spark_rows
@@ -183,3 +184,42 @@ def test_change_ranges_after_retention(spark, workdir):
     assert hist.read_changes_between(store.changes(), log, "t", commits[2], commits[4]).count() == whole.count()
     with pytest.raises(ValueError, match="older than the oldest retained"):
         hist.read_changes_between(store.changes(), log, "t", commits[0], commits[2])
+
+
+def test_small_commits_leave_stored_rows_in_their_tasks(spark, workdir, monkeypatch):
+    """Neither a merge nor retention shuffles the whole table for a batch of a few keys, and a
+    retention that was stopped is completed by the next one."""
+    plans = []
+
+    def noted(write):
+        def wrapper(*args, **kwargs):
+            rows = next(a for a in args if isinstance(a, DataFrame))
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return write(*args, **kwargs)
+
+        return wrapper
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before older commits were rewritten")
+
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        store = KeyedStore(spark, workdir, make_spec())
+        for n in range(4):
+            at = FIRST + timedelta(days=n)
+            with monkeypatch.context() as watched:
+                watched.setattr(sync, "keyed_layout", noted(sync.keyed_layout))
+                (sync.sync_incremental if n else sync.sync_full)(store, docs(spark, n), at, commit_id_of(at))
+        with monkeypatch.context() as stopped:
+            stopped.setattr(KeyedStore, "write_changes", stop)
+            with pytest.raises(RuntimeError):
+                sync.expire_history(store, 2)
+        monkeypatch.setattr(KeyedStore, "write_changes", noted(KeyedStore.write_changes))
+        r0 = sync.expire_history(store, 1)
+    finally:
+        spark.conf.set(threshold, usual)
+    assert len(plans) == 4 and not any("SortMergeJoin" in plan for plan in plans)
+    assert store.changes().where(F.col("_commit_time") <= r0).groupBy("_record_key").count().where("count > 1").isEmpty()
+    assert spark_rows(store.read_as_of(r0))[1] == spark_rows(store.current())[1]

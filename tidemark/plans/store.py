@@ -56,6 +56,10 @@ LOG_COLUMNS = ("commit_time", "table_name", "mode", "event", "range_begin", "ran
 # commit ids are bounded by the calendar and the schedule, never by data volume.
 MAX_PARTITION_VALUES = 100_000
 
+# A merge lays months out anew once they have more small files than this on average.
+SMALL_FILE_BYTES = 16 * 1024 * 1024
+MAX_SMALL_FILES = 16
+
 
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for staging and checkpoints: the session's `spark.checkpoint.dir`.
@@ -105,6 +109,16 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def small_files(spark: SparkSession, path: str) -> int:
+    """Number of data files of a table that are smaller than `SMALL_FILE_BYTES`."""
+    p, fs = _hadoop_path(spark, path)
+    files, n = fs.listFiles(p, True), 0
+    while files.hasNext():
+        file = files.next()
+        n += file.getLen() < SMALL_FILE_BYTES and not file.getPath().getName().startswith(("_", "."))
+    return n
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this run created itself."""
     p, fs = _hadoop_path(spark, path)
@@ -121,16 +135,19 @@ def read_partitioned(spark: SparkSession, path: str, partition_cols: tuple[str,
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
-def keyed_layout(rows: DataFrame, key: str, partition_col: str | None = None):
+def keyed_layout(rows: DataFrame, key: str, partition_col: str | None = None, rebalance: bool = True):
     """A writer for a keyed table laid out for key lookups: rows rebalanced by partition (so
     a month holding a third of the rows is split over many tasks), sorted by key within each
     task so row-group statistics on the key are narrow, and a Parquet Bloom filter on the key
-    in every file. A lookup or semi-join on a few keys then skips most row groups."""
+    in every file, sized by the file's keys. A lookup or semi-join on a few keys then skips most
+    row groups. Rows that lie together by partition already need no `rebalance`."""
     if partition_col:
-        rows = rows.hint("rebalance", partition_col).sortWithinPartitions(partition_col, key)
+        rows = rows.hint("rebalance", partition_col) if rebalance else rows
+        rows = rows.sortWithinPartitions(partition_col, key)
     else:
         rows = rows.sortWithinPartitions(key)
-    return rows.write.option(f"parquet.bloom.filter.enabled#{key}", "true")
+    sized = rows.write.option("parquet.bloom.filter.adaptive.enabled", "true")
+    return sized.option(f"parquet.bloom.filter.enabled#{key}", "true")
 
 
 def collect_values(df: DataFrame, col: str) -> list:
@@ -249,6 +266,10 @@ class KeyedStore:
         full load, which drops what came before it. None before any commit."""
         return max(filter(None, (self._last_of("expire"), self.last_finished("full"))), default=None)
 
+    def last_expired(self) -> str | None:
+        """The oldest commit kept by the last retention that ran to its end."""
+        return self._last_of("expired")
+
     def last_finished(self, mode: str | None = None) -> str | None:
         """Greatest finished commit id, of runs of one mode if given."""
         done = self.all_runs().where((F.col("event") == "finish") & (F.col("table_name") == self.spec.table_name))

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from tidemark.operators.merge import reconcile, upsert_by_key
 from tidemark.operators.normalize import DEFAULT_PARTITION_PATH, normalize_documents, stamp_lineage
 from tidemark.operators.stored_times import in_zone
+from tidemark.plans.increments import few_enough
 from tidemark.plans.store import (
     LOG_COLUMNS,
+    MAX_SMALL_FILES,
     lineage_first,
     KeyedStore,
     clear_partitions,
@@ -27,6 +29,7 @@ from tidemark.plans.store import (
     in_values,
     keyed_layout,
     remove_own_folder,
+    small_files,
 )
 from tidemark.sources import history as hist
 from tidemark.sources.collection import in_closed_range, in_day, key_text
@@ -177,16 +180,23 @@ def _removals(keys: DataFrame, commit: str, spec) -> DataFrame:
 
 def _merge_partitioned(store: KeyedStore, written: DataFrame, removed: DataFrame | None = None) -> None:
     """Rewrite only touched months: the batch's months and the old months of batch keys
-    (and of removed keys)."""
+    (and of removed keys).
+
+    The keys of a usual batch are sent to every task. The stored rows then go from their month's
+    old files to its new ones without a shuffle, until many small files have come together."""
     key = store.spec.key_column
     current = store.current()
     batch_keys = written.select(key)
     if removed is not None:
         batch_keys = batch_keys.unionByName(removed.select(key))
+    in_place = few_enough(batch_keys, key)
+    batch_keys = F.broadcast(batch_keys) if in_place else batch_keys
     old_dts = collect_values(current.select(key, "dt").join(batch_keys, key, "left_semi"), "dt")
     touched = sorted(set(old_dts) | set(collect_values(written, "dt")), key=lambda v: (v is None, v))
     if not touched:
         return
+    in_place = in_place and small_files(store.spark, store.current_path) <= MAX_SMALL_FILES * len(touched)
+    written = written.hint("rebalance", "dt") if in_place else written
     survivors = current.where(in_values("dt", touched)).join(batch_keys, key, "left_anti")
     new_rows = lineage_first(survivors.unionByName(written, allowMissingColumns=True))
     obs = Observation(f"touched_{id(new_rows)}")
@@ -195,9 +205,8 @@ def _merge_partitioned(store: KeyedStore, written: DataFrame, removed: DataFrame
         F.collect_set("dt").alias("dts"),
         F.max(F.when(F.col("dt").isNull(), F.lit(1)).otherwise(F.lit(0))).alias("has_null"),
     )
-    keyed_layout(observed, key, "dt").mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "dt"
-    ).parquet(store.current_path)
+    layout = keyed_layout(observed, key, "dt", rebalance=not in_place)
+    layout.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(store.current_path)
     store.forget_schema(store.current_path)
     m = obs.get
     present = set(m.get("dts") or [])
@@ -406,6 +415,9 @@ def expire_history(store: KeyedStore, keep_commits: int = 3) -> str | None:
 
     A row at commit c survives if c >= r0, or if c is its key's greatest finished commit at
     or before r0. Only partitions older than r0 are rewritten; unfinished commits go.
+
+    What an earlier call kept was the newest of its key then, so only commits after that call's
+    r0 can replace it. A call that was stopped leaves no "expired" record and is not relied on.
     """
     runs = store.all_runs().where((F.col("table_name") == store.spec.table_name) & (F.col("event") == "finish"))
     finished = sorted(collect_values(runs, "commit_time"), reverse=True)
@@ -415,21 +427,26 @@ def expire_history(store: KeyedStore, keep_commits: int = 3) -> str | None:
         clear_partitions(store.spark, store.changes_path, _changes_schema(store), "_commit_time", unfinished)
         return None
     r0 = max(finished[keep_commits - 1], store.last_finished("full") or "")
+    done = store.last_expired()
     store.append_run(r0, "retention", "expire")
     older_commits = sorted(c for c in in_changes if c < r0 and c in set(finished))
     if not older_commits:
         clear_partitions(store.spark, store.changes_path, _changes_schema(store), "_commit_time", unfinished)
+        store.append_run(r0, "retention", "expired")
         return r0
     rows = store.finished_changes().where(F.col("_commit_time") <= F.lit(r0))
-    last = rows.groupBy("_record_key").agg(F.max("_commit_time").alias("_last"))
+    later = rows.where(F.col("_commit_time") > F.lit(max(older_commits[0], done or "")))
+    last = later.groupBy(F.col("_record_key").alias("_key")).agg(F.max("_commit_time").alias("_last"))
+    last = F.broadcast(last) if few_enough(later, "_record_key") else last
     older = rows.where(F.col("_commit_time") < F.lit(r0))
-    survivors = older.join(last, (older["_record_key"] == last["_record_key"]) & (older["_commit_time"] == last["_last"]), "left_semi")
+    survivors = older.join(last, (F.col("_record_key") == F.col("_key")) & (F.col("_commit_time") < F.col("_last")), "left_anti")
     obs = Observation(f"expire_{id(rows)}")
     observed = survivors.observe(obs, F.collect_set("_commit_time").alias("kept"))
     store.write_changes(observed)
     kept = set(obs.get.get("kept") or [])
     gone = [c for c in older_commits if c not in kept] + unfinished
     clear_partitions(store.spark, store.changes_path, _changes_schema(store), "_commit_time", gone)
+    store.append_run(r0, "retention", "expired")
     return r0
 
 
