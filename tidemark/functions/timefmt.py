@@ -53,11 +53,10 @@ def _clock_text(ms_of_day: Column, with_millis: bool = True) -> Column:
 
 
 def stored_text(ts: Column | str, zone: str = "UTC") -> Column:
-    """`yyyy-MM-dd HH:mm:ss.SSS` wall-clock text of `ts` in `zone`; finer digits are cut."""
-    ts = as_column(ts)
+    """`yyyy-MM-dd HH:mm:ss.SSS` wall-clock text of `ts` in `zone`; finer digits are cut. A null
+    makes every part null, and without a condition Spark computes shared parts once."""
     day, ms = _split(wall_micros(ts, zone))
-    text = F.concat(day.cast("string"), F.lit(" "), _clock_text(ms))
-    return F.when(ts.isNotNull(), text)
+    return F.concat(day.cast("string"), F.lit(" "), _clock_text(ms))
 
 
 def iso_text(ts: Column | str, zone: str = "UTC", literal_utc_suffix: bool = False) -> Column:
