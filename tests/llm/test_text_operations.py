@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.common import join_spread
+from tidemark.llm.common import join_spread, stored
 from tidemark.llm import contamination, licenses, mixing, neardup, quality, scoring, tokens, toxicity
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -110,6 +110,7 @@ def test_a_passage_is_learnt_from_two_documents(documents, prose):
     # The share keeps every word out of the tree, as if the corpus were very large.
     passage = prose(90, 77)
     texts = [f"{prose(40, i)} {passage}" for i in (1, 2, 3)] + [prose(130, i) for i in range(10, 40)] + [None, "a " * 50, "b"]
+    texts += [f"{passage} {prose(40, i)}" for i in (50, 51)]  # a first phrase that recurs
     docs = documents(*texts)
     scores = scoring.score_documents(docs, F.col("doc_id").isin(0, 10), share=0.02)
     got = {r.doc_id: r for r in scores.collect()}
@@ -142,6 +143,25 @@ def test_a_passage_is_learnt_from_two_documents(documents, prose):
     assert got[0].score > 0.7 * got[0].base_score and got[10].score < got[10].base_score
 
 
+def test_phrases_that_never_recur_are_not_stored(documents, prose, monkeypatch):
+    tables = {}
+
+    def noted(rows, label):
+        tables[label] = stored(rows, label)
+        return tables[label]
+
+    monkeypatch.setattr(scoring, "stored", noted)
+    texts = [prose(300, i) for i in range(40)]
+    assert scoring.score_documents(documents(*texts), F.lit(False)).count() == len(texts)
+    n_phrases = sum(len(scoring.phrases([scoring.tokens(t)])[0]) for t in texts)
+    assert len(texts) <= tables["phrases"].count() < n_phrases / 10
+
+
+def test_scores_without_training_texts(documents, prose):
+    got = scoring.score_documents(documents(prose(60, 1), prose(60, 1), None), F.lit(True)).collect()
+    assert [(r.n_known, r.train_tokens, r.base_score) for r in got] == [(0, 0, 0.0)] * 3
+
+
 def test_phrases_are_cut_alike_in_any_text(prose):
     passage = scoring.tokens(prose(200, 5))[:-1]
     texts = [passage, [*scoring.tokens(prose(31, 6))[:-1], *passage], [b""], [b"a"] * 50]

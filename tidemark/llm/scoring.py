@@ -11,11 +11,12 @@ The tree has two parts:
   than a millionth of all tokens are left out of this part, which bounds it.
 - Longer contexts predict whole phrases, and are kept from their second occurrence on, however
   large the corpus is. So a passage that a few documents share is learnt at any size. This part
-  grows with the corpus, so it is a table, and the phrases of the documents meet it in a join.
+  grows with the corpus, so no task holds it: the phrases of all documents are shuffled once, by
+  their contexts, and counted where they meet.
 
 A phrase ends where a hash of its last two words says so, every eight words on average. Equal
-passages are therefore cut alike wherever they stand. Words that are not frequent meet their
-counts in a join too.
+passages are therefore cut alike wherever they stand. The counts of less frequent words are sent
+to every task as well; only rare words meet theirs in a join.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import read_table, stored
@@ -37,6 +38,8 @@ _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuv
 
 # Share of all tokens that a run of words needs to be kept; its inverse bounds their number.
 SHARE = 1e-6
+# Words this much less frequent than those in runs are still sent to every task with their counts.
+LESS = 0.1
 # Words in the longest run: two of context and the next one.
 LONGEST = 3
 # Words of context before a phrase.
@@ -70,21 +73,18 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of the words in the training texts, and 0 for words only in others."""
+    """Counts of the words in the texts."""
     learnt: Counter[bytes] = Counter()
-    unseen: set[bytes] = set()
 
     def gathered() -> pa.RecordBatch:
-        words = [*learnt, *(w for w in unseen if w not in learnt)]
-        counts = [*learnt.values(), *repeat(0, len(words) - len(learnt))]
+        columns = [pa.array(list(learnt), pa.binary()), pa.array(list(learnt.values()), pa.int64())]
         learnt.clear()
-        unseen.clear()
-        return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(counts, pa.int64())], ["word", "n"])
+        return pa.RecordBatch.from_arrays(columns, ["word", "n"])
 
     for batch in batches:
-        for text, held_out in zip(batch.column("text"), batch.column("held_out").to_pylist(), strict=True):
-            (unseen if held_out else learnt).update(tokens(text.as_py()))
-            if len(learnt) + len(unseen) > _GATHERED:
+        for text in batch.column("text"):
+            learnt.update(tokens(text.as_py()))
+            if len(learnt) > _GATHERED:
                 yield gathered()
     yield gathered()
 
@@ -123,12 +123,12 @@ class SuffixTree:
         return np.concatenate([x for p in parts for x in (start, p)])
 
     def runs(self, word: np.ndarray, length: int) -> np.ndarray:
-        """Keys of the runs of `length` words that end at each word, -1 where the run before
-        the word or the word itself is not frequent."""
+        """Keys of the runs of `length` words that end at each word, -1 where the run without
+        its last word or without its first is not frequent: then neither is the whole."""
         run = word
         for n in range(2, length + 1):
             before = np.concatenate([[-1], run[:-1]])
-            key = np.where((before >= 0) & (word >= 0), before << 32 | word, -1)
+            key = np.where((before >= 0) & (run >= 0), before << 32 | word, -1)
             run = key if n == length else np.where(key >= 0, _find(self.keys[n - 2], key), -1)
         return run
 
@@ -171,9 +171,9 @@ class SuffixTree:
 def learn(texts: DataFrame, words: DataFrame, share: float) -> tuple[SuffixTree, int]:
     """The tree of the training texts (text), and the number of their tokens."""
     spark = texts.sparkSession
-    n_train, n_distinct = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    n_train, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = max(2.0, share * n_train)
-    frequent = words.where(F.col("n") >= least).toArrow()
+    frequent = words.where(F.col("n") >= least).toArrow().sort_by([("n", "descending")])
     tree = SuffixTree(frequent.column("word").to_pylist(), frequent.column("n").to_numpy(), n_train, n_distinct)
     for length in range(2, LONGEST + 1) if frequent.num_rows else []:
         sent = spark.sparkContext.broadcast(tree)
@@ -229,25 +229,44 @@ def phrases(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return starts, context.view(np.int64), run.view(np.int64)
 
 
-def recalled_phrases(parts: DataFrame) -> DataFrame:
-    """The phrases that contexts of the training texts predict: run, recalled (log10 of the
-    probability).
+def _recalled(total: Column, diverges: Column) -> Column:
+    """Log10 of the probability of a phrase that followed its context `n` times of `total`; null
+    where it is made up word by word, which gives it `most` at best."""
+    recalled = F.log10(F.lit(RECALLED) * F.col("n")) - F.log10(total)
+    return F.when((F.col("n") >= LEAST) & diverges & (recalled > F.col("most")), recalled)
 
-    `parts` has one row per phrase: context, run, highest (the most that its words can give it,
-    as log10). A context is retained when its phrases diverge from what the words predict.
+
+def recall_phrases(parts: DataFrame) -> DataFrame:
+    """Adds `recalled`, the log10 of the probability with which its context predicts a phrase,
+    null where it does not, and leaves out the rows that then add nothing to a text's sums.
+
+    `parts` has one row per phrase: place (its context), run (context and phrase), highest (the
+    most that its words can give it, as log10; null where it is not learnt from), text (not null
+    for the first phrase of a text) and rare (words to look up). A context is retained when its
+    phrases diverge from what the words predict.
+
+    All texts begin in the same context. So that no task gets them all, the place of a first
+    phrase is its run, and the totals of their context are summed up afterwards.
     """
-    counted = parts.groupBy("context", "run").agg(F.count("*").alias("n"), F.max("highest").alias("highest"))
-    total, kinds = F.sum("n"), F.count("*")
-    gain = F.sum(F.col("n") * (F.log10("n") - F.col("highest"))) - total * F.log10(total)
-    contexts = counted.groupBy("context").agg(total.alias("total"), (gain > kinds * F.log10(total)).alias("diverges"))
-    recalled = F.log10(F.lit(RECALLED) * F.col("n") / F.col("total"))
-    return (
-        counted.where(F.col("n") >= LEAST)
-        .join(contexts.where((F.col("total") >= LEAST) & F.col("diverges")), "context")
-        .where(recalled > F.col("highest"))
-        .groupBy("run")
-        .agg(F.max(recalled).alias("recalled"))
+    learnt = F.col("highest").isNotNull()
+    totals = {
+        "total": F.count("highest"),
+        "kinds": F.sum(F.when(learnt, 1 / F.col("n"))),
+        "gain": F.sum(F.when(learnt, F.log10("n") - F.col("most"))),
+    }
+    same, beside = Window.partitionBy("place", "run"), Window.partitionBy("place")
+    counted = (
+        parts.repartition("place")
+        .withColumns({"n": F.count("highest").over(same), "most": F.max("highest").over(same)})
+        .withColumns({name: total.over(beside) for name, total in totals.items()})
     )
+    diverges = F.col("gain") - F.col("total") * F.log10("total") > F.round("kinds") * F.log10("total")
+    is_first = F.col("text").isNotNull()
+    found = counted.withColumn("recalled", F.when(~is_first, _recalled(F.col("total"), diverges)))
+    found = stored(found.where(is_first | F.col("recalled").isNotNull() | (F.size("rare") > 0)).drop("place", "run", *totals), "phrases")
+    total, first_diverge = found.where(is_first).agg(*(t.alias(name) for name, t in totals.items())).select("total", diverges).first()
+    at_first = _recalled(F.lit(total), F.lit(bool(first_diverge)))
+    return found.withColumn("recalled", F.when(is_first, at_first).otherwise(F.col("recalled")))
 
 
 def score_documents(docs: DataFrame, held_out: Column, share: float = SHARE) -> DataFrame:
@@ -261,19 +280,24 @@ def score_documents(docs: DataFrame, held_out: Column, share: float = SHARE) ->
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counted = texts.select("text", "held_out").mapInArrow(_count_words, "word binary, n long")
+    learnt = texts.where("NOT held_out").select("text")
+    counted = learnt.mapInArrow(_count_words, "word binary, n long")
     words = stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "words")
-    tree, n_train = learn(texts.where("NOT held_out").select("text"), words, share)
-    sent = spark.sparkContext.broadcast(tree)
-    # No word outside the tree is more frequent than this.
-    rare_at_most = float(np.log10(max(2.0, share * n_train) + 1)) - tree.log_floor
+    tree, n_train = learn(learnt, words, share)
+    # No word outside the tree is more frequent than `least`.
+    least = max(2.0, share * n_train)
+    is_rare = F.col("n") < max(2.0, LESS * least)
+    less = words.where(~is_rare & (F.col("n") < least)).toArrow()
+    sent = spark.sparkContext.broadcast((tree, less.column("word").to_pylist(), less.column("n").to_numpy()))
+    rare_at_most = float(np.log10(least + 1)) - tree.log_floor
     made_up = float(np.log10(1 - RECALLED))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per phrase; the first of a text has the sums over its frequent words."""
-        model = sent.value
-        place = dict(zip(model.words, range(len(model.words)), strict=True))
-        base = np.append(np.log10(model.base), 0.0)
+        """One row per phrase; the first of a text has the sums over its words that are not rare."""
+        model, others, counts = sent.value
+        size = len(model.words)
+        place = dict(zip(chain(model.words, others), range(size + len(others)), strict=True))
+        base = np.concatenate([np.log10(model.base), np.log10(counts + 1) - model.log_floor, [0.0]])
         row = TaskContext.get().partitionId() << 36
         for batch in _groups(batches):
             listed = [tokens(t.as_py()) for t in batch.column("text")]
@@ -282,75 +306,77 @@ def score_documents(docs: DataFrame, held_out: Column, share: float = SHARE) ->
             # The tree's word numbers have two more places before each text.
             real = np.arange(sizes.sum()) + 2 * np.repeat(np.arange(1, len(listed) + 1), sizes)
             numbers = model.numbers(listed, place)
-            score, number = model.log10(numbers)[real], numbers[real]
+            in_tree = np.where(numbers < size, numbers, -1)
+            score, number, outside = model.log10(in_tree)[real], numbers[real], in_tree[real] < 0
             rare = number < 0
             starts, context, run = phrases(listed)
             of_text = np.searchsorted(first, starts, "right") - 1
             opening = np.searchsorted(starts, first)
-            n_rare = np.add.reduceat(rare.astype(np.int64), starts)
-            by_words = (np.add.reduceat(score, starts) + made_up).astype(np.float32)
-
-            def once(sums: np.ndarray, kind: pa.DataType, size=len(starts), opening=opening) -> pa.Array:
-                column, missing = np.zeros(size, sums.dtype), np.ones(size, bool)
-                column[opening], missing[opening] = sums, False
-                return pa.array(column, kind, mask=missing)
+            context[opening] = run[opening]
+            highest = np.add.reduceat(score + np.where(outside, rare_at_most, 0.0), starts) + made_up
+            by_words = (np.add.reduceat(score + np.where(outside, base[number], 0.0), starts) + made_up).astype(np.float32)
+            held_out = batch.column("held_out").to_numpy(zero_copy_only=False)[of_text]
 
-            doc_ids = batch.column("doc_id").take(once(np.arange(len(listed)), pa.int64()))
-            others = pa.array(list(compress(chain.from_iterable(listed), rare)), pa.binary())
+            sums = pa.StructArray.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    pa.array(np.add.reduceat((~rare).astype(np.int64), first)),
+                    pa.array(np.add.reduceat(base[number], first)),
+                    pa.array(np.add.reduceat(by_words.astype(float), opening)),
+                ],
+                ["doc_id", "known", "base", "score"],
+            )
+            of_first, not_first = np.zeros(len(starts), np.int64), np.ones(len(starts), bool)
+            of_first[opening], not_first[opening] = np.arange(len(listed)), False
+            ends = np.append(0, np.cumsum(np.add.reduceat(rare.astype(np.int64), starts)))
             yield pa.RecordBatch.from_arrays(
                 [
-                    doc_ids,
-                    pa.array(row + of_text),
                     pa.array(context),
                     pa.array(run),
-                    batch.column("held_out").take(pa.array(of_text)),
+                    pa.array(row + of_text),
+                    pa.array(highest.astype(np.float32), mask=held_out),
                     pa.array(by_words),
-                    once(np.add.reduceat((~rare).astype(np.int64), first), pa.int64()),
-                    once(np.add.reduceat(base[number], first), pa.float64()),
-                    once(np.add.reduceat(by_words.astype(float), opening), pa.float64()),
-                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_rare)), pa.int32()), others),
+                    sums.take(pa.array(of_first, mask=not_first)),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(list(compress(chain.from_iterable(listed), rare)), pa.binary())),
                 ],
-                ["doc_id", "row", "context", "run", "held_out", "by_words", "known", "base", "score", "rare"],
+                ["place", "run", "row", "highest", "by_words", "text", "rare"],
             )
             row += len(listed)
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    parts = stored(
-        texts.mapInArrow(
-            cut,
-            f"doc_id {kind}, row long, context long, run long, held_out boolean, by_words float, "
-            "known long, base double, score double, rare array<binary>",
-        ),
-        "phrases",
+    parts = texts.mapInArrow(
+        cut,
+        "place long, run long, row long, highest float, by_words float, "
+        f"text struct<doc_id: {kind}, known: long, base: double, score: double>, rare array<binary>",
     )
-    highest = (F.col("by_words") + F.size("rare") * F.lit(rare_at_most)).cast("float")
-    recalled = stored(recalled_phrases(parts.where("NOT held_out").select("context", "run", highest.alias("highest"))), "recalled")
-    found = parts.select("doc_id", "row", "run", "by_words", "known", "base", "score", "rare").join(recalled, "run", "left")
-    # Sums of a text and corrections for recalled phrases go under a key that is no word.
-    own = F.when(F.col("known").isNotNull() | F.col("recalled").isNotNull(), F.array(F.concat(F.lit(" "), "row").cast("binary")))
-    listed = found.select(
-        "doc_id",
+    found = recall_phrases(parts)
+    zero = F.lit(0.0)
+    by_text = found.where("text IS NOT NULL OR recalled IS NOT NULL").select(
         "row",
-        F.col("recalled").isNotNull().alias("is_recalled"),
-        "known",
-        "base",
-        (F.coalesce("score", F.lit(0.0)) + F.coalesce(F.col("recalled") - F.col("by_words").cast("double"), F.lit(0.0))).alias("score"),
-        F.explode(F.concat(F.coalesce(own, F.array().cast("array<binary>")), "rare")).alias("word"),
+        "text.doc_id",
+        F.coalesce("text.known", F.lit(0)).alias("n_tokens"),
+        F.coalesce("text.known", F.lit(0)).alias("n_known"),
+        F.coalesce("text.base", zero).alias("base_score"),
+        (F.coalesce("text.score", zero) + F.coalesce(F.col("recalled") - F.col("by_words"), zero)).alias("score"),
     )
-    joined = listed.alias("d").join(words.alias("w"), "word", "left")
-    is_word = ~F.startswith("word", F.lit(b" "))
-    of_word = F.log10(F.col("w.n") + 1) - tree.log_floor
-    return (
-        joined.groupBy("d.row")
-        .agg(
-            F.max("d.doc_id").alias("doc_id"),
-            F.sum(F.when(is_word, 1).otherwise(F.coalesce("d.known", F.lit(0)))).alias("n_tokens"),
-            F.sum(F.when(is_word, (F.col("w.n") > 0).cast("long")).otherwise(F.coalesce("d.known", F.lit(0)))).alias("n_known"),
-            F.sum(F.when(is_word, of_word).otherwise(F.coalesce("d.base", F.lit(0.0)))).alias("base_score"),
-            F.sum(F.when(is_word, F.when(F.col("is_recalled"), 0.0).otherwise(of_word)).otherwise(F.col("d.score"))).alias("score"),
+    # Words that only other texts have are in no row of `words`.
+    of_word = F.log10(F.coalesce("w.n", F.lit(0)) + 1) - tree.log_floor
+    by_word = (
+        found.select("row", F.col("recalled").isNotNull().alias("is_recalled"), F.explode("rare").alias("word"))
+        .join(words.where(is_rare).alias("w"), "word", "left")
+        .select(
+            "row",
+            F.lit(None).cast(kind).alias("doc_id"),
+            F.lit(1).alias("n_tokens"),
+            F.col("w.n").isNotNull().cast("int").alias("n_known"),
+            of_word.alias("base_score"),
+            F.when(F.col("is_recalled"), 0.0).otherwise(of_word).alias("score"),
         )
-        .select("doc_id", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")
     )
+    sums = by_text.unionByName(by_word).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))
+    )
+    return sums.select("doc_id", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
